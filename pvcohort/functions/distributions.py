@@ -16,6 +16,7 @@ import math
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pvcohort.functions import numeric
 
@@ -123,19 +124,19 @@ def normal_quantile(p) -> Column:
             .otherwise(tail))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def t_quantile(p: pd.Series, df: pd.Series) -> pd.Series:
     """Student's t quantile, for aggregated rows."""
     return pd.Series(numeric.t_quantile(p.to_numpy(float), df.to_numpy(float)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def studentized_range_sf(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
     """Upper tail of the studentized range, for aggregated rows."""
     return pd.Series(numeric.studentized_range_sf(q.to_numpy(float), k.to_numpy(float), df.to_numpy(float)))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def studentized_range_quantile(p: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
     """Quantile of the studentized range, for aggregated rows."""
     return pd.Series(numeric.studentized_range_quantile(p.to_numpy(float), k.to_numpy(float), df.to_numpy(float)))
