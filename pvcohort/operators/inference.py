@@ -64,30 +64,40 @@ def cohens_d(df: DataFrame, col: str, mu: float) -> DataFrame:
     return agg.select(F.when(F.col("sd") > 0, (F.col("mean") - F.lit(mu)) / F.col("sd")).alias("cohens_d"))
 
 
-def k2_from_moments(n: Column, b1: Column, b2: Column) -> tuple[Column, Column]:
-    """D'Agostino-Pearson omnibus statistic and p-value from n, skewness b1 = m3/m2^1.5
-    and kurtosis b2 = m4/m2^2 (D'Agostino, Belanger and D'Agostino 1990)."""
-    n = n.cast("double")
-    y = b1 * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = F.sqrt(2.0 * (beta2 - 1)) - 1
-    delta = 1.0 / F.sqrt(F.log(F.sqrt(w2)))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    yy = y / alpha
-    z1 = delta * F.log(yy + F.sqrt(yy * yy + 1))
-    e = 3.0 * (n - 1) / (n + 1)
-    var_b2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    x = (b2 - e) / F.sqrt(var_b2)
-    sqrt_beta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                  * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrt_beta1 * (2.0 / sqrt_beta1 + F.sqrt(1 + 4.0 / (sqrt_beta1 * sqrt_beta1)))
-    term1 = 1 - 2.0 / (9.0 * a)
-    denom = 1 + x * F.sqrt(2.0 / (a - 4.0))
-    ratio = (1 - 2.0 / a) / denom
-    term2 = F.signum(ratio) * F.pow(F.abs(ratio), 1.0 / 3.0)
-    z2 = (term1 - term2) / F.sqrt(2.0 / (9.0 * a))
-    k2 = z1 * z1 + z2 * z2
-    return k2, F.exp(-k2 / 2.0)
+def with_k2(df: DataFrame, n: str, b1: str, b2: str, k2: str = "k2", p: str = "k2_p") -> DataFrame:
+    """Adds the D'Agostino-Pearson omnibus statistic and its p-value computed from the
+    columns ``n``, skewness ``b1`` = m3/m2^1.5 and kurtosis ``b2`` = m4/m2^2 (D'Agostino,
+    Belanger and D'Agostino 1990).  Intermediate terms are staged as columns so every
+    projection stays small enough for whole-stage code generation."""
+    nn = F.col(n).cast("double")
+    df = df.withColumn("_k_n", nn)
+    n = F.col("_k_n")
+    df = df.withColumns({
+        "_k_y": F.col(b1) * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2))),
+        "_k_beta2": 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9)),
+        "_k_x": (F.col(b2) - 3.0 * (n - 1) / (n + 1))
+        / F.sqrt(24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))),
+        "_k_sb1": 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
+        * F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3))),
+    })
+    df = df.withColumn("_k_w2", F.sqrt(2.0 * (F.col("_k_beta2") - 1)) - 1)
+    sb1 = F.col("_k_sb1")
+    df = df.withColumns({
+        "_k_yy": F.col("_k_y") / F.sqrt(2.0 / (F.col("_k_w2") - 1)),
+        "_k_delta": 1.0 / F.sqrt(F.log(F.sqrt(F.col("_k_w2")))),
+        "_k_a": 6.0 + 8.0 / sb1 * (2.0 / sb1 + F.sqrt(1 + 4.0 / (sb1 * sb1))),
+    })
+    a = F.col("_k_a")
+    df = df.withColumn("_k_ratio", (1 - 2.0 / a) / (1 + F.col("_k_x") * F.sqrt(2.0 / (a - 4.0))))
+    ratio = F.col("_k_ratio")
+    yy = F.col("_k_yy")
+    df = df.withColumns({
+        "_k_z1": F.col("_k_delta") * F.log(yy + F.sqrt(yy * yy + 1)),
+        "_k_z2": (1 - 2.0 / (9.0 * a) - F.signum(ratio) * F.pow(F.abs(ratio), 1.0 / 3.0)) / F.sqrt(2.0 / (9.0 * a)),
+    })
+    df = df.withColumn(k2, F.col("_k_z1") * F.col("_k_z1") + F.col("_k_z2") * F.col("_k_z2"))
+    df = df.withColumn(p, F.exp(-F.col(k2) / 2.0))
+    return df.drop(*[c for c in df.columns if c.startswith("_k_")])
 
 
 def central_moments(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
@@ -99,11 +109,10 @@ def central_moments(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFram
 
 def normality_k2(df: DataFrame, col: str, by: Sequence[str] = ()) -> DataFrame:
     """D'Agostino-Pearson test: n, b1, b2, k2, p; all but n NULL below 8 values or no spread."""
-    m = central_moments(df, col, by)
+    m = with_k2(central_moments(df, col, by), "n", "b1", "b2", "_k2", "_p")
     ok = (F.col("n") >= 8) & (F.col("_m2") > 0)
-    k2, p = k2_from_moments(F.col("n"), F.col("b1"), F.col("b2"))
     return m.select(*by, "n", F.when(ok, F.col("b1")).alias("b1"), F.when(ok, F.col("b2")).alias("b2"),
-                    F.when(ok, k2).alias("k2"), F.when(ok, p).alias("p"))
+                    F.when(ok, F.col("_k2")).alias("k2"), F.when(ok, F.col("_p")).alias("p"))
 
 
 def ttest_welch(df: DataFrame, col: str, group: str, a: str, b: str) -> DataFrame:
@@ -303,6 +312,6 @@ def shapiro_wilk(
 
 __all__ = [
     "ttest_one_sample", "mean_ci", "cohens_d", "normality_k2", "ttest_welch", "one_way_f", "levene",
-    "expected_counts", "prop_test_one", "prop_test_two", "shapiro_wilk", "k2_from_moments",
+    "expected_counts", "prop_test_one", "prop_test_two", "shapiro_wilk", "with_k2",
     "central_moments", "normal_cdf",
 ]

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from pvcohort.functions import numeric
 from pvcohort.functions.distributions import f_sf, studentized_range_quantile, studentized_range_sf, t_two_sided_p
-from pvcohort.operators.inference import k2_from_moments, levene, normality_k2
+from pvcohort.operators.inference import levene, normality_k2, with_k2
 
 MAX_CELLS = 10_000
 
@@ -350,8 +350,8 @@ def ols_summary(df: DataFrame, fit: OlsFit, order_by: str = "primaryid") -> Data
     frame = spark.createDataFrame([row], "n bigint, r2 double, adj_r2 double, f double, log_lik double, "
                                          "aic double, bic double, skew double, kurtosis double, jb double, "
                                          "durbin_watson double, cond_no double")
-    k2, k2p = k2_from_moments(F.col("n"), F.col("skew"), F.col("kurtosis"))
+    frame = with_k2(frame, "n", "skew", "kurtosis", "omnibus", "omnibus_p")
     return frame.select(
         "n", "r2", "adj_r2", "f", f_sf("f", F.lit(float(k - 1)), F.lit(float(n - k))).alias("f_p"),
-        "log_lik", "aic", "bic", "skew", "kurtosis", k2.alias("omnibus"), k2p.alias("omnibus_p"),
+        "log_lik", "aic", "bic", "skew", "kurtosis", "omnibus", "omnibus_p",
         "jb", F.exp(-F.col("jb") / 2.0).alias("jb_p"), "durbin_watson", "cond_no")

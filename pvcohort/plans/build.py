@@ -49,3 +49,32 @@ def cohort_steps(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SP
 def case_cohort(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
     """The analysis table of an extract folder, as a lazy plan from the raw tables."""
     return cohort_steps(spark, folder, spec).cohort
+
+
+def shared_cohort(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """The analysis table of ``folder``, computed once per session and shared by jobs.
+
+    The cohort is registered as a cached temporary view (memory, spilling to disk), so the
+    many analyses of one study scan and shuffle the raw tables once.  Lost cache blocks are
+    rebuilt from the raw tables.  Call ``forget_shared_cohort`` after the raw tables of the
+    folder change within a session.
+    """
+    name = _view_name(folder, spec)
+    if not spark.catalog.tableExists(name):
+        case_cohort(spark, folder, spec).createOrReplaceTempView(name)
+        spark.catalog.cacheTable(name)
+    return spark.table(name)
+
+
+def forget_shared_cohort(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> None:
+    name = _view_name(folder, spec)
+    if spark.catalog.tableExists(name):
+        spark.catalog.uncacheTable(name)
+        spark.catalog.dropTempView(name)
+
+
+def _view_name(folder: str, spec: CohortSpec) -> str:
+    import hashlib
+
+    digest = hashlib.sha1(f"{folder.rstrip('/')}|{spec!r}".encode()).hexdigest()[:16]
+    return f"pvcohort_cohort_{digest}"

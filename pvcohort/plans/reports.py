@@ -15,7 +15,7 @@ from pvcohort.functions.text import normalize_code
 from pvcohort.operators import cohort as C
 from pvcohort.operators import summaries as S
 from pvcohort.operators.order_stats import exact_median
-from pvcohort.plans.build import case_cohort, cohort_steps
+from pvcohort.plans.build import case_cohort, cohort_steps, shared_cohort
 from pvcohort.session import output_dir, source_tag
 from pvcohort.sources.sinks import materialize_table
 from pvcohort.sources.tables import read_report_tables, read_table
@@ -71,31 +71,31 @@ def nausea_rate_by_drug(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cases_per_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return S.value_counts(case_cohort(spark, folder), "drugname", "n")
+    return S.value_counts(shared_cohort(spark, folder), "drugname", "n")
 
 
 def cohort_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The five cohort rows with the smallest primaryid."""
-    return S.preview(case_cohort(spark, folder), 5, ["primaryid"])
+    return S.preview(shared_cohort(spark, folder), 5, ["primaryid"])
 
 
 def event_rates_by_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return S.event_rates(case_cohort(spark, folder), "drugname", FLAGS, "cases")
+    return S.event_rates(shared_cohort(spark, folder), "drugname", FLAGS, "cases")
 
 
 def nausea_percent_by_drug_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Nausea rate and percent per drug in the fixed level order, absent drugs as NULL."""
-    rates = case_cohort(spark, folder).groupBy("drugname").agg(F.avg("nausea_binary").alias("nausea_rate"))
+    rates = shared_cohort(spark, folder).groupBy("drugname").agg(F.avg("nausea_binary").alias("nausea_rate"))
     return (S.reindex_levels(spark, rates, "drugname", TARGET_LEVELS)
             .select("position", "drugname", "nausea_rate", (F.col("nausea_rate") * 100.0).alias("percent")))
 
 
 def factor_levels(spark: SparkSession, folder: str) -> DataFrame:
-    return S.factor_levels(case_cohort(spark, folder), ["drugname", "sex"])
+    return S.factor_levels(shared_cohort(spark, folder), ["drugname", "sex"])
 
 
 def _pair(spark, folder):
-    return case_cohort(spark, folder).where(F.col("drugname").isin("OZEMPIC", "TRULICITY"))
+    return shared_cohort(spark, folder).where(F.col("drugname").isin("OZEMPIC", "TRULICITY"))
 
 
 def success_failure_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,11 +112,11 @@ def mosaic_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reaction_means_pivot(spark: SparkSession, folder: str) -> DataFrame:
-    return S.pivot_means(case_cohort(spark, folder), "drugname", "sex", "num_reactions", ["F", "M"])
+    return S.pivot_means(shared_cohort(spark, folder), "drugname", "sex", "num_reactions", ["F", "M"])
 
 
 def reaction_cell_means(spark: SparkSession, folder: str) -> DataFrame:
-    return S.cell_means(case_cohort(spark, folder), ["drugname", "sex"], "num_reactions", "mean_reactions")
+    return S.cell_means(shared_cohort(spark, folder), ["drugname", "sex"], "num_reactions", "mean_reactions")
 
 
 def case_duplication_by_drug(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +125,7 @@ def case_duplication_by_drug(spark: SparkSession, folder: str) -> DataFrame:
     Distinct counts are two keyed de-duplications (drug, id) followed by a count, which
     partial aggregation keeps cheap even when one drug holds most rows.
     """
-    c = case_cohort(spark, folder)
+    c = shared_cohort(spark, folder)
     rows = c.groupBy("drugname").agg(F.count(F.lit(1)).alias("row_count"))
     reports = (c.select("drugname", "primaryid").where(F.col("primaryid").isNotNull()).distinct()
                .groupBy("drugname").agg(F.count(F.lit(1)).alias("distinct_reports")))
@@ -138,7 +138,7 @@ def case_duplication_by_drug(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weight_missingness_by_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return S.missingness(case_cohort(spark, folder), "drugname", "weight_kg")
+    return S.missingness(shared_cohort(spark, folder), "drugname", "weight_kg")
 
 
 def describe_by(df: DataFrame, by: list[str], col: str) -> DataFrame:
@@ -152,16 +152,16 @@ def describe_by(df: DataFrame, by: list[str], col: str) -> DataFrame:
 
 
 def weight_describe_by_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_by(case_cohort(spark, folder), ["drugname"], "weight_kg")
+    return describe_by(shared_cohort(spark, folder), ["drugname"], "weight_kg")
 
 
 def reactions_describe_by_drug_sex(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_by(case_cohort(spark, folder), ["drugname", "sex"], "num_reactions")
+    return describe_by(shared_cohort(spark, folder), ["drugname", "sex"], "num_reactions")
 
 
 def approx_age_quartiles_by_drug(spark: SparkSession, folder: str) -> DataFrame:
     """Age quartiles from a bounded quantile sketch per drug (rank error below 1/10000 n)."""
-    c = case_cohort(spark, folder).where(F.col("age_years").isNotNull())
+    c = shared_cohort(spark, folder).where(F.col("age_years").isNotNull())
     q = F.percentile_approx("age_years", [0.25, 0.5, 0.75], 10000)
     return (c.groupBy("drugname").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
             .select("drugname", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
@@ -170,7 +170,7 @@ def approx_age_quartiles_by_drug(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_cases_by_drug(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cases per drug from a HyperLogLog++ sketch (1% relative standard error)."""
-    c = case_cohort(spark, folder)
+    c = shared_cohort(spark, folder)
     return c.groupBy("drugname").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.least(F.approx_count_distinct("caseid", 0.01), F.count("caseid")).alias("approx_cases"))
@@ -188,7 +188,7 @@ def latest_version_per_case(spark: SparkSession, folder: str) -> DataFrame:
                 .groupBy("primaryid")
                 .agg(F.max(F.trim("caseversion").try_cast("int")).alias("_version"),
                      F.max("fda_dt").alias("_fda_dt")))
-    c = case_cohort(spark, folder)
+    c = shared_cohort(spark, folder)
     cols = c.columns
     ranked = c.join(versions, "primaryid", "left")
     order_key = F.struct(F.coalesce("_version", F.lit(-1)), F.coalesce("_fda_dt", F.lit("")), "primaryid")
