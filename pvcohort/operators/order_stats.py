@@ -33,15 +33,39 @@ def _groups(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
     return df.withColumn(_ALL, F.lit(0)), [_ALL]
 
 
-def ranked_values(df: DataFrame, by: Sequence[str], value: str, ranges: int = 32) -> DataFrame:
+# Largest number of distinct values of one group that is ranked in a single window
+# partition; wider groups are cut into ranges first.
+MAX_VALUES_PER_TASK = 2_000_000
+
+
+def ranked_values(
+    df: DataFrame, by: Sequence[str], value: str, max_values_per_task: int = MAX_VALUES_PER_TASK
+) -> DataFrame:
     """One row per distinct non-NULL (group, value): ``cnt`` rows, ``start`` the number of
     smaller values in the group (0-based position of its first copy) and ``n`` the group's
-    number of values.  With no ``by`` the whole input is one group (column ``_all_rows``)."""
+    number of values.  With no ``by`` the whole input is one group (column ``_all_rows``).
+
+    One small aggregate checks the widest group's number of distinct values.  Groups under
+    ``max_values_per_task`` are ranked by one window per group; otherwise every group's
+    distinct values are first cut into ranges so that each window partition stays under
+    the limit.
+    """
     src, keys = _groups(df.where(F.col(value).isNotNull()), by)
     vc = src.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    widest = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0] or 0
+    if widest <= max_values_per_task:
+        running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = Window.partitionBy(*keys)
+        return vc.select(*keys, value, "cnt", (F.sum("cnt").over(running) - F.col("cnt")).alias("start"),
+                         F.sum("cnt").over(whole).alias("n"))
+    ranges = min(10_000, 4 * -(-widest // max_values_per_task))
+    return _ranked_in_ranges(vc, keys, value, ranges)
+
+
+def _ranked_in_ranges(vc: DataFrame, keys: list[str], value: str, ranges: int) -> DataFrame:
     probs = [i / ranges for i in range(1, ranges)]
     cuts = vc.groupBy(*keys).agg(
-        F.percentile_approx(value, probs, 10000).alias("cuts"),
+        F.percentile_approx(value, probs, max(10000, 10 * ranges)).alias("cuts"),
         F.sum("cnt").alias("n"))
     # One row per group: joined as a broadcast table (groups are factor levels).
     x = vc.join(F.broadcast(cuts), keys)
@@ -62,14 +86,10 @@ def _value_at(pos: F.Column, value: str) -> F.Column:
     return F.max(F.when((F.col("start") <= pos) & (pos < F.col("start") + F.col("cnt")), F.col(value)))
 
 
-def exact_quantiles(
-    df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float]
-) -> DataFrame:
-    """Linearly interpolated quantiles per group: quantile p sits at 0-based position
-    p (n - 1) of the sorted values.  Returns ``by``, ``n`` and one column per entry of
-    ``probs`` (output name -> p)."""
-    rv = ranked_values(df, by, value)
-    keys = list(by) if by else [_ALL]
+def quantiles_of_ranked(rv: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Linearly interpolated quantiles per group from ``ranked_values`` output: quantile p
+    sits at 0-based position p (n - 1) of the sorted values.  Returns ``keys``, ``n`` and
+    one column per entry of ``probs`` (output name -> p)."""
     n = F.col("n")
     aggs = [F.first("n").alias("n")]
     for name, p in probs.items():
@@ -83,7 +103,16 @@ def exact_quantiles(
         (F.col(f"{name}__lo") + F.col(f"{name}__frac") * (F.col(f"{name}__hi") - F.col(f"{name}__lo"))).alias(name)
         for name in probs
     ]
-    return agg.select(*(by or []), F.col("n").cast("bigint").alias("n"), *out_cols)
+    return agg.select(*keys, F.col("n").cast("bigint").alias("n"), *out_cols)
+
+
+def exact_quantiles(
+    df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float]
+) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per ``by`` group."""
+    keys = list(by) if by else [_ALL]
+    q = quantiles_of_ranked(ranked_values(df, by, value), keys, value, probs)
+    return q if by else q.drop(_ALL)
 
 
 def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median") -> DataFrame:
@@ -94,28 +123,24 @@ def boxplot_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Quartiles, whiskers (most extreme values within 1.5 IQR of the box) and the values
     outside the whiskers in ascending order, repeats kept.
 
-    The outlier list is assembled from distinct (value, count) pairs and expanded only in
-    the final, one-row-per-group result.
+    A value lies outside the whiskers exactly when it lies outside the 1.5 IQR fences, so
+    whiskers and outliers come from one aggregate over the distinct values joined to their
+    group's quartiles.  The outlier list is built from distinct (value, count) pairs and
+    expanded only in the final one-row-per-group result.
     """
     keys = list(by) if by else [_ALL]
     rv = ranked_values(df, by, value)
-    q = exact_quantiles(df, by, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    qk = q if by else q.withColumn(_ALL, F.lit(0))
-    x = rv.drop("n").join(F.broadcast(qk), keys)
+    q = quantiles_of_ranked(rv, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    x = rv.drop("n").join(F.broadcast(q), keys)
     iqr = F.col("q3") - F.col("q1")
-    lo_fence = F.col("q1") - 1.5 * iqr
-    hi_fence = F.col("q3") + 1.5 * iqr
-    whiskers = x.groupBy(*keys).agg(
-        F.min(F.when(F.col(value) >= lo_fence, F.col(value))).alias("whisker_low"),
-        F.max(F.when(F.col(value) <= hi_fence, F.col(value))).alias("whisker_high"))
-    y = x.join(F.broadcast(whiskers), keys)
-    outside = (F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high"))
-    out = y.groupBy(*keys).agg(
+    inside = (F.col(value) >= F.col("q1") - 1.5 * iqr) & (F.col(value) <= F.col("q3") + 1.5 * iqr)
+    out = x.groupBy(*keys).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
-        F.first("q3").alias("q3"), F.first("whisker_low").alias("whisker_low"),
-        F.first("whisker_high").alias("whisker_high"),
-        F.sum(F.when(outside, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("n_outliers"),
-        F.array_sort(F.collect_list(F.when(outside, F.struct(F.col(value).alias("v"), F.col("cnt").alias("c")))))
+        F.first("q3").alias("q3"),
+        F.min(F.when(F.col(value) >= F.col("q1") - 1.5 * iqr, F.col(value))).cast("double").alias("whisker_low"),
+        F.max(F.when(F.col(value) <= F.col("q3") + 1.5 * iqr, F.col(value))).cast("double").alias("whisker_high"),
+        F.sum(F.when(~inside, F.col("cnt")).otherwise(F.lit(0))).cast("bigint").alias("n_outliers"),
+        F.array_sort(F.collect_list(F.when(~inside, F.struct(F.col(value).alias("v"), F.col("cnt").alias("c")))))
         .alias("_out"))
     outliers = F.flatten(F.transform("_out", lambda s: F.array_repeat(s["v"].cast("double"), s["c"].cast("int"))))
     return out.select(*(by or []), "n", "q1", "median", "q3", "whisker_low", "whisker_high",

@@ -18,44 +18,48 @@ def _locations(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
             f"{checkpoint_dir(spark)}/pvcohort-streams/{tag}/{name}")
 
 
-def _publish(kind: str):
-    def publish(state: CohortState, batch_id: int) -> None:
-        if kind == "top_terms":
-            exposures = state.exposures(batch_id)
-            if exposures is None:
-                return
-            reactions = state.reactions(batch_id, exposures)
-            if reactions is None:
-                return
-            out = S.top_k(reactions, "pt", 20, "n")
-        else:
-            cohort = state.cohort(batch_id)
-            if cohort is None:
-                return
-            out = cohort if kind == "cohort" else S.event_rate(cohort, "drugname", "nausea_binary")
-        out.write.mode("overwrite").parquet(f"{state.root}/{kind}/batch={batch_id}")
-    return publish
+def _publish(state: CohortState, batch_id: int) -> None:
+    """Per batch: the cohort, its nausea rates and the top target-drug terms."""
+    exposures = state.exposures(batch_id)
+    if exposures is None:
+        return
+    reactions = state.reactions(batch_id, exposures)
+    if reactions is not None:
+        S.top_k(reactions, "pt", 20, "n").write.mode("overwrite") \
+            .parquet(f"{state.root}/top_terms/batch={batch_id}")
+    cohort = state.cohort(batch_id)
+    if cohort is None:
+        return
+    cohort.write.mode("overwrite").parquet(f"{state.root}/cohort/batch={batch_id}")
+    written = state.spark.read.parquet(f"{state.root}/cohort/batch={batch_id}")
+    S.event_rate(written, "drugname", "nausea_binary").write.mode("overwrite") \
+        .parquet(f"{state.root}/nausea_rates/batch={batch_id}")
+
+
+def _run_report_stream(spark: SparkSession, folder: str, files_per_trigger: int | None) -> str:
+    """One streaming pipeline over the three report streams serves the cohort, nausea-rate
+    and top-term jobs: they share its state, checkpoint and per-batch snapshots."""
+    root, ck = _locations(spark, folder, "reports")
+    run_stream(spark, folder, ["demo", "drug", "reac"], root, ck, _publish, files_per_trigger)
+    return root
 
 
 def stream_case_cohort(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """The cohort kept current from the demographics, drug and reaction streams."""
-    root, ck = _locations(spark, folder, "cohort")
-    run_stream(spark, folder, ["demo", "drug", "reac"], root, ck, _publish("cohort"), files_per_trigger)
+    root = _run_report_stream(spark, folder, files_per_trigger)
     return latest_snapshot(spark, f"{root}/cohort")
 
 
 def stream_nausea_rate_by_drug(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Per-drug nausea rates kept current; a report leaves when a later line disqualifies it."""
-    root, ck = _locations(spark, folder, "nausea_rates")
-    run_stream(spark, folder, ["demo", "drug", "reac"], root, ck, _publish("nausea_rates"), files_per_trigger)
+    root = _run_report_stream(spark, folder, files_per_trigger)
     return latest_snapshot(spark, f"{root}/nausea_rates")
 
 
 def stream_target_top_reaction_terms(spark: SparkSession, folder: str,
                                      files_per_trigger: int | None = None) -> DataFrame:
     """The twenty most reported target-drug terms kept current from drug and reaction lines."""
-    root, ck = _locations(spark, folder, "top_terms")
-    run_stream(spark, folder, ["drug", "reac"], root, ck, _publish("top_terms"), files_per_trigger)
+    root = _run_report_stream(spark, folder, files_per_trigger)
     return latest_snapshot(spark, f"{root}/top_terms")
 
 

@@ -36,22 +36,31 @@ SOURCES = {
 }
 
 
+def _all_columns(kinds: list[str]) -> list[str]:
+    cols: list[str] = []
+    for kind in kinds:
+        cols += [c for c in SOURCES[kind][1] if c not in cols]
+    return cols
+
+
 def tagged_union(spark: SparkSession, folder: str, kinds: list[str],
                  files_per_trigger: int | None = None) -> DataFrame:
-    """The chosen report streams as one stream of (kind, payload JSON)."""
+    """The chosen report streams as one stream over the union of their columns, each row
+    tagged with its ``kind`` (columns a table lacks are NULL)."""
+    every = _all_columns(kinds)
     out = None
     for kind in kinds:
         table, cols = SOURCES[kind]
         s = stream_table(spark, folder, table, string_schema(cols), files_per_trigger)
-        s = s.select(F.lit(kind).alias("kind"), F.to_json(F.struct(*cols)).alias("payload"))
+        s = s.select(F.lit(kind).alias("kind"),
+                     *[F.col(c) if c in cols else F.lit(None).cast("string").alias(c) for c in every])
         out = s if out is None else out.unionByName(s)
     return out
 
 
 def _rows(batch: DataFrame, kind: str) -> DataFrame:
     _, cols = SOURCES[kind]
-    return (batch.where(F.col("kind") == kind)
-            .select(F.from_json("payload", string_schema(cols)).alias("r")).select("r.*"))
+    return batch.where(F.col("kind") == kind).select(*cols)
 
 
 class CohortState:

@@ -105,3 +105,40 @@ def test_degenerate_inputs(spark):
     assert inference.normality_k2(const, "y").first().k2 is None
     empty = spark.createDataFrame([], "f int")
     assert inference.prop_test_one(empty, "f", 0.2).first().chi2 is None
+
+
+def test_ranked_values_paths_agree(spark):
+    rng = np.random.default_rng(3)
+    vals = np.round(rng.normal(50, 15, 3000), 0)
+    groups = rng.choice(["a", "b", "c"], 3000, p=[0.7, 0.2, 0.1])
+    df = spark.createDataFrame([(str(g), float(v)) for g, v in zip(groups, vals)], "g string, y double")
+    one = {(r.g, r.y): (r.cnt, r.start, r.n) for r in order_stats.ranked_values(df, ["g"], "y").collect()}
+    split = {(r.g, r.y): (r.cnt, r.start, r.n)
+             for r in order_stats.ranked_values(df, ["g"], "y", max_values_per_task=7).collect()}
+    assert one == split
+    for g in "abc":
+        v = np.sort(vals[groups == g])
+        for (gg, y), (cnt, start, n) in one.items():
+            if gg == g:
+                assert n == len(v) and start == int(np.searchsorted(v, y)) and cnt == int((v == y).sum())
+
+
+def test_boxplot_against_numpy(spark):
+    rng = np.random.default_rng(5)
+    vals = np.round(rng.standard_t(3, 2000), 1)
+    df = spark.createDataFrame([(float(v),) for v in vals], "y double")
+    b = order_stats.boxplot_stats(df, [], "y").first()
+    q1, med, q3 = np.quantile(vals, [0.25, 0.5, 0.75])
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = vals[(vals >= lo) & (vals <= hi)]
+    assert (b.q1, b.median, b.q3) == (q1, med, q3)
+    assert (b.whisker_low, b.whisker_high) == (inside.min(), inside.max())
+    assert b.outliers == sorted(vals[(vals < lo) | (vals > hi)].tolist()) and b.n_outliers == len(b.outliers)
+
+
+def test_qq_positions_with_heavy_ties(spark):
+    vals = [1.0] * 500 + [2.0] * 3 + [0.5]
+    df = spark.createDataFrame([(v,) for v in vals], "y double")
+    pts = sorted(order_stats.positions(df, "y", chunk=64).collect())
+    assert [r.i for r in pts] == list(range(1, len(vals) + 1))
+    assert [r.y for r in pts] == sorted(vals)
