@@ -36,31 +36,42 @@ SOURCES = {
 }
 
 
+# Each stream is cleaned inside the streaming plan, so the micro-batch holds narrow typed
+# rows: kept demographics rows, normalised drug lines and usable reaction terms.
+_CLEANED = {
+    "demo": (C.clean_demographics, C.DEMOGRAPHICS_COLUMNS),
+    "drug": (C.normalized_drug_lines, ["primaryid", "role", "drugname", "dose_amt", "dose_unit"]),
+    "reac": (C.normalized_reactions, ["primaryid", "pt"]),
+}
+_TYPES = {"age_years": "double", "weight_kg": "double", "dose_amt": "double"}
+
+
 def _all_columns(kinds: list[str]) -> list[str]:
     cols: list[str] = []
     for kind in kinds:
-        cols += [c for c in SOURCES[kind][1] if c not in cols]
+        cols += [c for c in _CLEANED[kind][1] if c not in cols]
     return cols
 
 
 def tagged_union(spark: SparkSession, folder: str, kinds: list[str],
                  files_per_trigger: int | None = None) -> DataFrame:
-    """The chosen report streams as one stream over the union of their columns, each row
-    tagged with its ``kind`` (columns a table lacks are NULL)."""
+    """The chosen report streams, each cleaned row by row, as one stream over the union of
+    their cleaned columns; ``kind`` tags the source (columns a kind lacks are NULL)."""
     every = _all_columns(kinds)
     out = None
     for kind in kinds:
-        table, cols = SOURCES[kind]
-        s = stream_table(spark, folder, table, string_schema(cols), files_per_trigger)
+        table, raw_cols = SOURCES[kind]
+        clean, cols = _CLEANED[kind]
+        s = clean(stream_table(spark, folder, table, string_schema(raw_cols), files_per_trigger))
         s = s.select(F.lit(kind).alias("kind"),
-                     *[F.col(c) if c in cols else F.lit(None).cast("string").alias(c) for c in every])
+                     *[F.col(c) if c in cols else F.lit(None).cast(_TYPES.get(c, "string")).alias(c)
+                       for c in every])
         out = s if out is None else out.unionByName(s)
     return out
 
 
 def _rows(batch: DataFrame, kind: str) -> DataFrame:
-    _, cols = SOURCES[kind]
-    return batch.where(F.col("kind") == kind).select(*cols)
+    return batch.where(F.col("kind") == kind).select(*_CLEANED[kind][1])
 
 
 class CohortState:
@@ -79,18 +90,17 @@ class CohortState:
             return None
         return df.where(F.col("batch") <= upto).drop("batch")
 
-    def fold(self, batch: DataFrame, batch_id: int) -> None:
+    def fold(self, batch: DataFrame, batch_id: int, kinds: list[str]) -> None:
+        """Write the batch's contribution (cleaned rows, partial drug summaries, distinct
+        terms) to each state table."""
         spec = self.spec
-        kinds = {r["kind"] for r in batch.select("kind").distinct().collect()}
         if "demo" in kinds:
-            C.clean_demographics(_rows(batch, "demo"), spec).write.mode("overwrite") \
-                .parquet(self.part("demographics", batch_id))
+            _rows(batch, "demo").write.mode("overwrite").parquet(self.part("demographics", batch_id))
         if "drug" in kinds:
-            C.suspect_summary(_rows(batch, "drug"), spec).write.mode("overwrite") \
+            C.suspect_summary_of_lines(_rows(batch, "drug"), spec).write.mode("overwrite") \
                 .parquet(self.part("exposure_parts", batch_id))
         if "reac" in kinds:
-            C.normalized_reactions(_rows(batch, "reac")).distinct().write.mode("overwrite") \
-                .parquet(self.part("reaction_pairs", batch_id))
+            _rows(batch, "reac").distinct().write.mode("overwrite").parquet(self.part("reaction_pairs", batch_id))
 
     def exposures(self, upto: int) -> DataFrame | None:
         parts = self.table("exposure_parts", upto)
@@ -137,10 +147,10 @@ def run_stream(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            state.fold(batch, batch_id)
-            publish(state, batch_id)
+            state.fold(batch, batch_id, kinds)
         finally:
             batch.unpersist()
+        publish(state, batch_id)
 
     q = (tagged_union(spark, folder, kinds, files_per_trigger).writeStream
          .foreachBatch(on_batch)
