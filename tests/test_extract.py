@@ -7,7 +7,7 @@ from pvcohort.plans import extracts
 from pvcohort.sources import extract as X
 
 
-def reference_parse(text):
+def brute_force_parse(text):
     """Straightforward reading of the quoting rules, one line at a time."""
     fields, i, n = [], 0, len(text)
     while True:
@@ -34,7 +34,7 @@ def reference_parse(text):
             i = k + 1
 
 
-def reference_results(path):
+def brute_force_results(path):
     t = pq.read_table(path).to_pylist()
     heads = {r["file_name"]: r["line"].removesuffix("\r").split("$") for r in t if r["line_no"] == 1}
     parsed, bad = {}, {}
@@ -45,7 +45,7 @@ def reference_results(path):
         if text == "":
             continue
         head = heads[r["file_name"]]
-        f = reference_parse(text)
+        f = brute_force_parse(text)
         key = (r["file_name"], r["line_no"])
         if f is not None and len(f) == len(head):
             parsed[key] = {h: (v if v != "" else None) for h, v in zip(head, f)}
@@ -58,10 +58,10 @@ def reference_results(path):
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_parse_matches_reference_reading(spark, data_root, which):
+def test_parse_matches_brute_force_reading(spark, data_root, which):
     path = os.path.join(data_root, which, "extract_lines.parquet")
     lines = spark.read.parquet(path)
-    exp_parsed, exp_bad = reference_results(path)
+    exp_parsed, exp_bad = brute_force_results(path)
     got = {(r.file_name, r.line_no): dict(r.fields) for r in X.parse_extract_lines(lines).collect()}
     assert got == exp_parsed
     bad = {(r.file_name, r.line_no): r.reason for r in X.quarantine_malformed_lines(lines).collect()}
