@@ -63,7 +63,11 @@ def top_k(df: DataFrame, col: str, k: int, name: str = "n") -> DataFrame:
     Spark plans the ordered limit as a per-partition top-k followed by a merge of ``k``
     rows per partition, so nothing but the counts is sorted globally.
     """
-    counts = value_counts(df, col, name)
+    return top_k_of_counts(value_counts(df, col, name), col, k, name)
+
+
+def top_k_of_counts(counts: DataFrame, col: str, k: int, name: str = "n") -> DataFrame:
+    """``top_k`` over a frame that already holds one count ``name`` per value of ``col``."""
     ordered = counts.orderBy(F.desc(name), F.asc_nulls_last(col)).limit(k)
     w = Window.orderBy(F.desc(name), F.asc_nulls_last(col))
     return ordered.select(F.row_number().over(w).cast("int").alias("rank"), col, name)

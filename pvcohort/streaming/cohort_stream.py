@@ -11,10 +11,19 @@ report, then rebuilds the cohort from the state:
   report whose later line adds a second PS line leaves the cohort;
 * ``reaction_pairs``: the batch's distinct (report, normalised term) pairs.
 
+* ``touched``: the distinct reports the batch has lines for.
+
 Every write goes to a directory named by the batch id and replaces it, and the source
 offsets live in the query checkpoint: a batch replayed after a stop rewrites exactly the
 same files, so nothing is lost or counted twice.  The state holds aggregated rows, not raw
 lines, and is read back through Spark like any table.
+
+Only the touched reports can change, so a batch re-derives just their rows: the state
+tables are scanned once and cut to those reports by a broadcast semi join before any
+shuffle, which keeps the shuffled volume proportional to the batch rather than to all
+lines read so far.  The broadcast is used only while the number of touched reports is
+below ``pvcohort.stream.incrementalKeyLimit``; a larger batch rebuilds from the whole
+state instead.
 """
 
 from __future__ import annotations
@@ -74,8 +83,15 @@ def _rows(batch: DataFrame, kind: str) -> DataFrame:
     return batch.where(F.col("kind") == kind).select(*_CLEANED[kind][1])
 
 
+INCREMENTAL_KEY_LIMIT = 1_000_000
+
+
 class CohortState:
-    """Paths of the state tables and snapshots below ``root``."""
+    """Paths of the state tables and snapshots below ``root``.
+
+    The readers take ``keys``, a DataFrame of report ids already marked for broadcast, to
+    restrict every state table to those reports right after the scan.
+    """
 
     def __init__(self, spark: SparkSession, root: str, spec: CohortSpec = DEFAULT_SPEC):
         self.spark, self.root, self.spec = spark, root.rstrip("/"), spec
@@ -83,16 +99,17 @@ class CohortState:
     def part(self, table: str, batch_id: int) -> str:
         return f"{self.root}/state/{table}/batch={batch_id}"
 
-    def table(self, table: str, upto: int) -> DataFrame | None:
+    def table(self, table: str, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(f"{self.root}/state/{table}")
         except Exception:
             return None
-        return df.where(F.col("batch") <= upto).drop("batch")
+        df = df.where(F.col("batch") <= upto).drop("batch")
+        return df if keys is None else df.join(keys, "primaryid", "left_semi")
 
     def fold(self, batch: DataFrame, batch_id: int, kinds: list[str]) -> None:
         """Write the batch's contribution (cleaned rows, partial drug summaries, distinct
-        terms) to each state table."""
+        terms, touched reports) to each state table."""
         spec = self.spec
         if "demo" in kinds:
             _rows(batch, "demo").write.mode("overwrite").parquet(self.part("demographics", batch_id))
@@ -101,9 +118,18 @@ class CohortState:
                 .parquet(self.part("exposure_parts", batch_id))
         if "reac" in kinds:
             _rows(batch, "reac").distinct().write.mode("overwrite").parquet(self.part("reaction_pairs", batch_id))
-
-    def exposures(self, upto: int) -> DataFrame | None:
-        parts = self.table("exposure_parts", upto)
+        batch.select("primaryid").where(F.col("primaryid").isNotNull()).distinct() \
+            .write.mode("overwrite").parquet(self.part("touched", batch_id))
+
+    def touched_keys(self, batch_id: int) -> DataFrame | None:
+        """The batch's reports marked for broadcast, or None when there are more than the
+        configured limit (the caller then works on the whole state)."""
+        keys = self.spark.read.parquet(self.part("touched", batch_id))
+        limit = int(self.spark.conf.get("pvcohort.stream.incrementalKeyLimit", str(INCREMENTAL_KEY_LIMIT)))
+        return F.broadcast(keys) if keys.count() <= limit else None
+
+    def exposures(self, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
+        parts = self.table("exposure_parts", upto, keys)
         if parts is None:
             return None
         merged = parts.groupBy("primaryid").agg(
@@ -111,19 +137,19 @@ class CohortState:
             F.max("ps_target").alias("ps_target"), F.max("ps_dose").alias("ps_dose"))
         return C.exposures_from_summary(merged, self.spec)
 
-    def reactions(self, upto: int, exposures: DataFrame) -> DataFrame | None:
-        pairs = self.table("reaction_pairs", upto)
-        if pairs is None:
+    def reactions(self, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
+        """Distinct (report, term) rows of the exposure reports."""
+        exposures = self.exposures(upto, keys)
+        pairs = self.table("reaction_pairs", upto, keys)
+        if exposures is None or pairs is None:
             return None
         return pairs.join(exposures.select("primaryid"), "primaryid", "left_semi").distinct()
 
-    def cohort(self, upto: int) -> DataFrame | None:
-        demo = self.table("demographics", upto)
-        exposures = self.exposures(upto)
-        if demo is None or exposures is None:
-            return None
-        pairs = self.table("reaction_pairs", upto)
-        if pairs is None:
+    def cohort(self, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
+        demo = self.table("demographics", upto, keys)
+        exposures = self.exposures(upto, keys)
+        pairs = self.table("reaction_pairs", upto, keys)
+        if demo is None or exposures is None or pairs is None:
             return None
         return C.build_case_cohort_from_terms(demo, exposures, pairs.distinct(), self.spec)
 
@@ -165,3 +191,44 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     snaps = spark.read.parquet(path)
     last = snaps.agg(F.max("batch")).first()[0]
     return snaps.where(F.col("batch") == last).drop("batch")
+
+
+def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The newest snapshot below ``path`` written by a batch before ``batch_id``."""
+    try:
+        snaps = spark.read.parquet(path).where(F.col("batch") < batch_id)
+    except Exception:
+        return None
+    last = snaps.agg(F.max("batch")).first()[0]
+    return None if last is None else snaps.where(F.col("batch") == last).drop("batch")
+
+
+def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current rows of a per-report table published as a full snapshot followed by
+    per-batch changes.
+
+    ``<name>_full/batch=F`` holds every row as of batch F; ``<name>_changes/batch=B`` holds
+    the rows, as of batch B, of the reports touched by B.  A report's current rows are those
+    of the newest batch that touched it after F, else its rows in the full snapshot (a
+    touched report without rows has left).  One aggregate and two equi-joins on the report
+    id, so the read scales like the batch job.
+    """
+    full_path, changes_path = f"{root}/{name}_full", f"{root}/{name}_changes"
+    full_last = -1
+    full = None
+    try:
+        fulls = spark.read.parquet(full_path)
+        full_last = fulls.agg(F.max("batch")).first()[0]
+        full = fulls.where(F.col("batch") == full_last).drop("batch")
+    except Exception:
+        pass
+    try:
+        changes = spark.read.parquet(changes_path).where(F.col("batch") > full_last)
+        touched = spark.read.parquet(f"{root}/state/touched").where(F.col("batch") > full_last)
+    except Exception:
+        return full
+    last = touched.groupBy("primaryid").agg(F.max("batch").alias("batch"))
+    newest = changes.join(last, ["primaryid", "batch"]).drop("batch")
+    if full is None:
+        return newest
+    return full.join(last.select("primaryid"), "primaryid", "left_anti").unionByName(newest)

@@ -61,3 +61,60 @@ def test_stream_parse_headers_late(spark, sf001, landing):
 
     assert sorted(((r[0], r[1], r[2], sorted(r[3].items(), key=str)) for r in rows_of(got)), key=key) == \
         sorted(((r[0], r[1], r[2], sorted(r[3].items(), key=str)) for r in rows_of(exp)), key=key)
+
+
+def _land(folder, table, part, rows, columns):
+    import pyarrow as pa
+
+    d = os.path.join(folder, f"{table}.parquet")
+    os.makedirs(d, exist_ok=True)
+    data = {c: [r.get(c) for r in rows] for c in columns}
+    pq.write_table(pa.table(data, schema=pa.schema([(c, pa.string()) for c in columns])),
+                   os.path.join(d, f"part-{part:03d}.parquet"))
+
+
+DEMO = ["primaryid", "caseid", "age", "age_cod", "wt", "wt_cod", "sex", "occr_country", "reporter_country"]
+DRUG = ["primaryid", "role_cod", "drugname", "dose_amt", "dose_unit"]
+REAC = ["primaryid", "pt"]
+
+
+def _demo(pid, age="50"):
+    return {"primaryid": pid, "caseid": "c" + pid, "age": age, "age_cod": "YR", "wt": "80", "wt_cod": "KG",
+            "sex": "F", "occr_country": "US"}
+
+
+@pytest.mark.parametrize("limit", ["0", "1000000"])
+def test_stream_retracts_reports_a_later_line_disqualifies(spark, landing, limit):
+    # Small made-up reports: "1" gains a second PS line in the second batch and leaves; "2"
+    # gains NAUSEA later; "3" has a repeated demographics line; "4" never gets a term.
+    _land(landing, "report_demo", 0, [_demo("1"), _demo("2"), _demo("3"), _demo("3"), _demo("4")], DEMO)
+    _land(landing, "report_drug", 0, [
+        {"primaryid": "1", "role_cod": "PS", "drugname": "OZEMPIC", "dose_amt": "1", "dose_unit": "MG"},
+        {"primaryid": "2", "role_cod": "ps ", "drugname": "trulicity", "dose_amt": "1.5", "dose_unit": "MG"},
+        {"primaryid": "3", "role_cod": "PS", "drugname": "OZEMPIC", "dose_amt": "250", "dose_unit": "MCG"},
+        {"primaryid": "4", "role_cod": "PS", "drugname": "MOUNJARO", "dose_amt": "5", "dose_unit": "MG"},
+    ], DRUG)
+    _land(landing, "report_reac", 0, [{"primaryid": "1", "pt": "NAUSEA"}, {"primaryid": "2", "pt": "HEADACHE"},
+                                      {"primaryid": "3", "pt": "nausea"}, {"primaryid": "3", "pt": "NAUSEA "},
+                                      {"primaryid": "4", "pt": "  "}], REAC)
+    spark.conf.set("pvcohort.stream.incrementalKeyLimit", limit)
+    try:
+        first = streams.stream_case_cohort(spark, landing, files_per_trigger=1)
+        assert sorted(r.primaryid for r in first.collect()) == ["1", "2", "3", "3"]
+        _land(landing, "report_demo", 1, [], DEMO)
+        _land(landing, "report_drug", 1, [
+            {"primaryid": "1", "role_cod": "PS", "drugname": "ASPIRIN", "dose_amt": None, "dose_unit": None},
+            {"primaryid": "2", "role_cod": "C", "drugname": "ASPIRIN", "dose_amt": None, "dose_unit": None},
+        ], DRUG)
+        _land(landing, "report_reac", 1, [{"primaryid": "2", "pt": "NAUSEA"}], REAC)
+        spark.conf.set("pvcohort.stream.incrementalKeyLimit", "1000000")
+        got = {(r.primaryid, r.drugname, r.num_concomitant_drugs, r.num_reactions, r.nausea_binary)
+               for r in streams.stream_case_cohort(spark, landing, files_per_trigger=1).collect()}
+        assert got == {("2", "TRULICITY", 1, 2, 1), ("3", "OZEMPIC", 0, 1, 1)}
+        rates = {(r.drugname, r.total_cases, r.nausea_cases)
+                 for r in streams.stream_nausea_rate_by_drug(spark, landing).collect()}
+        assert rates == {("TRULICITY", 1, 1), ("OZEMPIC", 2, 2)}
+        terms = {(r.pt, r.n) for r in streams.stream_target_top_reaction_terms(spark, landing).collect()}
+        assert terms == {("NAUSEA", 2), ("HEADACHE", 1)}
+    finally:
+        spark.conf.unset("pvcohort.stream.incrementalKeyLimit")
