@@ -25,7 +25,7 @@ def parse_extract_lines(spark: SparkSession, folder: str) -> DataFrame:
     parsed = (split.where("ok")
               .select("entity", "file_name", F.col("line_no").cast("bigint").alias("line_no"),
                       F.map_from_arrays("header", "values").alias("fields")))
-    names = (split.where("ok").select("entity", F.explode("header").alias("c")).distinct().collect())
+    names = X.header_columns(split).collect()
     for entity in ENTITIES:
         cols = sorted({r["c"] for r in names if r["entity"] == entity})
         if cols:

@@ -43,21 +43,34 @@ def headers(lines: DataFrame) -> DataFrame:
             .select("file_name", F.split(_strip_cr(F.col("line")), r"\$", -1).alias("header")))
 
 
-def _with_headers(data: DataFrame, hdr: DataFrame) -> DataFrame:
-    """Attach each file's header to its data lines.
+def _attach_per_file(data: DataFrame, per_file: DataFrame, spread: str) -> DataFrame:
+    """Join one row per file (``per_file``) to the file's lines.
 
-    Headers are one short row per file.  Up to ``MAX_BROADCAST_HEADERS`` files they are
-    broadcast; above that, data lines are spread over salt buckets and each header is
+    Up to ``MAX_BROADCAST_HEADERS`` files the per-file table is broadcast; above that, lines
+    are spread over salt buckets by the integer column ``spread`` and each per-file row is
     replicated once per bucket, so even a file holding most lines is split across tasks.
     """
-    n_files = hdr.count()
+    n_files = per_file.count()
     if n_files <= MAX_BROADCAST_HEADERS:
-        return data.join(F.broadcast(hdr), "file_name")
-    salted = data.withColumn("_salt", F.pmod(F.col("line_no"), F.lit(SALT_BUCKETS)))
-    reps = hdr.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
+        return data.join(F.broadcast(per_file), "file_name")
+    salted = data.withColumn("_salt", F.pmod(F.col(spread), F.lit(SALT_BUCKETS)))
+    reps = per_file.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
     return salted.join(reps, ["file_name", "_salt"]).drop("_salt")
 
 
+def _with_headers(data: DataFrame, hdr: DataFrame) -> DataFrame:
+    """Attach each file's header (one short row per file) to its data lines."""
+    return _attach_per_file(data, hdr, "line_no")
+
+
+def header_columns(split: DataFrame) -> DataFrame:
+    """Distinct (entity, column name) pairs over the headers of files with a well-formed
+    line.  One header per file is kept before exploding, so the work is per file, not per
+    line."""
+    per_file = split.where("ok").groupBy("entity", "file_name").agg(F.first("header").alias("header"))
+    return per_file.select("entity", F.explode("header").alias("c")).distinct()
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty data line with its entity, header, raw fields and verdict.
 
@@ -109,8 +122,9 @@ def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def entity_columns(parsed: DataFrame, entity: str) -> list[str]:
-    """Column names seen in the headers of one entity's files, in first-seen order."""
+    """Column names seen in the headers of one entity's files, sorted (one header per file is read)."""
     rows = (parsed.where(F.col("entity") == entity)
+            .groupBy("file_name").agg(F.first("fields").alias("fields"))
             .select(F.explode(F.map_keys("fields")).alias("c")).distinct().collect())
     return sorted(r["c"] for r in rows)
 
@@ -133,7 +147,7 @@ def scan_delimited(spark: SparkSession, paths: list[str]) -> DataFrame:
            .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
                    F.monotonically_increasing_id().alias("_pos")))
     first = raw.groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    return (raw.join(F.broadcast(first), "file_name")
+    return (_attach_per_file(raw, first, "_pos")
             .select("file_name",
                     F.when(F.col("_pos") == F.col("_first"), F.lit(1))
                     .otherwise(F.col("_pos") - F.col("_first") + 2).cast("bigint").alias("line_no"),

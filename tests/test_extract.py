@@ -96,3 +96,26 @@ def test_parse_job_writes_entity_tables(spark, sf001):
     parsed = extracts.parse_extract_lines(spark, sf001)
     assert parsed.count() > 0
     assert set(parsed.columns) == {"entity", "file_name", "line_no", "fields"}
+
+
+@pytest.mark.parametrize("broadcast_limit", [X.MAX_BROADCAST_HEADERS, 0])
+def test_scan_delimited_files_parse_like_the_line_table(spark, sf001, monkeypatch, tmp_path, broadcast_limit):
+    monkeypatch.setattr(X, "MAX_BROADCAST_HEADERS", broadcast_limit)
+    t = pq.read_table(os.path.join(sf001, "extract_lines.parquet")).to_pylist()
+    files = {}
+    for r in sorted(t, key=lambda r: (r["file_name"], r["line_no"])):
+        files.setdefault(r["file_name"], []).append(r["line"])
+    for name, lines in files.items():
+        with open(tmp_path / name, "w", encoding="utf-8", newline="") as f:
+            f.write("\n".join(lines) + "\n")
+    scanned = X.scan_delimited(spark, [str(tmp_path / n) for n in files])
+
+    def per_file(parsed):
+        out = {}
+        for r in parsed.collect():
+            out.setdefault(r.file_name, []).append(sorted(r.fields.items(), key=str))
+        return {k: sorted(v, key=str) for k, v in out.items()}
+
+    expected = per_file(X.parse_extract_lines(spark.read.parquet(os.path.join(sf001, "extract_lines.parquet"))))
+    assert per_file(X.parse_extract_lines(scanned)) == expected
+    assert scanned.where("line_no = 1").count() == len(files)
