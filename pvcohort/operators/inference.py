@@ -23,7 +23,7 @@ from pvcohort.functions.distributions import (
     t_quantile,
     t_two_sided_p,
 )
-from pvcohort.operators.order_stats import exact_median
+from pvcohort.operators.order_stats import exact_quantiles_and_groups, per_group_table
 
 Z975 = 1.959963984540054  # 0.975 quantile of the standard normal
 
@@ -168,8 +168,9 @@ def levene(df: DataFrame, y: str, groups: Sequence[str]) -> DataFrame:
     src = _nonnull(df, y)
     key = "_cell"
     src = src.withColumn(key, F.to_json(F.struct(*groups)))
-    med = exact_median(src, [key], y, "_median").select(key, "_median")
-    dev = src.join(F.broadcast(med), key).withColumn("_z", F.abs(F.col(y) - F.col("_median")))
+    med, cells = exact_quantiles_and_groups(src, [key], y, {"_median": 0.5})
+    dev = src.join(per_group_table(med.select(key, "_median"), cells), key) \
+        .withColumn("_z", F.abs(F.col(y) - F.col("_median")))
     r = one_way_f(dev, "_z", key)
     return r.select(F.col("f").alias("w"), "df1", "df2", "p")
 

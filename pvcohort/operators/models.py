@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from pvcohort.functions import numeric
 from pvcohort.functions.distributions import f_sf, studentized_range_quantile, studentized_range_sf, t_two_sided_p
 from pvcohort.operators.inference import levene, normality_k2, with_k2
+from pvcohort.operators.order_stats import per_group_table
 
 MAX_CELLS = 10_000
 
@@ -148,11 +149,12 @@ def anova_two_way(df: DataFrame, y: str, a: str, b: str, typ: int = 1) -> DataFr
 def with_cell_fit(df: DataFrame, y: str, factors: Sequence[str]) -> DataFrame:
     """Adds ``fitted`` (the factor cell's mean) and ``residual`` = y - fitted.
 
-    Cell means are one row per cell, joined back as a broadcast table of bounded size.
+    Cell means are one row per cell; they are broadcast when the counted number of cells is
+    within the limit and joined by a shuffle on the factors otherwise.
     """
     src = complete_rows(df, [y, *factors])
     means = src.groupBy(*factors).agg(F.avg(y).alias("fitted"))
-    return (src.join(F.broadcast(means), list(factors))
+    return (src.join(per_group_table(means, means.count()), list(factors))
             .withColumn("residual", F.col(y) - F.col("fitted")))
 
 

@@ -37,6 +37,16 @@ def _groups(df: DataFrame, by: Sequence[str]) -> tuple[DataFrame, list[str]]:
 # partition; wider groups are cut into ranges first.
 MAX_VALUES_PER_TASK = 2_000_000
 
+# Per-group tables (cut points, range offsets, quantiles) are broadcast while they hold at
+# most this many entries (rows, or rows times cut points); larger ones are joined by a
+# shuffle on the group keys.
+MAX_BROADCAST_ENTRIES = 2_000_000
+
+
+def per_group_table(table: DataFrame, entries: int) -> DataFrame:
+    """``table`` marked for broadcast when its known size is within the limit."""
+    return F.broadcast(table) if entries <= MAX_BROADCAST_ENTRIES else table
+
 
 def ranked_values(
     df: DataFrame, by: Sequence[str], value: str, max_values_per_task: int = MAX_VALUES_PER_TASK
@@ -50,31 +60,40 @@ def ranked_values(
     distinct values are first cut into ranges so that each window partition stays under
     the limit.
     """
+    return ranked_values_and_groups(df, by, value, max_values_per_task)[0]
+
+
+def ranked_values_and_groups(
+    df: DataFrame, by: Sequence[str], value: str, max_values_per_task: int = MAX_VALUES_PER_TASK
+) -> tuple[DataFrame, int]:
+    """``ranked_values`` and the number of groups, both from the same check aggregate."""
     src, keys = _groups(df.where(F.col(value).isNotNull()), by)
     vc = src.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
-    widest = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")).agg(F.max("d")).first()[0] or 0
+    check = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")).agg(
+        F.max("d").alias("widest"), F.count(F.lit(1)).alias("groups")).first()
+    widest, groups = check["widest"] or 0, check["groups"]
     if widest <= max_values_per_task:
         running = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = Window.partitionBy(*keys)
         return vc.select(*keys, value, "cnt", (F.sum("cnt").over(running) - F.col("cnt")).alias("start"),
-                         F.sum("cnt").over(whole).alias("n"))
+                         F.sum("cnt").over(whole).alias("n")), groups
     ranges = min(10_000, 4 * -(-widest // max_values_per_task))
-    return _ranked_in_ranges(vc, keys, value, ranges)
+    return _ranked_in_ranges(vc, keys, value, ranges, groups), groups
 
 
-def _ranked_in_ranges(vc: DataFrame, keys: list[str], value: str, ranges: int) -> DataFrame:
+def _ranked_in_ranges(vc: DataFrame, keys: list[str], value: str, ranges: int, groups: int) -> DataFrame:
     probs = [i / ranges for i in range(1, ranges)]
     cuts = vc.groupBy(*keys).agg(
         F.percentile_approx(value, probs, max(10000, 10 * ranges)).alias("cuts"),
         F.sum("cnt").alias("n"))
-    # One row per group: joined as a broadcast table (groups are factor levels).
-    x = vc.join(F.broadcast(cuts), keys)
+    x = vc.join(per_group_table(cuts, groups * ranges), keys)
     x = x.withColumn("range_id", F.size(F.filter("cuts", lambda c: c < F.col(value))))
     totals = x.groupBy(*keys, "range_id").agg(F.sum("cnt").alias("range_n"))
     offsets = totals.withColumn(
         "range_start",
         F.sum("range_n").over(Window.partitionBy(*keys).orderBy("range_id")) - F.col("range_n"))
-    x = x.join(F.broadcast(offsets.select(*keys, "range_id", "range_start")), [*keys, "range_id"])
+    x = x.join(per_group_table(offsets.select(*keys, "range_id", "range_start"), groups * ranges),
+               [*keys, "range_id"])
     within = Window.partitionBy(*keys, "range_id").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     x = x.withColumn("start", F.col("range_start") + F.sum("cnt").over(within) - F.col("cnt"))
@@ -110,9 +129,17 @@ def exact_quantiles(
     df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float]
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per ``by`` group."""
+    return exact_quantiles_and_groups(df, by, value, probs)[0]
+
+
+def exact_quantiles_and_groups(
+    df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float]
+) -> tuple[DataFrame, int]:
+    """``exact_quantiles`` and its number of groups (rows), known before it runs."""
     keys = list(by) if by else [_ALL]
-    q = quantiles_of_ranked(ranked_values(df, by, value), keys, value, probs)
-    return q if by else q.drop(_ALL)
+    rv, groups = ranked_values_and_groups(df, by, value)
+    q = quantiles_of_ranked(rv, keys, value, probs)
+    return (q if by else q.drop(_ALL)), groups
 
 
 def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median") -> DataFrame:
@@ -129,9 +156,9 @@ def boxplot_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     expanded only in the final one-row-per-group result.
     """
     keys = list(by) if by else [_ALL]
-    rv = ranked_values(df, by, value)
+    rv, groups = ranked_values_and_groups(df, by, value)
     q = quantiles_of_ranked(rv, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    x = rv.drop("n").join(F.broadcast(q), keys)
+    x = rv.drop("n").join(per_group_table(q, groups), keys)
     iqr = F.col("q3") - F.col("q1")
     inside = (F.col(value) >= F.col("q1") - 1.5 * iqr) & (F.col(value) <= F.col("q3") + 1.5 * iqr)
     out = x.groupBy(*keys).agg(
