@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pvcohort.functions.distributions import t_quantile, t_two_sided_p
 from pvcohort.operators import charts, inference, models
+from pvcohort.operators.cohort import COHORT_STEPS_SQL
 from pvcohort.operators.order_stats import boxplot_stats, qq_points
 from pvcohort.plans.build import shared_cohort
 from pvcohort.spec import DEFAULT_SPEC
@@ -243,3 +244,55 @@ def reaction_regression_residuals(spark: SparkSession, folder: str) -> DataFrame
 
 def coefficient_forest(spark: SparkSession, folder: str) -> DataFrame:
     return charts.coefficient_forest(reaction_count_regression(spark, folder), COEFFICIENT_LABELS)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_COHORT = "WITH " + COHORT_STEPS_SQL
+
+OZEMPIC_AGE_COHENS_D_SQL = _COHORT + """
+SELECT CASE WHEN stddev_samp(age_years) > 0
+            THEN (avg(age_years) - 60.0::DOUBLE) / stddev_samp(age_years) END AS cohens_d
+FROM cohort WHERE drugname = 'OZEMPIC' AND age_years IS NOT NULL"""
+
+NAUSEA_EXPECTED_COUNTS_SQL = _COHORT + """
+SELECT count(*) AS n, count(*) FILTER (WHERE nausea_binary = 1) AS x,
+       count(*) * 0.2::DOUBLE AS expected_successes, count(*) * 0.8::DOUBLE AS expected_failures
+FROM cohort WHERE drugname = 'OZEMPIC'"""
+
+AGE_HISTOGRAM_SQL = _COHORT + """,
+v AS (SELECT age_years AS x FROM cohort WHERE drugname = 'OZEMPIC' AND age_years IS NOT NULL),
+r AS (SELECT min(x) AS lo, max(x) AS hi, avg(x) AS mean_age, (max(x) - min(x)) / 30 AS width
+      FROM v HAVING count(*) > 0),
+b AS (SELECT CAST(k AS INTEGER) AS bin FROM range(1, 31) t(k)),
+c AS (SELECT CASE WHEN r.hi > r.lo THEN least(CAST(floor((x - r.lo) / r.width) AS INTEGER) + 1, 30)
+                  ELSE 1 END AS bin, count(*) AS n
+      FROM v, r GROUP BY 1)
+SELECT b.bin, r.lo + (b.bin - 1) * r.width AS lower,
+       CASE WHEN b.bin = 30 THEN r.hi ELSE r.lo + b.bin * r.width END AS upper,
+       coalesce(c.n, 0) AS n, r.mean_age, 60.0::DOUBLE AS reference
+FROM r CROSS JOIN b LEFT JOIN c ON c.bin = b.bin"""
+
+
+def _boxplot_sql(group: str, group_expr: str, value_expr: str, where: str) -> str:
+    """Box-plot statistics per group: linear-interpolation quartiles, Tukey whiskers and
+    the outliers in ascending order."""
+    return _COHORT + f""",
+v AS (SELECT {group_expr} AS g, {value_expr} AS x FROM cohort WHERE {where}),
+q AS (SELECT g, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+             quantile_cont(x, 0.75) AS q3
+      FROM v GROUP BY g),
+w AS (SELECT q.g, q.n, q.q1, q.median, q.q3,
+             min(v.x) FILTER (WHERE v.x >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_low,
+             max(v.x) FILTER (WHERE v.x <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_high
+      FROM q JOIN v ON v.g = q.g GROUP BY q.g, q.n, q.q1, q.median, q.q3)
+SELECT w.g AS {group}, w.n, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high,
+       count(v.x) AS n_outliers, coalesce(list(v.x ORDER BY v.x) FILTER (WHERE v.x IS NOT NULL), []) AS outliers
+FROM w LEFT JOIN v ON v.g = w.g AND (v.x < w.whisker_low OR v.x > w.whisker_high)
+GROUP BY w.g, w.n, w.q1, w.median, w.q3, w.whisker_low, w.whisker_high"""
+
+
+AGE_BOXPLOT_BY_DRUG_SQL = _boxplot_sql("drugname", "drugname", "age_years", "age_years IS NOT NULL")
+WEIGHT_BOXPLOT_BY_DRUG_SQL = _boxplot_sql("drugname", "drugname", "weight_kg", "weight_kg IS NOT NULL")
+REACTIONS_BOXPLOT_BY_DRUG_SEX_SQL = _boxplot_sql(
+    "grp", "drugname || '_' || sex", "CAST(num_reactions AS DOUBLE)", "num_reactions IS NOT NULL")
