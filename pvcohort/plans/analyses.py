@@ -296,3 +296,16 @@ AGE_BOXPLOT_BY_DRUG_SQL = _boxplot_sql("drugname", "drugname", "age_years", "age
 WEIGHT_BOXPLOT_BY_DRUG_SQL = _boxplot_sql("drugname", "drugname", "weight_kg", "weight_kg IS NOT NULL")
 REACTIONS_BOXPLOT_BY_DRUG_SEX_SQL = _boxplot_sql(
     "grp", "drugname || '_' || sex", "CAST(num_reactions AS DOUBLE)", "num_reactions IS NOT NULL")
+
+
+def _cell_residuals_sql(value: str, factors: str) -> str:
+    """Distinct (cell mean, value - cell mean) points with their number of rows."""
+    nonnull = " AND ".join(f"{c} IS NOT NULL" for c in [value, *factors.split(", ")])
+    return _COHORT + f""",
+v AS (SELECT CAST({value} AS DOUBLE) AS y, avg(CAST({value} AS DOUBLE)) OVER (PARTITION BY {factors}) AS fitted
+      FROM cohort WHERE {nonnull})
+SELECT fitted, y - fitted AS residual, count(*) AS n FROM v GROUP BY 1, 2"""
+
+
+WEIGHT_RESIDUALS_VS_FITTED_SQL = _cell_residuals_sql("weight_kg", "drugname")
+REACTIONS_RESIDUALS_VS_FITTED_SQL = _cell_residuals_sql("num_reactions", "drugname, sex")

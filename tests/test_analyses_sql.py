@@ -12,6 +12,8 @@ CASES = [
     (A.age_boxplot_by_drug, A.AGE_BOXPLOT_BY_DRUG_SQL),
     (A.weight_boxplot_by_drug, A.WEIGHT_BOXPLOT_BY_DRUG_SQL),
     (A.reactions_boxplot_by_drug_sex, A.REACTIONS_BOXPLOT_BY_DRUG_SEX_SQL),
+    (A.weight_residuals_vs_fitted, A.WEIGHT_RESIDUALS_VS_FITTED_SQL),
+    (A.reactions_residuals_vs_fitted, A.REACTIONS_RESIDUALS_VS_FITTED_SQL),
 ]
 
 
