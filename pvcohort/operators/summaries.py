@@ -26,15 +26,19 @@ def stage_counts(named_frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, named_frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per column of each table: name, 1-based position, type and table row count."""
+    """One row per column of each table: name, 1-based position, type and table row count.
+
+    Each table contributes one count aggregate; its schema rides along as a literal array
+    that ``inline`` expands next to the count, so the only work that grows with the data
+    is the count itself.
+    """
     parts = []
     for name, df in named_frames:
-        cols = [(f.name, i + 1, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
-        schema = "column_name string, position int, data_type string"
-        meta = spark.createDataFrame(cols, schema)
-        count = df.agg(F.count(F.lit(1)).alias("row_count"))
-        parts.append(meta.crossJoin(count).select(
-            F.lit(name).alias("table_name"), "column_name", "position", "data_type", "row_count"))
+        cols = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
+                                  F.lit(f.dataType.simpleString()).alias("data_type"))
+                         for i, f in enumerate(df.schema.fields)])
+        parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
+                     .select(F.lit(name).alias("table_name"), F.inline(cols), "row_count"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -483,3 +483,15 @@ SELECT column_name, value, upper(trim(value)) AS normalised,
   count(*) AS n
 FROM u GROUP BY column_name, value"""
 
+TABLE_PROFILE_SQL = """
+SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'SMALLINT' THEN 'smallint' WHEN 'TINYINT' THEN 'tinyint' WHEN 'DOUBLE' THEN 'double'
+                      WHEN 'FLOAT' THEN 'float' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+                      ELSE lower(data_type) END AS data_type,
+       CASE table_name WHEN 'report_demo' THEN (SELECT count(*) FROM report_demo)
+                       WHEN 'report_drug' THEN (SELECT count(*) FROM report_drug)
+                       WHEN 'report_reac' THEN (SELECT count(*) FROM report_reac)
+                       WHEN 'extract_lines' THEN (SELECT count(*) FROM extract_lines) END AS row_count
+FROM information_schema.columns
+WHERE table_name IN ('report_demo', 'report_drug', 'report_reac', 'extract_lines')"""

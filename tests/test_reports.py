@@ -33,6 +33,7 @@ CASES = [
     (R.top_terms_per_drug, R.TOP_TERMS_PER_DRUG_SQL),
     (R.reaction_count_summary, R.REACTION_COUNT_SUMMARY_SQL),
     (R.unit_code_audit, R.UNIT_CODE_AUDIT_SQL),
+    (R.table_profile, R.TABLE_PROFILE_SQL),
 ]
 
 
