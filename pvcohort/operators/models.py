@@ -314,17 +314,21 @@ def _durbin_watson_parts(batches):
 def durbin_watson(residuals: DataFrame, order_by: str, partitions: int | None = None) -> float:
     """Sum of squared successive residual differences in ``order_by`` order, over RSS.
 
-    Rows are range-partitioned on the order key and sorted within partitions; each
-    partition returns its own sum and its first and last residual, and the driver adds the
-    differences across the (few) partition boundaries.
+    Rows tying on the order key are taken in ascending residual order, so the statistic
+    does not depend on how ties happen to be stored.  Equal (key, residual) rows add
+    nothing to the sum, so they are first collapsed into one row by an aggregate with
+    map-side combining; a key repeated on a third of all rows then costs one row.  The
+    distinct pairs are range-partitioned and sorted; each partition returns its own sum
+    and its first and last residual, and the driver adds the differences across the (few)
+    partition boundaries.
     """
     spark = residuals.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    src = residuals.select(F.col(order_by).alias("_key"), "residual")
-    parts = (src.repartitionByRange(p, "_key").sortWithinPartitions("_key")
+    src = residuals.select(F.col(order_by).alias("_key"), "residual").distinct()
+    parts = (src.repartitionByRange(p, "_key", "residual").sortWithinPartitions("_key", "residual")
              .mapInPandas(_durbin_watson_parts, "first_key string, first_e double, last_e double, ssd double")
              .collect())
-    parts = sorted(parts, key=lambda r: r["first_key"])
+    parts = sorted(parts, key=lambda r: (r["first_key"], r["first_e"]))
     total = sum(r["ssd"] for r in parts)
     for a, b in zip(parts, parts[1:]):
         total += (b["first_e"] - a["last_e"]) ** 2
