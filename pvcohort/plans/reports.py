@@ -178,7 +178,9 @@ def approx_distinct_cases_by_drug(spark: SparkSession, folder: str) -> DataFrame
 
 def latest_version_per_case(spark: SparkSession, folder: str) -> DataFrame:
     """One cohort row per case: the report with the highest case version (then the
-    latest receipt date and primaryid) among the case's cohort reports.
+    latest receipt date and primaryid) among the case's cohort reports.  A report with
+    several cohort rows (repeated demographics lines) gives its largest row, so the
+    choice never depends on row order.
 
     The choice is a keyed ``max_by`` per case, partially aggregated on the map side, so a
     case with many repeated lines never gathers in one task.
@@ -191,8 +193,9 @@ def latest_version_per_case(spark: SparkSession, folder: str) -> DataFrame:
     c = shared_cohort(spark, folder)
     cols = c.columns
     ranked = c.join(versions, "primaryid", "left")
-    order_key = F.struct(F.coalesce("_version", F.lit(-1)), F.coalesce("_fda_dt", F.lit("")), "primaryid")
-    best = ranked.groupBy("caseid").agg(F.max_by(F.struct(*cols), order_key).alias("r"))
+    row = F.struct(*cols)
+    order_key = F.struct(F.coalesce("_version", F.lit(-1)), F.coalesce("_fda_dt", F.lit("")), "primaryid", row)
+    best = ranked.groupBy("caseid").agg(F.max_by(row, order_key).alias("r"))
     return best.select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
