@@ -265,12 +265,15 @@ def shapiro_wilk(
 ) -> DataFrame:
     """Shapiro-Wilk W and p per group on the first ``max_n`` rows in ``order_by`` order.
 
+    Rows tying on ``order_by`` are taken in ascending value order, so the sample does not
+    depend on how ties happen to be stored.
+
     The per-group cut is a window limit, which Spark applies on each partition before the
     shuffle, so at most ``max_n`` rows per group move; the normal scores and coefficients
     are then window aggregates over those bounded groups.
     """
     src = _nonnull(df, col)
-    first = Window.partitionBy(*by).orderBy(order_by)
+    first = Window.partitionBy(*by).orderBy(order_by, col)
     sample = src.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= max_n)
     g = Window.partitionBy(*by)
     ranked = (sample.withColumn("i", F.row_number().over(Window.partitionBy(*by).orderBy(col)))

@@ -132,3 +132,52 @@ def test_one_sample_report_agrees_with_its_parts(spark, case):
     q = t_quantile_975(t.df)
     assert report["95% CI lower"].value_num == pytest.approx(t.mean - q * t.se, rel=1e-6)
     assert report["95% CI upper"].value_num == pytest.approx(t.mean + q * t.se, rel=1e-6)
+
+
+# Royston (1995) polynomial coefficients of the two extreme weights and of the
+# log-normal p-value for n of 12 or more, in ascending powers.
+ROYSTON_AN = (0.0, 0.221157, -0.147981, -2.071190, 4.434685, -2.706056)
+ROYSTON_AN1 = (0.0, 0.042981, -0.293762, -1.752461, 5.682633, -3.582633)
+ROYSTON_MU = (-1.5861, -0.31082, -0.083751, 0.0038915)
+ROYSTON_LOG_SIGMA = (-0.4803, -0.082676, 0.0030302)
+
+
+def _poly(c, x):
+    return sum(ck * x ** k for k, ck in enumerate(c))
+
+
+def shapiro_wilk_brute(values):
+    from statistics import NormalDist
+
+    x = np.sort(np.asarray(values, dtype=float))
+    n = len(x)
+    m = np.array([NormalDist().inv_cdf((i - 0.375) / (n + 0.25)) for i in range(1, n + 1)])
+    s = float(m @ m)
+    u = 1 / math.sqrt(n)
+    an = m[-1] / math.sqrt(s) + _poly(ROYSTON_AN, u)
+    an1 = m[-2] / math.sqrt(s) + _poly(ROYSTON_AN1, u)
+    phi = (s - 2 * m[-1] ** 2 - 2 * m[-2] ** 2) / (1 - 2 * an ** 2 - 2 * an1 ** 2)
+    a = m / math.sqrt(phi)
+    a[0], a[1], a[-2], a[-1] = -an, -an1, an1, an
+    w = min(1.0, float(a @ x) ** 2 / float(((x - x.mean()) ** 2).sum()))
+    ln = math.log(n)
+    z = (math.log(1 - w) - _poly(ROYSTON_MU, ln)) / math.exp(_poly(ROYSTON_LOG_SIGMA, ln))
+    return w, 1 - NormalDist().cdf(z)
+
+
+def test_shapiro_wilk_sample_and_statistic(spark, case):
+    """The first rows by (primaryid, age) per drug, then W and p as a sequential numpy pass."""
+    from pvcohort.operators.inference import shapiro_wilk
+
+    folder, _, cohort, _ = case
+    rows = [(r["primaryid"], r["drugname"], r["age_years"]) for r in cohort
+            if r["drugname"] in ("OZEMPIC", "TRULICITY") and r["age_years"] is not None]
+    df = spark.createDataFrame(rows, "primaryid string, drugname string, age_years double")
+    for max_n in (200, 5000):
+        got = {r.drugname: r for r in shapiro_wilk(df, "age_years", ["drugname"], "primaryid", max_n).collect()}
+        for drug in ("OZEMPIC", "TRULICITY"):
+            sample = sorted((pid, age) for pid, d, age in rows if d == drug)[:max_n]
+            w, p = shapiro_wilk_brute([age for _, age in sample])
+            assert got[drug].n == len(sample)
+            assert got[drug].w == pytest.approx(w, rel=1e-9)
+            assert got[drug].p == pytest.approx(p, rel=1e-6, abs=1e-12)
