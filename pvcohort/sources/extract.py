@@ -43,19 +43,20 @@ def headers(lines: DataFrame) -> DataFrame:
             .select("file_name", F.split(_strip_cr(F.col("line")), r"\$", -1).alias("header")))
 
 
-def _attach_per_file(data: DataFrame, per_file: DataFrame, spread: str) -> DataFrame:
-    """Join one row per file (``per_file``) to the file's lines.
+def _attach_per_file(data: DataFrame, per_file: DataFrame, spread: str,
+                     keys: tuple[str, ...] = ("file_name",)) -> DataFrame:
+    """Join one row per file (or per ``keys``) from ``per_file`` to the file's lines.
 
-    Up to ``MAX_BROADCAST_HEADERS`` files the per-file table is broadcast; above that, lines
+    Up to ``MAX_BROADCAST_HEADERS`` rows the per-file table is broadcast; above that, lines
     are spread over salt buckets by the integer column ``spread`` and each per-file row is
     replicated once per bucket, so even a file holding most lines is split across tasks.
     """
     n_files = per_file.count()
     if n_files <= MAX_BROADCAST_HEADERS:
-        return data.join(F.broadcast(per_file), "file_name")
+        return data.join(F.broadcast(per_file), list(keys))
     salted = data.withColumn("_salt", F.pmod(F.col(spread), F.lit(SALT_BUCKETS)))
     reps = per_file.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))))
-    return salted.join(reps, ["file_name", "_salt"]).drop("_salt")
+    return salted.join(reps, [*keys, "_salt"]).drop("_salt")
 
 
 def _with_headers(data: DataFrame, hdr: DataFrame) -> DataFrame:
@@ -139,16 +140,18 @@ def entity_table(parsed: DataFrame, entity: str, columns: list[str]) -> DataFram
 def scan_delimited(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read raw extract text files into the ``(file_name, line_no, line)`` line table.
 
-    Files are read as text splits in parallel.  ``line_no`` is 1 for each file's first
-    line (its header) and otherwise an increasing number that follows file order, which
-    is all the parser needs; it is not a consecutive count.
+    Files are read as text splits in parallel.  Each split is numbered from its byte offset
+    in the file: ``line_no`` = 1 + the split's start offset + the line's index within the
+    split.  A split holds no more lines than bytes, so the numbers are unique and increase
+    in file order, and the file's first line (its header, the first line of the split at
+    offset 0) gets 1.  It is not a consecutive count, which the parser does not need.  The
+    per-split start rows come from one small aggregate, one row per split.
     """
     raw = (spark.read.text(paths)
-           .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"),
+           .select(F.col("_metadata.file_name").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"),
                    F.monotonically_increasing_id().alias("_pos")))
-    first = raw.groupBy("file_name").agg(F.min("_pos").alias("_first"))
-    return (_attach_per_file(raw, first, "_pos")
-            .select("file_name",
-                    F.when(F.col("_pos") == F.col("_first"), F.lit(1))
-                    .otherwise(F.col("_pos") - F.col("_first") + 2).cast("bigint").alias("line_no"),
+    first = raw.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"))
+    return (_attach_per_file(raw, first, "_pos", ("file_name", "_block"))
+            .select("file_name", (F.col("_block") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
                     "line"))

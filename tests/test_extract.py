@@ -108,7 +108,22 @@ def test_scan_delimited_files_parse_like_the_line_table(spark, sf001, monkeypatc
     for name, lines in files.items():
         with open(tmp_path / name, "w", encoding="utf-8", newline="") as f:
             f.write("\n".join(lines) + "\n")
-    scanned = X.scan_delimited(spark, [str(tmp_path / n) for n in files])
+    # Small splits, so that most files are read as several splits.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        scanned = X.scan_delimited(spark, [str(tmp_path / n) for n in files]).cache()
+        numbered = {}
+        for r in scanned.collect():
+            numbered.setdefault(r.file_name, []).append((r.line_no, r.line))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    for name, lines in files.items():
+        got = sorted(numbered[name])
+        # The text reader ends lines at "\r\n" as well as "\n"; the parser drops a final "\r" anyway.
+        assert [line for _, line in got] == [line.removesuffix("\r") for line in lines]
+        assert got[0][0] == 1 and len({n for n, _ in got}) == len(lines)
 
     def per_file(parsed):
         out = {}
