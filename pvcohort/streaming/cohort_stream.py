@@ -24,6 +24,13 @@ shuffle, which keeps the shuffled volume proportional to the batch rather than t
 lines read so far.  The broadcast is used only while the number of touched reports is
 below ``pvcohort.stream.incrementalKeyLimit``; a larger batch rebuilds from the whole
 state instead.
+
+Every ``pvcohort.stream.compactEvery`` batches each state table is also written merged
+(one drug summary per report, distinct reaction pairs) as of that batch, from the
+previous merged copy and the parts since.  Readers start from the newest merged copy at
+or before the batch they need and add the few parts after it, so a batch never reads
+more than that many part directories.  Merged copies are named by batch id too and are
+rewritten unchanged when a batch is replayed.
 """
 
 from __future__ import annotations
@@ -84,6 +91,21 @@ def _rows(batch: DataFrame, kind: str) -> DataFrame:
 
 
 INCREMENTAL_KEY_LIMIT = 1_000_000
+COMPACT_EVERY = 32
+
+STATE_TABLES = {"demo": "demographics", "drug": "exposure_parts", "reac": "reaction_pairs"}
+
+
+def _merged(table: str, rows: DataFrame) -> DataFrame:
+    """State rows reduced to what later merges need: partial drug summaries add up per
+    report, reaction pairs are a set, demographics rows stay as they are."""
+    if table == "exposure_parts":
+        return rows.groupBy("primaryid").agg(
+            F.sum("ps_lines").alias("ps_lines"), F.sum("num_concomitant_drugs").alias("num_concomitant_drugs"),
+            F.max("ps_target").alias("ps_target"), F.max("ps_dose").alias("ps_dose"))
+    if table == "reaction_pairs":
+        return rows.distinct()
+    return rows
 
 
 class CohortState:
@@ -99,14 +121,52 @@ class CohortState:
     def part(self, table: str, batch_id: int) -> str:
         return f"{self.root}/state/{table}/batch={batch_id}"
 
+    def merged_path(self, table: str, batch_id: int) -> str:
+        return f"{self.root}/state_merged/{table}/batch={batch_id}"
+
+    def compact_every(self) -> int:
+        return max(1, int(self.spark.conf.get("pvcohort.stream.compactEvery", str(COMPACT_EVERY))))
+
+    def _rows(self, table: str, upto: int, base: int) -> DataFrame | None:
+        """Rows of batches up to ``upto``: the merged copy as of ``base`` (when it exists)
+        and the parts of the batches after it."""
+        frames = []
+        if base >= 0:
+            try:
+                frames.append(self.spark.read.parquet(self.merged_path(table, base)))
+            except Exception:
+                base = -1
+        parts = [self.part(table, b) for b in range(base + 1, upto + 1)]
+        if parts:
+            try:
+                frames.append(self.spark.read.parquet(*parts))
+            except Exception:
+                return None
+        if not frames:
+            return None
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
+
     def table(self, table: str, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(f"{self.root}/state/{table}")
-        except Exception:
+        k = self.compact_every()
+        df = self._rows(table, upto, (upto + 1) // k * k - 1)
+        if df is None:
             return None
-        df = df.where(F.col("batch") <= upto).drop("batch")
         return df if keys is None else df.join(keys, "primaryid", "left_semi")
 
+    def compact(self, batch_id: int, kinds: list[str]) -> None:
+        """Write each state table merged as of ``batch_id`` when it ends a compaction period."""
+        k = self.compact_every()
+        if (batch_id + 1) % k:
+            return
+        for kind in kinds:
+            table = STATE_TABLES[kind]
+            rows = self._rows(table, batch_id, batch_id - k)
+            if rows is not None:
+                _merged(table, rows).write.mode("overwrite").parquet(self.merged_path(table, batch_id))
+
     def fold(self, batch: DataFrame, batch_id: int, kinds: list[str]) -> None:
         """Write the batch's contribution (cleaned rows, partial drug summaries, distinct
         terms, touched reports) to each state table."""
@@ -120,6 +180,7 @@ class CohortState:
             _rows(batch, "reac").distinct().write.mode("overwrite").parquet(self.part("reaction_pairs", batch_id))
         batch.select("primaryid").where(F.col("primaryid").isNotNull()).distinct() \
             .write.mode("overwrite").parquet(self.part("touched", batch_id))
+        self.compact(batch_id, kinds)
 
     def touched_keys(self, batch_id: int) -> DataFrame | None:
         """The batch's reports marked for broadcast, or None when there are more than the
@@ -132,10 +193,7 @@ class CohortState:
         parts = self.table("exposure_parts", upto, keys)
         if parts is None:
             return None
-        merged = parts.groupBy("primaryid").agg(
-            F.sum("ps_lines").alias("ps_lines"), F.sum("num_concomitant_drugs").alias("num_concomitant_drugs"),
-            F.max("ps_target").alias("ps_target"), F.max("ps_dose").alias("ps_dose"))
-        return C.exposures_from_summary(merged, self.spec)
+        return C.exposures_from_summary(_merged("exposure_parts", parts), self.spec)
 
     def reactions(self, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
         """Distinct (report, term) rows of the exposure reports."""

@@ -29,7 +29,15 @@ def landing():
     return tempfile.mkdtemp(prefix="pvcohort-landing-")
 
 
-def test_stream_cohort_restart_equals_batch(spark, sf001, landing):
+@pytest.fixture(params=[None, "1", "2"], ids=["default", "merge-every-batch", "merge-every-2"])
+def compact_every(request, spark):
+    if request.param is not None:
+        spark.conf.set("pvcohort.stream.compactEvery", request.param)
+    yield request.param
+    spark.conf.unset("pvcohort.stream.compactEvery")
+
+
+def test_stream_cohort_restart_equals_batch(spark, sf001, landing, compact_every):
     tables = ["report_demo", "report_drug", "report_reac"]
     _chunked_copy(sf001, landing, tables, 4, 2)
     streams.stream_case_cohort(spark, landing, files_per_trigger=1)
@@ -38,11 +46,15 @@ def test_stream_cohort_restart_equals_batch(spark, sf001, landing):
     assert_same_rows(rows_of(got), rows_of(case_cohort(spark, sf001)))
     again = streams.stream_case_cohort(spark, landing)   # a rerun adds nothing
     assert again.count() == got.count()
+    if compact_every is not None:
+        root = streams._locations(spark, landing, "reports")[0]
+        merged = os.listdir(os.path.join(root, "state_merged", "exposure_parts"))
+        assert len(merged) >= 4 // int(compact_every)
     rates = streams.stream_nausea_rate_by_drug(spark, landing, files_per_trigger=2)
     assert_same_rows(rows_of(rates), rows_of(S.event_rate(case_cohort(spark, sf001), "drugname", "nausea_binary")))
 
 
-def test_stream_top_terms_equals_batch(spark, sf001, landing):
+def test_stream_top_terms_equals_batch(spark, sf001, landing, compact_every):
     _chunked_copy(sf001, landing, ["report_drug", "report_reac"], 3, 3)
     got = streams.stream_target_top_reaction_terms(spark, landing, files_per_trigger=1)
     exp = S.top_k(cohort_steps(spark, sf001).reactions, "pt", 20, "n")
