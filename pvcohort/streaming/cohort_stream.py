@@ -252,7 +252,16 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
 
 
 def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The newest snapshot below ``path`` written by a batch before ``batch_id``."""
+    """The newest snapshot below ``path`` written by a batch before ``batch_id``.
+
+    Usually that is the previous batch's, read from its own directory; only when that
+    batch wrote none are the older ones searched.
+    """
+    if batch_id > 0:
+        try:
+            return spark.read.parquet(f"{path}/batch={batch_id - 1}")
+        except Exception:
+            pass
     try:
         snaps = spark.read.parquet(path).where(F.col("batch") < batch_id)
     except Exception:
