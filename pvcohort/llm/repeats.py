@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvcohort.llm.sieve import key_sieve
 from pvcohort.llm.storage import stored
 from pvcohort.llm.words import PLAIN, Words, rolling, scramble, slices, split_words
 from pvcohort.sources.tables import read_table
@@ -102,7 +103,8 @@ def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text",
     marked = (dealt.join(shared.hint("shuffle_hash"), "mark").groupBy("id", "text_hash")
               .agg(F.collect_set(F.when(~F.col("split"), F.col("mark"))).alias("marks"),
                    F.collect_set(F.when(F.col("split"), F.col("mark"))).alias("split")))
-    searched = stored(rows.join(marked, ["id", "text_hash"]).select("id", "text_hash", "text", "marks", "split"), "searched")
+    marked = stored(marked, "marked")
+    searched = stored(rows.where(key_sieve(marked.select("id"))(F.col("id"))).join(marked, ["id", "text_hash"]).select("id", "text_hash", "text", "marks", "split"), "searched")
     found = _from_trees(searched, window).unionByName(_from_nodes(searched, window))
     spans = found.groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans"))
     cut = _cut(searched.select("id", "text_hash", "text").join(spans, ["id", "text_hash"])).dropDuplicates(["id", "text_hash"])

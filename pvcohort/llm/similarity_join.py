@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvcohort.llm.components import connected_components
+from pvcohort.llm.sieve import key_sieve
 from pvcohort.llm.storage import stored
 from pvcohort.llm.words import FOLDED, rolling, scramble, slices, split_words
 from pvcohort.sources.tables import read_table
@@ -142,7 +143,8 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
     first = filled.groupBy("mark", "mark2").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     copies = (filled.select("id", "mark", "mark2").join(first.where("n > 1"), ["mark", "mark2"])
               .where("id != first").select("id", "first"))
-    classes = filled.join(copies.select("id").distinct(), "id", "left_anti")
+    maybe = key_sieve(copies.select("id"))(F.col("id"))
+    classes = filled.where(~maybe).unionByName(filled.where(maybe).join(copies.select("id").distinct(), "id", "left_anti"))
     listed = classes.select(F.explode("keys").alias("list"), "id", "n_shingles").repartition("list")
     leaders = listed.groupBy("list").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     stars = stored(listed.join(leaders.select("list", "leader").hint("shuffle_hash"), "list")
@@ -174,7 +176,8 @@ def _star_links(stars: DataFrame, rows: DataFrame, width: int, percent: int) ->
         return pa.table({"a": pa.array([ids[full[i]] for i, _ in found], pa.int64()),
                          "b": pa.array([ids[full[j]] for _, j in found], pa.int64())})
 
-    return (dealt.join(rows, "id").select("leader", "pair.i", "pair.j", "id", "text")
+    texts = rows.where(key_sieve(stars.select("id"))(F.col("id")))
+    return (dealt.join(texts, "id").select("leader", "pair.i", "pair.j", "id", "text")
             .groupBy("leader", "i", "j").applyInArrow(compare, "a bigint, b bigint"))
 
 
