@@ -18,6 +18,8 @@ from pvcohort.sources.tables import read_table
 
 PIECES = 3
 BIN_BITS = 6
+#: Bits for a run's place in its text; places of texts with more runs than that start over.
+PLACE_BITS = 24
 
 
 def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -25,38 +27,54 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
 
     A null text and one without anything but white space have an empty fingerprint.
     """
-    run, sorted_, starts, numbered, low = (f"{name}_{s}" for s in ("run", "sorted", "starts", "numbered", "low"))
-    p, s, t, q = F.col(run), F.col(sorted_), F.col(numbered), F.col(low)
-    last = F.size(p) - PIECES
+    piece, run, again, numbered, low = (f"{name}_{s}" for s in ("piece", "run", "again", "numbered", "low"))
+    p, s, t, q = F.col(piece), F.col(run), F.col(numbered), F.col(low)
+
+    def placed(hash_: Column, at: Column) -> Column:
+        """A run as one sortable number: the upper bits of its hash, then its place in the text."""
+        return hash_.bitwiseAND(F.lit(-1 << PLACE_BITS)).bitwiseOR(at.cast("bigint").bitwiseAND(F.lit((1 << PLACE_BITS) - 1)))
+
+    def place(x: Column) -> Column:
+        return x.bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+
+    def same(x: Column, y: Column) -> Column:
+        return F.shiftright(x, PLACE_BITS) == F.shiftright(y, PLACE_BITS)
 
     def bin_of(x: Column) -> Column:
-        return F.shiftrightunsigned(x["g"], 64 - BIN_BITS)
+        return F.shiftrightunsigned(x, 64 - BIN_BITS)
 
     def number(start: Column, end: Column) -> Column:
-        return F.when(end - start == 1, F.array(F.get(s, start))).otherwise(F.transform(
-            F.sequence(start, end - 1),
-            lambda j: F.struct(F.when(j == start, F.get(s, j)["g"]).otherwise(F.xxhash64(F.get(s, j)["g"], j - start)).alias("g"),
-                               F.get(s, j)["at"].alias("at"))))
+        """Runs that occur again get a hash of their own for each further time."""
+        return F.transform(F.sequence(start, end - 1), lambda j: placed(
+            F.xxhash64(F.shiftright(F.get(F.col(again), j), PLACE_BITS), j - start), place(F.get(F.col(again), j))))
+
+    starts = F.filter(F.sequence(F.lit(0), F.size(again) - 1),
+                      lambda j: (j == 0) | ~same(F.get(F.col(again), j), F.get(F.col(again), j - 1)))
+    ends = F.concat(F.slice(starts, F.lit(2), F.size(again)), F.array(F.size(again)))
+
+    runs = p  # of PIECES pieces; those at the end of the text are shorter
+    for k in range(1, PIECES):
+        runs = F.zip_with(runs, F.slice(p, F.lit(k + 1), F.size(p)), lambda x, y: F.xxhash64(x, y))
 
     def pair(x: Column, j: Column) -> Column:
         mate = F.get(q, j + 1)
-        both = F.when(mate.isNull() | (bin_of(mate) != bin_of(x)), F.xxhash64(x["g"])).when(
-            mate["at"] > x["at"], F.xxhash64(x["g"], mate["g"])).otherwise(F.xxhash64(mate["g"], x["g"]))
+        both = F.when(mate.isNull() | (bin_of(mate) != bin_of(x)), F.xxhash64(F.shiftright(x, PLACE_BITS))).when(
+            place(mate) > place(x), F.xxhash64(F.shiftright(x, PLACE_BITS), F.shiftright(mate, PLACE_BITS))).otherwise(
+            F.xxhash64(F.shiftright(mate, PLACE_BITS), F.shiftright(x, PLACE_BITS)))
         return (bin_of(x) * 65536 + F.pmod(both, F.lit(65536))).cast("int")
 
-    return (rows.withColumn(run, F.regexp_extract_all(text, F.lit(r"\S{1,8}"), F.lit(0)))
-            .withColumn(sorted_, F.when(F.size(p) > 0, F.array_sort(F.transform(
-                F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                lambda i: F.struct(F.xxhash64(*[F.get(p, i + k) for k in range(PIECES)]).alias("g"), i.alias("at"))))))
-            .withColumn(starts, F.filter(F.sequence(F.lit(0), F.size(s) - 1),
-                                         lambda j: (j == 0) | (F.get(s, j)["g"] != F.get(s, j - 1)["g"])))
-            .withColumn(numbered, F.when(F.size(starts) == F.size(s), s).otherwise(F.array_sort(F.flatten(F.zip_with(
-                F.col(starts), F.concat(F.slice(F.col(starts), F.lit(2), F.size(starts)), F.array(F.size(s))), number)))))
+    return (rows.withColumn(piece, F.regexp_extract_all(text, F.lit(r"\S{1,8}"), F.lit(0)))
+            .withColumn(piece, F.transform(p, lambda x: F.xxhash64(x)))
+            .withColumn(run, F.sort_array(F.transform(runs, placed)))
+            .withColumn(again, F.filter(s, lambda x, j: (j > 0) & same(x, F.get(s, j - 1))))
+            .withColumn(numbered, F.when(F.size(again) == 0, s).otherwise(F.sort_array(F.concat(
+                F.filter(s, lambda x, j: (j == 0) | ~same(x, F.get(s, j - 1))),
+                F.flatten(F.zip_with(starts, ends, number))))))
             .withColumn(low, F.filter(t, lambda x, j: (j < 2) | (bin_of(F.get(t, j - 2)) != bin_of(x))))
             .withColumn(name, F.coalesce(F.filter(F.transform(
                 q, lambda x, j: F.when((j == 0) | (bin_of(F.get(q, j - 1)) != bin_of(x)), pair(x, j))),
                 lambda v: v.isNotNull()), F.array().cast("array<int>")))
-            .drop(run, sorted_, starts, numbered, low))
+            .drop(piece, run, again, numbered, low))
 
 
 def likeness(a: Column, b: Column) -> Column:

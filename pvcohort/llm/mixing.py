@@ -23,6 +23,8 @@ MAX_EPOCHS = 4
 #: Branches without a stated weight get their share of the tokens raised to this power.
 SMOOTHING = 0.7
 BIN_ROWS = 10_000
+#: Up to so many leaves, their plan is sent to every task instead of shuffling documents to it.
+BROADCAST_LEAVES = 100_000
 SEED = 17
 
 Path = tuple[str | None, ...]
@@ -100,6 +102,7 @@ def mix_sources(docs: DataFrame, levels: Sequence[Column], weights: Mapping[Path
                                  ", ".join(f"{n} string" for n in names) + ", full int, rest double, bins bigint")
 
     def planned(frame: DataFrame, leaf: DataFrame) -> DataFrame:
+        leaf = F.broadcast(leaf) if len(leaves) <= BROADCAST_LEAVES else leaf
         same = [frame[n].eqNullSafe(leaf[n]) for n in names]
         joined = frame.join(leaf, same) if names else frame.crossJoin(leaf)
         return joined.drop(*[leaf[n] for n in names])
