@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal literal: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent.  Anything else (5d, 1,5, NaN, inf, 0x1p3) is not a number.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -33,7 +33,11 @@ def histogram(df: DataFrame, col: str, bins: int = 30, reference: float | None =
     lo, hi = float(m["lo"]), float(m["hi"])
     width = (hi - lo) / bins
     if hi > lo:
-        k = F.least(F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        x = F.col(col)
+        k = F.least(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+        # Rounding can put a value next to its bin; the stated edges decide.
+        k = (F.when((k > 1) & (x < F.lit(lo) + (k - 1) * F.lit(width)), k - 1)
+             .when((k < bins) & (x >= F.lit(lo) + k * F.lit(width)), k + 1).otherwise(k))
     else:
         k = F.lit(1)
     counts = src.groupBy(k.alias("bin")).agg(F.count(F.lit(1)).alias("n"))

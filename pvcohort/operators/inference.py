@@ -69,8 +69,8 @@ def with_k2(df: DataFrame, n: str, b1: str, b2: str, k2: str = "k2", p: str = "k
     columns ``n``, skewness ``b1`` = m3/m2^1.5 and kurtosis ``b2`` = m4/m2^2 (D'Agostino,
     Belanger and D'Agostino 1990).  Intermediate terms are staged as columns so every
     projection stays small enough for whole-stage code generation."""
-    nn = F.col(n).cast("double")
-    df = df.withColumn("_k_n", nn)
+    # The formulas hold from 8 values on; below, everything derived from the count is NULL.
+    df = df.withColumn("_k_n", F.when(F.col(n) >= 8, F.col(n).cast("double")))
     n = F.col("_k_n")
     df = df.withColumns({
         "_k_y": F.col(b1) * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2))),
@@ -215,7 +215,9 @@ def prop_test_two(df: DataFrame, flag: str, group: str, a: str, b: str) -> DataF
     agg = df.where(F.col(group).isin(a, b)).agg(
         F.count_if(is_a & succ).alias("x_a"), F.count_if(is_a).alias("n_a"),
         F.count_if(is_b & succ).alias("x_b"), F.count_if(is_b).alias("n_b"))
-    xa, na, xb, nb = (F.col(c).cast("double") for c in ("x_a", "n_a", "x_b", "n_b"))
+    # An empty group has no proportion: its count becomes NULL and so does all that follows.
+    xa, na, xb, nb = (F.nullif(F.col(c).cast("double"), F.lit(0.0)) if c[0] == "n" else F.col(c).cast("double")
+                      for c in ("x_a", "n_a", "x_b", "n_b"))
     pa, pb = xa / na, xb / nb
     d = pa - pb
     h = 1 / na + 1 / nb
@@ -224,7 +226,7 @@ def prop_test_two(df: DataFrame, flag: str, group: str, a: str, b: str) -> DataF
     cells = [(xa, na * pool), (na - xa, na * (1 - pool)), (xb, nb * pool), (nb - xb, nb * (1 - pool))]
     chi2 = None
     for o, e in cells:
-        term = (F.abs(o - e) - c) * (F.abs(o - e) - c) / e
+        term = F.try_divide((F.abs(o - e) - c) * (F.abs(o - e) - c), e)
         chi2 = term if chi2 is None else chi2 + term
     exp_ok = None
     for _, e in cells:
@@ -253,6 +255,9 @@ _SW_C5 = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _SW_C6 = (-0.4803, -0.082676, 0.0030302)
 
 
+SAMPLE_PARTS = 64
+
+
 def _poly(coefs, x: Column) -> Column:
     acc = F.lit(coefs[-1])
     for c in reversed(coefs[:-1]):
@@ -268,11 +273,14 @@ def shapiro_wilk(
     Rows tying on ``order_by`` are taken in ascending value order, so the sample does not
     depend on how ties happen to be stored.
 
-    The per-group cut is a window limit, which Spark applies on each partition before the
-    shuffle, so at most ``max_n`` rows per group move; the normal scores and coefficients
-    are then window aggregates over those bounded groups.
+    Each group is first cut to ``max_n`` rows in each of SAMPLE_PARTS parts, so that a task only
+    ever sorts a part of a group or what the parts have left; the normal scores and
+    coefficients are then window aggregates over those bounded groups.
     """
-    src = _nonnull(df, col)
+    part = F.pmod(F.xxhash64(order_by, col), F.lit(SAMPLE_PARTS))
+    in_part = Window.partitionBy(*by, "_part").orderBy(order_by, col)
+    src = (_nonnull(df, col).withColumn("_part", part).withColumn("_rn", F.row_number().over(in_part))
+           .where(F.col("_rn") <= max_n).drop("_part", "_rn"))
     first = Window.partitionBy(*by).orderBy(order_by, col)
     sample = src.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= max_n)
     g = Window.partitionBy(*by)
@@ -281,7 +289,8 @@ def shapiro_wilk(
     n = F.col("n").cast("double")
     m = normal_quantile((F.col("i") - 0.375) / (n + 0.25))
     ranked = ranked.withColumn("m", m)
-    ranked = (ranked.withColumn("S", F.sum(F.col("m") * F.col("m")).over(g))
+    # Below 3 values there is no statistic, and a sum of NULL keeps its terms from being computed.
+    ranked = (ranked.withColumn("S", F.when(F.col("n") >= 3, F.sum(F.col("m") * F.col("m")).over(g)))
               .withColumn("m_n", F.max(F.when(F.col("i") == F.col("n"), F.col("m"))).over(g))
               .withColumn("m_n1", F.max(F.when(F.col("i") == F.col("n") - 1, F.col("m"))).over(g)))
     u = 1.0 / F.sqrt(n)

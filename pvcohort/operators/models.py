@@ -191,8 +191,8 @@ def tukey_hsd(df: DataFrame, y: str, factor: str, alpha: float = 0.05) -> DataFr
     schema = "group1 string, group2 string, meandiff double, se double"
     spark = df.sparkSession
     frame = spark.createDataFrame(pairs, schema).withColumn("k", F.lit(float(g))).withColumn("dfe", F.lit(dfe))
-    q = F.abs(F.col("meandiff")) / F.col("se")
-    frame = (frame.withColumn("p_adj", F.least(F.lit(1.0), studentized_range_sf(q, F.col("k"), F.col("dfe"))))
+    q = F.try_divide(F.abs(F.col("meandiff")), F.col("se"))  # NULL when no group varies
+    frame = (frame.withColumn("p_adj", F.when(q.isNotNull(), F.least(F.lit(1.0), studentized_range_sf(q, F.col("k"), F.col("dfe")))))
              .withColumn("_qcrit", studentized_range_quantile(F.lit(1.0 - alpha), F.col("k"), F.col("dfe"))))
     return frame.select(
         "group1", "group2", "meandiff", "p_adj",

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from pvcohort.functions.distributions import t_quantile, t_two_sided_p
 from pvcohort.operators import charts, inference, models
-from pvcohort.operators.cohort import COHORT_STEPS_SQL
 from pvcohort.operators.order_stats import boxplot_stats, qq_points
 from pvcohort.plans.build import shared_cohort
 from pvcohort.spec import DEFAULT_SPEC
@@ -248,20 +247,21 @@ def coefficient_forest(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_COHORT = "WITH " + COHORT_STEPS_SQL
+# DuckDB SQL over the raw tables and the tables of the cohort steps (demographics, exposures,
+# reactions, reaction_counts, cohort), stating what the jobs return.
 
-OZEMPIC_AGE_COHENS_D_SQL = _COHORT + """
+OZEMPIC_AGE_COHENS_D_SQL = """
 SELECT CASE WHEN stddev_samp(age_years) > 0
             THEN (avg(age_years) - 60.0::DOUBLE) / stddev_samp(age_years) END AS cohens_d
 FROM cohort WHERE drugname = 'OZEMPIC' AND age_years IS NOT NULL"""
 
-NAUSEA_EXPECTED_COUNTS_SQL = _COHORT + """
+NAUSEA_EXPECTED_COUNTS_SQL = """
 SELECT count(*) AS n, count(*) FILTER (WHERE nausea_binary = 1) AS x,
        count(*) * 0.2::DOUBLE AS expected_successes, count(*) * 0.8::DOUBLE AS expected_failures
 FROM cohort WHERE drugname = 'OZEMPIC'"""
 
-AGE_HISTOGRAM_SQL = _COHORT + """,
-v AS (SELECT age_years AS x FROM cohort WHERE drugname = 'OZEMPIC' AND age_years IS NOT NULL),
+AGE_HISTOGRAM_SQL = """
+WITH v AS (SELECT age_years AS x FROM cohort WHERE drugname = 'OZEMPIC' AND age_years IS NOT NULL),
 r AS (SELECT min(x) AS lo, max(x) AS hi, avg(x) AS mean_age, (max(x) - min(x)) / 30 AS width
       FROM v HAVING count(*) > 0),
 b AS (SELECT CAST(k AS INTEGER) AS bin FROM range(1, 31) t(k)),
@@ -277,8 +277,8 @@ FROM r CROSS JOIN b LEFT JOIN c ON c.bin = b.bin"""
 def _boxplot_sql(group: str, group_expr: str, value_expr: str, where: str) -> str:
     """Box-plot statistics per group: linear-interpolation quartiles, Tukey whiskers and
     the outliers in ascending order."""
-    return _COHORT + f""",
-v AS (SELECT {group_expr} AS g, {value_expr} AS x FROM cohort WHERE {where}),
+    return f"""
+WITH v AS (SELECT {group_expr} AS g, {value_expr} AS x FROM cohort WHERE {where}),
 q AS (SELECT g, count(*) AS n, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
              quantile_cont(x, 0.75) AS q3
       FROM v GROUP BY g),
@@ -301,8 +301,8 @@ REACTIONS_BOXPLOT_BY_DRUG_SEX_SQL = _boxplot_sql(
 def _cell_residuals_sql(value: str, factors: str) -> str:
     """Distinct (cell mean, value - cell mean) points with their number of rows."""
     nonnull = " AND ".join(f"{c} IS NOT NULL" for c in [value, *factors.split(", ")])
-    return _COHORT + f""",
-v AS (SELECT CAST({value} AS DOUBLE) AS y, avg(CAST({value} AS DOUBLE)) OVER (PARTITION BY {factors}) AS fitted
+    return f"""
+WITH v AS (SELECT CAST({value} AS DOUBLE) AS y, avg(CAST({value} AS DOUBLE)) OVER (PARTITION BY {factors}) AS fitted
       FROM cohort WHERE {nonnull})
 SELECT fitted, y - fitted AS residual, count(*) AS n FROM v GROUP BY 1, 2"""
 

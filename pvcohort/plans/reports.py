@@ -324,82 +324,83 @@ def unit_code_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_COHORT = "WITH " + C.COHORT_STEPS_SQL
+# DuckDB SQL over the raw tables and the tables of the cohort steps (demographics, exposures,
+# reactions, reaction_counts, cohort), stating what the jobs return.
 
-NAUSEA_RATE_BY_DRUG_SQL = _COHORT + """
+NAUSEA_RATE_BY_DRUG_SQL = """
 SELECT drugname, count(*) AS total_cases, CAST(sum(nausea_binary) AS BIGINT) AS nausea_cases,
        sum(nausea_binary) / count(*) AS nausea_rate
 FROM cohort GROUP BY drugname"""
 
-CASES_PER_DRUG_SQL = _COHORT + "SELECT drugname, count(*) AS n FROM cohort GROUP BY drugname"
+CASES_PER_DRUG_SQL = "SELECT drugname, count(*) AS n FROM cohort GROUP BY drugname"
 
-COHORT_PREVIEW_SQL = _COHORT + "SELECT * FROM cohort ORDER BY primaryid LIMIT 5"
+COHORT_PREVIEW_SQL = "SELECT * FROM cohort ORDER BY primaryid LIMIT 5"
 
-EVENT_RATES_BY_DRUG_SQL = _COHORT + """
+EVENT_RATES_BY_DRUG_SQL = """
 SELECT drugname, count(*) AS cases, avg(nausea_binary) AS nausea_rate, avg(vomiting_binary) AS vomiting_rate,
        avg(diarrhoea_binary) AS diarrhoea_rate
 FROM cohort GROUP BY drugname"""
 
-NAUSEA_PERCENT_BY_DRUG_LEVELS_SQL = _COHORT + """
+NAUSEA_PERCENT_BY_DRUG_LEVELS_SQL = """
 SELECT l.position, l.drugname, avg(c.nausea_binary) AS nausea_rate, 100 * avg(c.nausea_binary) AS percent
 FROM (VALUES (1, 'MOUNJARO'), (2, 'OZEMPIC'), (3, 'TRULICITY')) AS l(position, drugname)
 LEFT JOIN cohort c USING (drugname)
 GROUP BY l.position, l.drugname"""
 
-FACTOR_LEVELS_SQL = _COHORT + """
+FACTOR_LEVELS_SQL = """
 SELECT 'drugname' AS factor, CAST(row_number() OVER (ORDER BY drugname) AS INTEGER) AS position, drugname AS level
 FROM (SELECT DISTINCT drugname FROM cohort WHERE drugname IS NOT NULL)
 UNION ALL
 SELECT 'sex', CAST(row_number() OVER (ORDER BY sex) AS INTEGER), sex
 FROM (SELECT DISTINCT sex FROM cohort WHERE sex IS NOT NULL)"""
 
-SUCCESS_FAILURE_COUNTS_SQL = _COHORT + """
+SUCCESS_FAILURE_COUNTS_SQL = """
 SELECT drugname, count(*) AS trials, count(*) FILTER (WHERE nausea_binary = 1) AS successes,
        count(*) - count(*) FILTER (WHERE nausea_binary = 1) AS failures
 FROM cohort WHERE drugname IN ('OZEMPIC', 'TRULICITY') GROUP BY drugname"""
 
-NAUSEA_CONTINGENCY_TABLE_SQL = _COHORT + """
+NAUSEA_CONTINGENCY_TABLE_SQL = """
 SELECT drugname, count(*) FILTER (WHERE nausea_binary = 0) AS no_nausea,
        count(*) FILTER (WHERE nausea_binary = 1) AS nausea
 FROM cohort WHERE drugname IN ('OZEMPIC', 'TRULICITY') GROUP BY drugname"""
 
-MOSAIC_CELLS_SQL = _COHORT + """,
-d AS (SELECT drugname, count(*) AS dn FROM cohort WHERE drugname IN ('OZEMPIC', 'TRULICITY') GROUP BY drugname),
+MOSAIC_CELLS_SQL = """
+WITH d AS (SELECT drugname, count(*) AS dn FROM cohort WHERE drugname IN ('OZEMPIC', 'TRULICITY') GROUP BY drugname),
 cells AS (SELECT d.drugname, v.nausea, d.dn,
             (SELECT count(*) FROM cohort c WHERE c.drugname = d.drugname AND c.nausea_binary = v.nausea) AS n
           FROM d, (VALUES (0), (1)) AS v(nausea))
 SELECT drugname, CAST(nausea AS INTEGER) AS nausea, n, dn / (SELECT sum(dn) FROM d) AS width, n / dn AS height
 FROM cells"""
 
-REACTION_MEANS_PIVOT_SQL = _COHORT + """
+REACTION_MEANS_PIVOT_SQL = """
 SELECT drugname, avg(num_reactions) FILTER (WHERE sex = 'F') AS "F", avg(num_reactions) FILTER (WHERE sex = 'M') AS "M"
 FROM cohort GROUP BY drugname"""
 
-REACTION_CELL_MEANS_SQL = _COHORT + """
+REACTION_CELL_MEANS_SQL = """
 SELECT drugname, sex, avg(num_reactions) AS mean_reactions FROM cohort GROUP BY drugname, sex"""
 
-CASE_DUPLICATION_BY_DRUG_SQL = _COHORT + """
+CASE_DUPLICATION_BY_DRUG_SQL = """
 SELECT drugname, count(*) AS row_count, count(DISTINCT primaryid) AS distinct_reports,
        count(DISTINCT caseid) AS distinct_cases
 FROM cohort GROUP BY drugname"""
 
-WEIGHT_MISSINGNESS_BY_DRUG_SQL = _COHORT + """
+WEIGHT_MISSINGNESS_BY_DRUG_SQL = """
 SELECT drugname, count(*) AS total, count(weight_kg) AS present, count(*) - count(weight_kg) AS missing,
        100.0 * (count(*) - count(weight_kg)) / count(*) AS missing_pct
 FROM cohort GROUP BY drugname"""
 
-WEIGHT_DESCRIBE_BY_DRUG_SQL = _COHORT + """
+WEIGHT_DESCRIBE_BY_DRUG_SQL = """
 SELECT drugname, count(*) AS count, avg(weight_kg) AS mean, stddev_samp(weight_kg) AS std,
        quantile_cont(weight_kg, 0.5) AS median, min(weight_kg) AS min, max(weight_kg) AS max
 FROM cohort WHERE weight_kg IS NOT NULL GROUP BY drugname"""
 
-REACTIONS_DESCRIBE_BY_DRUG_SEX_SQL = _COHORT + """
+REACTIONS_DESCRIBE_BY_DRUG_SEX_SQL = """
 SELECT drugname, sex, count(*) AS count, avg(num_reactions) AS mean, stddev_samp(num_reactions) AS std,
        quantile_cont(num_reactions, 0.5) AS median, CAST(min(num_reactions) AS DOUBLE) AS min,
        CAST(max(num_reactions) AS DOUBLE) AS max
 FROM cohort GROUP BY drugname, sex"""
 
-STAGE_ROW_COUNTS_SQL = _COHORT + """
+STAGE_ROW_COUNTS_SQL = """
 SELECT 'demo_all' AS stage, count(*) AS row_count FROM report_demo
 UNION ALL SELECT 'demo_final', count(*) FROM demographics
 UNION ALL SELECT 'drug_all', count(*) FROM report_drug
@@ -414,14 +415,14 @@ UNION ALL SELECT 'reac_clean', count(*) FROM (
 UNION ALL SELECT 'reac_final', count(*) FROM reactions
 UNION ALL SELECT 'cohort', count(*) FROM cohort"""
 
-DEMOGRAPHICS_SUMMARY_SQL = _COHORT + """
+DEMOGRAPHICS_SUMMARY_SQL = """
 SELECT min(age_years) AS min_age, avg(age_years) AS mean_age, max(age_years) AS max_age,
        min(weight_kg) AS min_weight, avg(weight_kg) AS mean_weight, max(weight_kg) AS max_weight
 FROM demographics"""
 
-SEX_DISTRIBUTION_SQL = _COHORT + "SELECT sex, count(*) AS n FROM demographics GROUP BY sex"
+SEX_DISTRIBUTION_SQL = "SELECT sex, count(*) AS n FROM demographics GROUP BY sex"
 
-TOP_COUNTRIES_SQL = _COHORT + """
+TOP_COUNTRIES_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, country ASC NULLS LAST) AS INTEGER) AS rank, country, n
 FROM (SELECT country, count(*) AS n FROM demographics GROUP BY country)
 ORDER BY n DESC, country ASC NULLS LAST LIMIT 10"""
@@ -438,10 +439,10 @@ SELECT drugname, count(*) AS ps_lines,
        count(*) FILTER (WHERE primaryid IN (SELECT primaryid FROM single)) AS single_ps_reports
 FROM ps WHERE drugname IN ('OZEMPIC', 'TRULICITY', 'MOUNJARO') GROUP BY drugname"""
 
-DOSE_PROFILE_BY_DRUG_SQL = _COHORT + """,
-both_stages AS (
-  SELECT c.primaryid, c.drugname, 'converted' AS stage, c.dose_converted AS dose, c.num_concomitant_drugs
-  FROM exposures_conv c
+DOSE_PROFILE_BY_DRUG_SQL = """
+WITH both_stages AS (
+  SELECT c.primaryid, c.drugname, 'converted' AS stage, c.dose_mg AS dose, c.num_concomitant_drugs
+  FROM converted_exposures c
   UNION ALL
   SELECT primaryid, drugname, 'masked', dose_mg, num_concomitant_drugs FROM exposures)
 SELECT drugname, stage, count(*) AS rows, count(*) FILTER (WHERE dose IS NULL) AS null_doses,
@@ -457,19 +458,19 @@ FROM (SELECT pt, count(*) AS n FROM (
       GROUP BY pt)
 ORDER BY n DESC, pt LIMIT 20"""
 
-TARGET_TOP_REACTION_TERMS_SQL = _COHORT + """
+TARGET_TOP_REACTION_TERMS_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY n DESC, pt) AS INTEGER) AS rank, pt, n
 FROM (SELECT pt, count(*) AS n FROM reactions GROUP BY pt)
 ORDER BY n DESC, pt LIMIT 20"""
 
-TOP_TERMS_PER_DRUG_SQL = _COHORT + """
+TOP_TERMS_PER_DRUG_SQL = """
 SELECT drugname, rank, pt, n FROM (
   SELECT drugname, pt, n, CAST(row_number() OVER (PARTITION BY drugname ORDER BY n DESC, pt) AS INTEGER) AS rank
   FROM (SELECT e.drugname, r.pt, count(*) AS n FROM reactions r JOIN exposures e USING (primaryid)
         GROUP BY e.drugname, r.pt))
 WHERE rank <= 15"""
 
-REACTION_COUNT_SUMMARY_SQL = _COHORT + """
+REACTION_COUNT_SUMMARY_SQL = """
 SELECT min(num_reactions) AS min_reactions, avg(num_reactions) AS mean_reactions, max(num_reactions) AS max_reactions
 FROM reaction_counts"""
 

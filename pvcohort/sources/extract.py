@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 # to the first quote followed by '$', an unquoted field not starting with a quote, or an
 # empty field.  Atomic groups keep the first closing quote, as the quoting rule states.
 FIELD_PATTERN = r'(?s)\G(?>"(.*?)"(?=\$)|[^"$][^$]*|)\$'
-LINE_PATTERN = r'(?s)^(?>(?>"(.*?)"(?=\$)|[^"$][^$]*|)\$)*$'
+LINE_PATTERN = r'(?s)^(?>(?>"(.*?)"(?=\$)|[^"$][^$]*|)\$)*\z'
 MAX_BROADCAST_HEADERS = 100_000
 SALT_BUCKETS = 64
 
 
 def _strip_cr(c):
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _prepared(lines: DataFrame) -> DataFrame:
@@ -147,7 +147,7 @@ def scan_delimited(spark: SparkSession, paths: list[str]) -> DataFrame:
     offset 0) gets 1.  It is not a consecutive count, which the parser does not need.  The
     per-split start rows come from one small aggregate, one row per split.
     """
-    raw = (spark.read.text(paths)
+    raw = (spark.read.text(paths, lineSep="\n")
            .select(F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"),
                    F.monotonically_increasing_id().alias("_pos")))

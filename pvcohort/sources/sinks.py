@@ -28,6 +28,6 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     Result tables hold a few rows per group, so by default they are written as one file;
     pass ``single_file=False`` for anything whose size grows with the data.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     out.write.mode("overwrite").option("header", True).csv(path)
     return path

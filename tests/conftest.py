@@ -4,6 +4,7 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.sql import SparkSession
+from reference_cohort import cohort_tables
 
 
 @pytest.fixture(scope="session")
@@ -43,12 +44,18 @@ def sf01(data_root):
 
 @pytest.fixture(scope="session")
 def duck(data_root):
-    """DuckDB connection factory with the raw tables of a folder as views."""
+    """DuckDB connection factory with the raw tables of a folder and its cohort steps as views."""
+    known = {}
+
     def make(folder):
         con = duckdb.connect()
         for name in ("report_demo", "report_drug", "report_reac", "extract_lines"):
             path = os.path.join(folder, f"{name}.parquet")
             if os.path.exists(path):
                 con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if folder not in known:
+            known[folder] = cohort_tables(con)
+        for name, table in known[folder].items():
+            con.register(name, table)
         return con
     return make

@@ -8,7 +8,6 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pvcohort.operators.cohort import CASE_COHORT_SQL
 from pvcohort.plans import analyses as A
 from pvcohort.plans import reports as R
 
@@ -17,7 +16,7 @@ from pvcohort.plans import reports as R
 def case(request, data_root, duck):
     folder = os.path.join(data_root, request.param)
     con = duck(folder)
-    cur = con.execute(CASE_COHORT_SQL)
+    cur = con.execute("SELECT * FROM cohort")
     cols = [d[0] for d in cur.description]
     cohort = [dict(zip(cols, r)) for r in cur.fetchall()]
     demo = con.execute("SELECT primaryid, caseversion, fda_dt FROM report_demo WHERE primaryid IS NOT NULL").fetchall()

@@ -1,3 +1,5 @@
+import os
+
 import pytest
 from compare import assert_df_matches_sql
 
@@ -6,16 +8,16 @@ from pvcohort.plans.build import cohort_steps
 from pvcohort.sources.tables import read_report_tables
 
 
-@pytest.mark.parametrize("which", ["sf001", "sf01"])
-def test_cohort_steps_match_reference_sql(spark, duck, request, which):
-    folder = request.getfixturevalue(which)
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_cohort_steps_match_plain_python(spark, duck, data_root, which):
+    folder = os.path.join(data_root, which)
     steps = cohort_steps(spark, folder)
     con = duck(folder)
-    assert_df_matches_sql(steps.demographics, con, C.CLEAN_DEMOGRAPHICS_SQL)
-    assert_df_matches_sql(steps.exposures, con, C.SINGLE_SUSPECT_EXPOSURES_SQL)
-    assert_df_matches_sql(steps.reactions, con, C.EXPOSURE_REACTIONS_SQL)
-    assert_df_matches_sql(steps.reaction_counts, con, C.REACTION_COUNTS_SQL)
-    assert_df_matches_sql(steps.cohort, con, C.CASE_COHORT_SQL)
+    assert_df_matches_sql(steps.demographics, con, "SELECT * FROM demographics")
+    assert_df_matches_sql(steps.exposures, con, "SELECT * FROM exposures")
+    assert_df_matches_sql(steps.reactions, con, "SELECT * FROM reactions")
+    assert_df_matches_sql(steps.reaction_counts, con, "SELECT * FROM reaction_counts")
+    assert_df_matches_sql(steps.cohort, con, "SELECT * FROM cohort")
 
 
 def test_demographics_rejects_partition_input(spark, duck, sf01):
@@ -23,4 +25,4 @@ def test_demographics_rejects_partition_input(spark, duck, sf01):
     rejects = C.demographics_rejects(raw.demo)
     kept = C.clean_demographics(raw.demo)
     assert rejects.count() + kept.count() == raw.demo.count()
-    assert_df_matches_sql(rejects, duck(sf01), C.DEMOGRAPHICS_REJECTS_SQL)
+    assert_df_matches_sql(rejects, duck(sf01), "SELECT * FROM demographics_rejects")

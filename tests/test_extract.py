@@ -121,8 +121,7 @@ def test_scan_delimited_files_parse_like_the_line_table(spark, sf001, monkeypatc
         spark.conf.unset("spark.sql.files.openCostInBytes")
     for name, lines in files.items():
         got = sorted(numbered[name])
-        # The text reader ends lines at "\r\n" as well as "\n"; the parser drops a final "\r" anyway.
-        assert [line for _, line in got] == [line.removesuffix("\r") for line in lines]
+        assert [line for _, line in got] == lines
         assert got[0][0] == 1 and len({n for n, _ in got}) == len(lines)
 
     def per_file(parsed):

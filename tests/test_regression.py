@@ -10,7 +10,6 @@ import os
 import numpy as np
 import pytest
 
-from pvcohort.operators.cohort import CASE_COHORT_SQL
 from pvcohort.plans import analyses as A
 
 TERMS = ["Intercept", "drug_OZEMPIC", "drug_TRULICITY", "age_years", "weight_kg", "num_concomitant_drugs"]
@@ -44,11 +43,10 @@ def f_upper(f, d1, d2):
 def case(request, data_root, duck):
     folder = os.path.join(data_root, request.param)
     con = duck(folder)
-    rows = con.execute(f"""
-        WITH c AS ({CASE_COHORT_SQL})
+    rows = con.execute("""
         SELECT primaryid, drugname, age_years, weight_kg, CAST(num_concomitant_drugs AS DOUBLE),
                CAST(num_reactions AS DOUBLE)
-        FROM c WHERE num_reactions IS NOT NULL AND drugname IS NOT NULL AND age_years IS NOT NULL
+        FROM cohort WHERE num_reactions IS NOT NULL AND drugname IS NOT NULL AND age_years IS NOT NULL
           AND weight_kg IS NOT NULL AND num_concomitant_drugs IS NOT NULL""").fetchall()
     ids = [r[0] for r in rows]
     X = np.array([[1.0, r[1] == "OZEMPIC", r[1] == "TRULICITY", r[2], r[3], r[4]] for r in rows], dtype=float)
