@@ -110,7 +110,7 @@ def fit(texts: Sequence[str], labels: Sequence[str], frequency: np.ndarray, n_do
         ids, n = np.unique(f, return_counts=True)
         x = n / len(f) * inverse[ids]
         norm = np.sqrt(np.sum(x * x))
-        rows.append((np.append(ids, 1 << FEATURE_BITS).astype(np.int64), np.append(x / norm, 1.0), norm))
+        rows.append((np.append(ids, 1 << FEATURE_BITS).astype(np.int32), np.append(x / norm, 1.0).astype(np.float32), norm))
     aside = np.arange(len(rows)) % len(texts) % 5 == 0
     shape = ((1 << FEATURE_BITS) + 1, len(languages))
     z, n, one = np.zeros(shape), np.zeros(shape), np.eye(len(languages))
