@@ -106,7 +106,7 @@ def fit(texts: Sequence[str], labels: Sequence[str], frequency: np.ndarray, n_do
         excerpts.append(" ".join(words[at: at + 1 + rng.integers(0, EXCERPT_WORDS)]))
     target = np.array([languages.index(x) for x in labels] * 2)
     rows = []
-    for f in text_features([*texts, *excerpts]):
+    for f in (f for part in _parts([*texts, *excerpts]) for f in text_features(part)):
         ids, n = np.unique(f, return_counts=True)
         x = n / len(f) * inverse[ids]
         norm = np.sqrt(np.sum(x * x))
@@ -131,7 +131,8 @@ def fit(texts: Sequence[str], labels: Sequence[str], frequency: np.ndarray, n_do
     model = LanguageModel(languages, (w[:-1] * inverse[:, None] / scale).astype(np.float32), w[-1])
     check = np.flatnonzero(aside)
     if len(check):
-        logits = model.logits([[*texts, *excerpts][i] for i in check])
+        every = [*texts, *excerpts]
+        logits = np.concatenate([model.logits(part) for part in _parts([every[i] for i in check])])
         loss = {t: -np.log(_softmax(logits / t)[np.arange(len(check)), target[check]] + 1e-12).mean()
                 for t in np.geomspace(0.05, 10, 60)}
         model.temperature = min(loss, key=loss.get)
