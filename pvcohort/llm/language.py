@@ -26,7 +26,7 @@ FEATURE_BITS = 16
 SAMPLE_PER_LANGUAGE = 1_500
 EXCERPT_WORDS = 6
 UNDETERMINED = "und"
-CHUNK = 1 << 20
+CHUNK = 1 << 18
 
 _factors = np.array([2654435761, 2246822519, 3266489917], np.uint32)
 _letter = re.compile(r"[^\W\d_]")

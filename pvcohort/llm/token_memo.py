@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 
 #: Pieces a worker remembers; a full memo is emptied, so its memory is bounded.
-MEMO_PIECES = 700_000
+MEMO_PIECES = 250_000
 
 
 def tokenizer_path(path: str | None, default: str) -> str:
