@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pvcohort.operators import cohort as C
-from pvcohort.sources.tables import read_report_tables
+from pvcohort.session import path_state
+from pvcohort.sources.tables import read_report_tables, table_path
 from pvcohort.spec import DEFAULT_SPEC, CohortSpec
 
 
@@ -30,6 +31,7 @@ class CohortSteps:
 
 
 def cohort_steps(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> CohortSteps:
+    _forget_outdated(spark, folder)
     raw = read_report_tables(spark, folder)
     demographics = C.clean_demographics(raw.demo, spec)
     exposures = C.single_suspect_exposures(raw.drug, spec)
@@ -56,21 +58,42 @@ def shared_cohort(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_S
 
     The cohort is registered as a cached temporary view (memory, spilling to disk), so the
     many analyses of one study scan and shuffle the raw tables once.  Lost cache blocks are
-    rebuilt from the raw tables.  Call ``forget_shared_cohort`` after the raw tables of the
-    folder change within a session.
+    rebuilt from the raw tables.  When the raw tables change, the next job of any kind drops
+    the copy and builds a new one.
     """
     name = _view_name(folder, spec)
+    _forget_outdated(spark, folder)
+    _shared.setdefault(_place(spark, folder), (_state(spark, folder), set()))[1].add(name)
     if not spark.catalog.tableExists(name):
         case_cohort(spark, folder, spec).createOrReplaceTempView(name)
         spark.catalog.cacheTable(name)
     return spark.table(name)
 
 
-def forget_shared_cohort(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_SPEC) -> None:
-    name = _view_name(folder, spec)
-    if spark.catalog.tableExists(name):
-        spark.catalog.uncacheTable(name)
-        spark.catalog.dropTempView(name)
+#: For each session and folder: the raw tables' state and the cohort views built from it.
+_shared: dict[tuple[str, str], tuple[list, set[str]]] = {}
+
+
+def _place(spark: SparkSession, folder: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, folder.rstrip("/")
+
+
+def _state(spark: SparkSession, folder: str) -> list:
+    return [path_state(spark, table_path(folder, t)) for t in ("report_demo", "report_drug", "report_reac")]
+
+
+def _forget_outdated(spark: SparkSession, folder: str) -> None:
+    """Drop the shared cohorts of ``folder`` if its raw tables have changed since.
+
+    Spark would otherwise put the cached rows into every plan that reads the same tables.
+    """
+    state, names = _shared.get(_place(spark, folder), (None, set()))
+    if names and state != _state(spark, folder):
+        for name in names:
+            if spark.catalog.tableExists(name):
+                spark.catalog.uncacheTable(name)
+                spark.catalog.dropTempView(name)
+        del _shared[_place(spark, folder)]
 
 
 def _view_name(folder: str, spec: CohortSpec) -> str:

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from pvcohort.operators import summaries as S
 from pvcohort.session import checkpoint_dir, output_dir, source_tag
-from pvcohort.streaming.cohort_stream import (CohortState, current_rows, latest_snapshot, previous_snapshot,
-                                              run_stream)
+from pvcohort.streaming.cohort_stream import CohortState, current_rows, latest_snapshot, run_stream
 from pvcohort.streaming.extract_stream import parsed_so_far, run_extract_stream
 
 
@@ -20,79 +19,40 @@ def _locations(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
             f"{checkpoint_dir(spark)}/pvcohort-streams/{tag}/{name}")
 
 
-def _counts_delta(new: DataFrame | None, old: DataFrame | None, by: list[str],
-                  sums: dict[str, F.Column]) -> list[DataFrame]:
-    """Per-group sums of ``new`` rows minus those of ``old`` rows, as frames to union."""
-    out = []
-    for rows, sign in ((new, 1), (old, -1)):
-        if rows is not None:
-            out.append(rows.groupBy(*by).agg(*[(F.sum(e) * sign).cast("bigint").alias(n) for n, e in sums.items()]))
-    return out
+def _running_totals(state: CohortState, name: str, batch_id: int, new: DataFrame, old: DataFrame | None,
+                    by: str, sums: dict[str, F.Column]) -> DataFrame:
+    """Write and return the previous batch's totals plus ``new`` rows minus ``old`` rows; groups
+    whose first total is 0 are dropped."""
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.groupBy(by).agg(*[(F.sum(e) * sign).cast("bigint").alias(n) for n, e in sums.items()])
 
-
-def _running_totals(spark: SparkSession, path: str, batch_id: int, deltas: list[DataFrame],
-                    by: list[str], names: list[str]) -> DataFrame:
-    """The previous batch's totals plus ``deltas``, groups whose first total is 0 dropped."""
-    prev = previous_snapshot(spark, path, batch_id)
-    frames = ([prev.select(*by, *names)] if prev is not None else []) + deltas
-    if not frames:
-        return None
-    allrows = frames[0]
-    for f in frames[1:]:
-        allrows = allrows.unionByName(f)
-    totals = allrows.groupBy(*by).agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
-    return totals.where(F.col(names[0]) > 0)
+    parts, first = counted(new, 1), next(iter(sums))
+    if old is not None:
+        before = state.spark.read.parquet(f"{state.root}/{name}/batch={batch_id - 1}")
+        parts = parts.unionByName(counted(old, -1)).unionByName(before)
+    totals = parts.groupBy(by).agg(*[F.sum(n).cast("bigint").alias(n) for n in sums]).where(F.col(first) > 0)
+    totals.write.mode("overwrite").parquet(f"{state.root}/{name}/batch={batch_id}")
+    return state.spark.read.parquet(f"{state.root}/{name}/batch={batch_id}")
 
 
 def _publish(state: CohortState, batch_id: int) -> None:
-    """Per batch: the cohort, its nausea rates and the top target-drug terms.
+    """Per batch: the cohort's changes, its nausea rates and the top target-drug terms.
 
     Reports the batch touched are re-derived as of this batch and as of the one before;
     their difference updates running per-drug case counts and per-term report counts, and
-    their new rows are the cohort's changes.  Above the touched-report limit everything is
-    rebuilt from the whole state.
+    their new rows are the cohort's changes.
     """
-    spark, root = state.spark, state.root
-    keys = state.touched_keys(batch_id)
-    flag = "nausea_binary"
-    case_sums = {"total_cases": F.lit(1), "nausea_cases": F.col(flag)}
-
-    if keys is None:
-        cohort = state.cohort(batch_id)
-        if cohort is not None:
-            cohort.write.mode("overwrite").parquet(f"{root}/cohort_full/batch={batch_id}")
-            written = spark.read.parquet(f"{root}/cohort_full/batch={batch_id}")
-            counts = _counts_delta(written, None, ["drugname"], case_sums)[0]
-        else:
-            counts = None
-        reactions = state.reactions(batch_id)
-        terms = S.value_counts(reactions, "pt", "n") if reactions is not None else None
-    else:
-        cohort = state.cohort(batch_id, keys)
-        written = None
-        if cohort is not None:
-            cohort.write.mode("overwrite").parquet(f"{root}/cohort_changes/batch={batch_id}")
-            written = spark.read.parquet(f"{root}/cohort_changes/batch={batch_id}")
-        before = state.cohort(batch_id - 1, keys) if batch_id > 0 else None
-        counts = _running_totals(spark, f"{root}/nausea_counts", batch_id,
-                                 _counts_delta(written, before, ["drugname"], case_sums),
-                                 ["drugname"], ["total_cases", "nausea_cases"])
-        old_terms = state.reactions(batch_id - 1, keys) if batch_id > 0 else None
-        terms = _running_totals(spark, f"{root}/term_counts", batch_id,
-                                _counts_delta(state.reactions(batch_id, keys), old_terms, ["pt"],
-                                              {"n": F.lit(1)}),
-                                ["pt"], ["n"])
-
-    if counts is not None:
-        counts.write.mode("overwrite").parquet(f"{root}/nausea_counts/batch={batch_id}")
-        saved = spark.read.parquet(f"{root}/nausea_counts/batch={batch_id}")
-        saved.withColumn("nausea_rate", F.try_divide(F.col("nausea_cases").cast("double"), F.col("total_cases"))) \
-            .write.mode("overwrite").parquet(f"{root}/nausea_rates/batch={batch_id}")
-    if terms is not None:
-        terms.write.mode("overwrite").parquet(f"{root}/term_counts/batch={batch_id}")
-        saved = spark.read.parquet(f"{root}/term_counts/batch={batch_id}")
-        S.top_k_of_counts(saved, "pt", 20, "n").write.mode("overwrite") \
-            .parquet(f"{root}/top_terms/batch={batch_id}")
+    spark, root, keys = state.spark, state.root, state.touched_keys(batch_id)
+    state.cohort(batch_id, keys).write.mode("overwrite").parquet(f"{root}/cohort_changes/batch={batch_id}")
+    cohort = spark.read.parquet(f"{root}/cohort_changes/batch={batch_id}")
+    before, old_terms = ((state.cohort(batch_id - 1, keys), state.reactions(batch_id - 1, keys))
+                         if batch_id > 0 else (None, None))
+    counts = _running_totals(state, "nausea_counts", batch_id, cohort, before, "drugname",
+                             {"total_cases": F.lit(1), "nausea_cases": F.col("nausea_binary")})
+    counts.withColumn("nausea_rate", F.try_divide(F.col("nausea_cases").cast("double"), F.col("total_cases"))) \
+        .write.mode("overwrite").parquet(f"{root}/nausea_rates/batch={batch_id}")
+    terms = _running_totals(state, "term_counts", batch_id, state.reactions(batch_id, keys), old_terms, "pt", {"n": F.lit(1)})
+    S.top_k_of_counts(terms, "pt", 20, "n").write.mode("overwrite").parquet(f"{root}/top_terms/batch={batch_id}")
 
 
 def _run_report_stream(spark: SparkSession, folder: str, files_per_trigger: int | None) -> str:
@@ -112,14 +72,14 @@ def stream_case_cohort(spark: SparkSession, folder: str, files_per_trigger: int
 def stream_nausea_rate_by_drug(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Per-drug nausea rates kept current; a report leaves when a later line disqualifies it."""
     root = _run_report_stream(spark, folder, files_per_trigger)
-    return latest_snapshot(spark, f"{root}/nausea_rates")
+    return latest_snapshot(spark, root, "nausea_rates")
 
 
 def stream_target_top_reaction_terms(spark: SparkSession, folder: str,
                                      files_per_trigger: int | None = None) -> DataFrame:
     """The twenty most reported target-drug terms kept current from drug and reaction lines."""
     root = _run_report_stream(spark, folder, files_per_trigger)
-    return latest_snapshot(spark, f"{root}/top_terms")
+    return latest_snapshot(spark, root, "top_terms")
 
 
 def stream_parse_extract_lines(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:

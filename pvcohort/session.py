@@ -40,3 +40,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
     return df.checkpoint(eager=True)
+
+
+def _file_system(spark: SparkSession, path: str):
+    """The path and its store as Hadoop objects, so that any store Spark reaches can be asked."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p, fs = _file_system(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def path_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Size, number of files and modification time of a table: they change when data lands."""
+    p, fs = _file_system(spark, path)
+    content = fs.getContentSummary(p)
+    return content.getLength(), content.getFileCount(), fs.getFileStatus(p).getModificationTime()

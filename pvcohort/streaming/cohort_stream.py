@@ -18,12 +18,11 @@ offsets live in the query checkpoint: a batch replayed after a stop rewrites exa
 same files, so nothing is lost or counted twice.  The state holds aggregated rows, not raw
 lines, and is read back through Spark like any table.
 
-Only the touched reports can change, so a batch re-derives just their rows: the state
-tables are scanned once and cut to those reports by a broadcast semi join before any
-shuffle, which keeps the shuffled volume proportional to the batch rather than to all
-lines read so far.  The broadcast is used only while the number of touched reports is
-below ``pvcohort.stream.incrementalKeyLimit``; a larger batch rebuilds from the whole
-state instead.
+Only the touched reports can change, so a batch re-derives just their rows: the state tables
+are cut to those reports by a semi join, whatever the size of the batch.  When everything a
+batch derives is written, a marker named by the batch id follows; readers take the newest
+marked batch, so a result that became empty is read as empty and a batch that stopped midway
+is not read at all.
 
 Every ``pvcohort.stream.compactEvery`` batches each state table is also written merged
 (one drug summary per report, distinct reaction pairs) as of that batch, from the
@@ -41,6 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvcohort.operators import cohort as C
+from pvcohort.session import path_exists
 from pvcohort.spec import DEFAULT_SPEC, CohortSpec
 from pvcohort.streaming.sources import stream_table, string_schema
 from pvcohort.sources.tables import DEMO_COLUMNS, DRUG_COLUMNS, REAC_COLUMNS
@@ -90,7 +90,6 @@ def _rows(batch: DataFrame, kind: str) -> DataFrame:
     return batch.where(F.col("kind") == kind).select(*_CLEANED[kind][1])
 
 
-INCREMENTAL_KEY_LIMIT = 1_000_000
 COMPACT_EVERY = 32
 
 STATE_TABLES = {"demo": "demographics", "drug": "exposure_parts", "reac": "reaction_pairs"}
@@ -111,8 +110,8 @@ def _merged(table: str, rows: DataFrame) -> DataFrame:
 class CohortState:
     """Paths of the state tables and snapshots below ``root``.
 
-    The readers take ``keys``, a DataFrame of report ids already marked for broadcast, to
-    restrict every state table to those reports right after the scan.
+    The readers take ``keys``, a DataFrame of distinct report ids, to restrict every state
+    table to those reports right after the scan.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: CohortSpec = DEFAULT_SPEC):
@@ -127,33 +126,22 @@ class CohortState:
     def compact_every(self) -> int:
         return max(1, int(self.spark.conf.get("pvcohort.stream.compactEvery", str(COMPACT_EVERY))))
 
-    def _rows(self, table: str, upto: int, base: int) -> DataFrame | None:
-        """Rows of batches up to ``upto``: the merged copy as of ``base`` (when it exists)
-        and the parts of the batches after it."""
+    def _rows(self, table: str, upto: int, base: int) -> DataFrame:
+        """Rows of batches up to ``upto``: the merged copy as of ``base`` (when there is one)
+        and the parts of the batches after it.  Every batch has written its part."""
         frames = []
-        if base >= 0:
-            try:
-                frames.append(self.spark.read.parquet(self.merged_path(table, base)))
-            except Exception:
-                base = -1
+        if base >= 0 and path_exists(self.spark, self.merged_path(table, base)):
+            frames.append(self.spark.read.parquet(self.merged_path(table, base)))
+        else:
+            base = -1
         parts = [self.part(table, b) for b in range(base + 1, upto + 1)]
         if parts:
-            try:
-                frames.append(self.spark.read.parquet(*parts))
-            except Exception:
-                return None
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
-    def table(self, table: str, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
+            frames.append(self.spark.read.parquet(*parts))
+        return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+
+    def table(self, table: str, upto: int, keys: DataFrame | None = None) -> DataFrame:
         k = self.compact_every()
         df = self._rows(table, upto, (upto + 1) // k * k - 1)
-        if df is None:
-            return None
         return df if keys is None else df.join(keys, "primaryid", "left_semi")
 
     def compact(self, batch_id: int, kinds: list[str]) -> None:
@@ -164,8 +152,7 @@ class CohortState:
         for kind in kinds:
             table = STATE_TABLES[kind]
             rows = self._rows(table, batch_id, batch_id - k)
-            if rows is not None:
-                _merged(table, rows).write.mode("overwrite").parquet(self.merged_path(table, batch_id))
+            _merged(table, rows).write.mode("overwrite").parquet(self.merged_path(table, batch_id))
 
     def fold(self, batch: DataFrame, batch_id: int, kinds: list[str]) -> None:
         """Write the batch's contribution (cleaned rows, partial drug summaries, distinct
@@ -182,34 +169,21 @@ class CohortState:
             .write.mode("overwrite").parquet(self.part("touched", batch_id))
         self.compact(batch_id, kinds)
 
-    def touched_keys(self, batch_id: int) -> DataFrame | None:
-        """The batch's reports marked for broadcast, or None when there are more than the
-        configured limit (the caller then works on the whole state)."""
-        keys = self.spark.read.parquet(self.part("touched", batch_id))
-        limit = int(self.spark.conf.get("pvcohort.stream.incrementalKeyLimit", str(INCREMENTAL_KEY_LIMIT)))
-        return F.broadcast(keys) if keys.count() <= limit else None
+    def touched_keys(self, batch_id: int) -> DataFrame:
+        """The distinct reports the batch has lines for."""
+        return self.spark.read.parquet(self.part("touched", batch_id))
 
-    def exposures(self, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
-        parts = self.table("exposure_parts", upto, keys)
-        if parts is None:
-            return None
-        return C.exposures_from_summary(_merged("exposure_parts", parts), self.spec)
+    def exposures(self, upto: int, keys: DataFrame | None = None) -> DataFrame:
+        return C.exposures_from_summary(_merged("exposure_parts", self.table("exposure_parts", upto, keys)), self.spec)
 
-    def reactions(self, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
+    def reactions(self, upto: int, keys: DataFrame | None = None) -> DataFrame:
         """Distinct (report, term) rows of the exposure reports."""
-        exposures = self.exposures(upto, keys)
-        pairs = self.table("reaction_pairs", upto, keys)
-        if exposures is None or pairs is None:
-            return None
-        return pairs.join(exposures.select("primaryid"), "primaryid", "left_semi").distinct()
+        pairs = self.table("reaction_pairs", upto, keys).distinct()
+        return pairs.join(self.exposures(upto, keys).select("primaryid"), "primaryid", "left_semi")
 
-    def cohort(self, upto: int, keys: DataFrame | None = None) -> DataFrame | None:
-        demo = self.table("demographics", upto, keys)
-        exposures = self.exposures(upto, keys)
-        pairs = self.table("reaction_pairs", upto, keys)
-        if demo is None or exposures is None or pairs is None:
-            return None
-        return C.build_case_cohort_from_terms(demo, exposures, pairs.distinct(), self.spec)
+    def cohort(self, upto: int, keys: DataFrame | None = None) -> DataFrame:
+        return C.build_case_cohort_from_terms(self.table("demographics", upto, keys), self.exposures(upto, keys),
+                                              self.table("reaction_pairs", upto, keys), self.spec)
 
 
 def run_stream(
@@ -235,6 +209,7 @@ def run_stream(
         finally:
             batch.unpersist()
         publish(state, batch_id)
+        spark.range(1).write.mode("overwrite").parquet(f"{state.root}/finished/batch={batch_id}")
 
     q = (tagged_union(spark, folder, kinds, files_per_trigger).writeStream
          .foreachBatch(on_batch)
@@ -244,58 +219,26 @@ def run_stream(
     q.awaitTermination()
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The snapshot of the newest batch below ``path`` (directories ``batch=<id>``)."""
-    snaps = spark.read.parquet(path)
-    last = snaps.agg(F.max("batch")).first()[0]
-    return snaps.where(F.col("batch") == last).drop("batch")
+def newest_batch(spark: SparkSession, root: str) -> int:
+    """The last batch whose results are all written."""
+    return spark.read.parquet(f"{root}/finished").agg(F.max("batch")).first()[0]
 
 
-def previous_snapshot(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The newest snapshot below ``path`` written by a batch before ``batch_id``.
-
-    Usually that is the previous batch's, read from its own directory; only when that
-    batch wrote none are the older ones searched.
-    """
-    if batch_id > 0:
-        try:
-            return spark.read.parquet(f"{path}/batch={batch_id - 1}")
-        except Exception:
-            pass
-    try:
-        snaps = spark.read.parquet(path).where(F.col("batch") < batch_id)
-    except Exception:
-        return None
-    last = snaps.agg(F.max("batch")).first()[0]
-    return None if last is None else snaps.where(F.col("batch") == last).drop("batch")
+def latest_snapshot(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` as the newest finished batch has left it, possibly without rows."""
+    return spark.read.parquet(f"{root}/{name}/batch={newest_batch(spark, root)}")
 
 
 def current_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The current rows of a per-report table published as a full snapshot followed by
-    per-batch changes.
-
-    ``<name>_full/batch=F`` holds every row as of batch F; ``<name>_changes/batch=B`` holds
-    the rows, as of batch B, of the reports touched by B.  A report's current rows are those
-    of the newest batch that touched it after F, else its rows in the full snapshot (a
-    touched report without rows has left).  One aggregate and two equi-joins on the report
-    id, so the read scales like the batch job.
+    """The current rows of a per-report table published as per-batch changes.
+
+    ``<name>_changes/batch=B`` holds the rows, as of batch B, of the reports touched by B.  A
+    report's current rows are those of the newest batch that touched it; a touched report
+    without rows has left.  One aggregate and one equi-join on the report id, so the read
+    scales like the batch job.
     """
-    full_path, changes_path = f"{root}/{name}_full", f"{root}/{name}_changes"
-    full_last = -1
-    full = None
-    try:
-        fulls = spark.read.parquet(full_path)
-        full_last = fulls.agg(F.max("batch")).first()[0]
-        full = fulls.where(F.col("batch") == full_last).drop("batch")
-    except Exception:
-        pass
-    try:
-        changes = spark.read.parquet(changes_path).where(F.col("batch") > full_last)
-        touched = spark.read.parquet(f"{root}/state/touched").where(F.col("batch") > full_last)
-    except Exception:
-        return full
-    last = touched.groupBy("primaryid").agg(F.max("batch").alias("batch"))
-    newest = changes.join(last, ["primaryid", "batch"]).drop("batch")
-    if full is None:
-        return newest
-    return full.join(last.select("primaryid"), "primaryid", "left_anti").unionByName(newest)
+    done = F.col("batch") <= newest_batch(spark, root)
+    changes = spark.read.parquet(f"{root}/{name}_changes").where(done)
+    last = (spark.read.parquet(f"{root}/state/touched").where(done)
+            .groupBy("primaryid").agg(F.max("batch").alias("batch")))
+    return changes.join(last, ["primaryid", "batch"]).drop("batch")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvcohort.session import path_exists
 from pvcohort.sources import extract as X
 from pvcohort.streaming.sources import stream_table
 
@@ -22,10 +23,9 @@ LINE_SCHEMA = "file_name string, line_no bigint, line string"
 def _read(spark: SparkSession, path: str, upto: int | None, schema: str) -> DataFrame:
     """Batch-partitioned table at ``path`` up to batch ``upto`` (a single batch directory
     when ``upto`` is None); empty when nothing was written yet."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path)
     if upto is None:
         return df
     return df.where(F.col("batch") <= upto).drop("batch")

@@ -7,7 +7,7 @@ from compare import assert_same_rows, rows_of
 
 from pvcohort.operators import summaries as S
 from pvcohort.plans import streams
-from pvcohort.plans.build import case_cohort, cohort_steps
+from pvcohort.plans.build import case_cohort, cohort_steps, shared_cohort
 from pvcohort.sources import extract as X
 
 
@@ -95,8 +95,7 @@ def _demo(pid, age="50"):
             "sex": "F", "occr_country": "US"}
 
 
-@pytest.mark.parametrize("limit", ["0", "1000000"])
-def test_stream_retracts_reports_a_later_line_disqualifies(spark, landing, limit):
+def test_stream_retracts_reports_a_later_line_disqualifies(spark, landing):
     # Small made-up reports: "1" gains a second PS line in the second batch and leaves; "2"
     # gains NAUSEA later; "3" has a repeated demographics line; "4" never gets a term.
     _land(landing, "report_demo", 0, [_demo("1"), _demo("2"), _demo("3"), _demo("3"), _demo("4")], DEMO)
@@ -109,24 +108,35 @@ def test_stream_retracts_reports_a_later_line_disqualifies(spark, landing, limit
     _land(landing, "report_reac", 0, [{"primaryid": "1", "pt": "NAUSEA"}, {"primaryid": "2", "pt": "HEADACHE"},
                                       {"primaryid": "3", "pt": "nausea"}, {"primaryid": "3", "pt": "NAUSEA "},
                                       {"primaryid": "4", "pt": "  "}], REAC)
-    spark.conf.set("pvcohort.stream.incrementalKeyLimit", limit)
-    try:
-        first = streams.stream_case_cohort(spark, landing, files_per_trigger=1)
-        assert sorted(r.primaryid for r in first.collect()) == ["1", "2", "3", "3"]
-        _land(landing, "report_demo", 1, [], DEMO)
-        _land(landing, "report_drug", 1, [
-            {"primaryid": "1", "role_cod": "PS", "drugname": "ASPIRIN", "dose_amt": None, "dose_unit": None},
-            {"primaryid": "2", "role_cod": "C", "drugname": "ASPIRIN", "dose_amt": None, "dose_unit": None},
-        ], DRUG)
-        _land(landing, "report_reac", 1, [{"primaryid": "2", "pt": "NAUSEA"}], REAC)
-        spark.conf.set("pvcohort.stream.incrementalKeyLimit", "1000000")
-        got = {(r.primaryid, r.drugname, r.num_concomitant_drugs, r.num_reactions, r.nausea_binary)
-               for r in streams.stream_case_cohort(spark, landing, files_per_trigger=1).collect()}
-        assert got == {("2", "TRULICITY", 1, 2, 1), ("3", "OZEMPIC", 0, 1, 1)}
-        rates = {(r.drugname, r.total_cases, r.nausea_cases)
-                 for r in streams.stream_nausea_rate_by_drug(spark, landing).collect()}
-        assert rates == {("TRULICITY", 1, 1), ("OZEMPIC", 2, 2)}
-        terms = {(r.pt, r.n) for r in streams.stream_target_top_reaction_terms(spark, landing).collect()}
-        assert terms == {("NAUSEA", 2), ("HEADACHE", 1)}
-    finally:
-        spark.conf.unset("pvcohort.stream.incrementalKeyLimit")
+    first = streams.stream_case_cohort(spark, landing, files_per_trigger=1)
+    assert sorted(r.primaryid for r in first.collect()) == ["1", "2", "3", "3"]
+    _land(landing, "report_demo", 1, [], DEMO)
+    _land(landing, "report_drug", 1, [
+        {"primaryid": "1", "role_cod": "PS", "drugname": "ASPIRIN", "dose_amt": None, "dose_unit": None},
+        {"primaryid": "2", "role_cod": "C", "drugname": "ASPIRIN", "dose_amt": None, "dose_unit": None},
+    ], DRUG)
+    _land(landing, "report_reac", 1, [{"primaryid": "2", "pt": "NAUSEA"}], REAC)
+    got = {(r.primaryid, r.drugname, r.num_concomitant_drugs, r.num_reactions, r.nausea_binary)
+           for r in streams.stream_case_cohort(spark, landing, files_per_trigger=1).collect()}
+    assert got == {("2", "TRULICITY", 1, 2, 1), ("3", "OZEMPIC", 0, 1, 1)}
+    rates = {(r.drugname, r.total_cases, r.nausea_cases)
+             for r in streams.stream_nausea_rate_by_drug(spark, landing).collect()}
+    assert rates == {("TRULICITY", 1, 1), ("OZEMPIC", 2, 2)}
+    terms = {(r.pt, r.n) for r in streams.stream_target_top_reaction_terms(spark, landing).collect()}
+    assert terms == {("NAUSEA", 2), ("HEADACHE", 1)}
+
+
+def test_results_start_and_end_empty_like_the_batch_jobs(spark, landing):
+    # A made-up report that is complete only after the second batch and disqualified by the third.
+    suspect = {"primaryid": "1", "role_cod": "PS", "drugname": "OZEMPIC", "dose_amt": "1", "dose_unit": "MG"}
+    steps = [([_demo("1")], [suspect], [], 0), ([], [], [{"primaryid": "1", "pt": "NAUSEA"}], 1),
+             ([], [{**suspect, "drugname": "ASPIRIN"}], [], 0)]
+    for part, (demo, drug, reac, rows) in enumerate(steps):
+        _land(landing, "report_demo", part, demo, DEMO)
+        _land(landing, "report_drug", part, drug, DRUG)
+        _land(landing, "report_reac", part, reac, REAC)
+        assert streams.stream_case_cohort(spark, landing).count() == rows
+        assert streams.stream_nausea_rate_by_drug(spark, landing).count() == rows
+        assert streams.stream_target_top_reaction_terms(spark, landing).count() == rows
+        # The jobs that share one cohort see every change of the tables too.
+        assert shared_cohort(spark, landing).count() == case_cohort(spark, landing).count() == rows
