@@ -13,6 +13,7 @@ import numpy as np
 
 #: Pieces a worker remembers; a full memo is emptied, so its memory is bounded.
 MEMO_PIECES = 250_000
+ENCODE_PIECES = 4_096
 
 
 def tokenizer_path(path: str | None, default: str) -> str:
@@ -42,7 +43,9 @@ class PieceMemo:
         if len(self.known) + len(new) > MEMO_PIECES:
             self.known.clear()
             new = list(set().union(*texts))
-        plain = [p.decode() if isinstance(p, bytes) else p for p in new]
-        for piece, e in zip(new, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
-            self.known[piece] = np.array(e.ids, self.kind).tobytes()
+        for a in range(0, len(new), ENCODE_PIECES):  # the library's results are large until they are packed
+            some = new[a: a + ENCODE_PIECES]
+            plain = [p.decode() if isinstance(p, bytes) else p for p in some]
+            for piece, e in zip(some, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
+                self.known[piece] = np.array(e.ids, self.kind).tobytes()
         return [b"".join(map(self.known.__getitem__, t)) for t in texts]
