@@ -30,6 +30,7 @@ OVERLAP_CHARS = 1_024
 #: No special string of a vocabulary is longer than this.
 MARGIN = 64
 TOKEN_LIMIT = 512
+MEMO_PIECES = 700_000
 
 _spaces_in_row = re.compile(r" (?=\s|$)")
 # Between a letter and something else that is no letter, and between a word and white space,
@@ -96,7 +97,7 @@ def token_counts(docs: DataFrame, path: str | None = None, key: str = "doc_id",
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load_tokenizer(tokenizer_path(path, BYTE_BPE))
-        memo = PieceMemo(tokenizer, np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32)
+        memo = PieceMemo(tokenizer, np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32, MEMO_PIECES)
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 part = batch.slice(a, b - a)

@@ -34,13 +34,13 @@ def load_tokenizer(path: str):
 class PieceMemo:
     """Token ids of pieces as packed integers of ``kind``."""
 
-    def __init__(self, tokenizer, kind=np.uint32):
-        self.tokenizer, self.kind, self.known = tokenizer, np.dtype(kind), {}
+    def __init__(self, tokenizer, kind=np.uint32, pieces: int = MEMO_PIECES):
+        self.tokenizer, self.kind, self.pieces, self.known = tokenizer, np.dtype(kind), pieces, {}
 
     def encode(self, texts: Sequence[list]) -> list[bytes]:
         """The packed ids of each text, given as a list of str or UTF-8 pieces."""
         new = list(set().union(*texts) - self.known.keys())
-        if len(self.known) + len(new) > MEMO_PIECES:
+        if len(self.known) + len(new) > self.pieces:
             self.known.clear()
             new = list(set().union(*texts))
         for a in range(0, len(new), ENCODE_PIECES):  # the library's results are large until they are packed
