@@ -13,11 +13,11 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvcohort.llm.words import slices
 from pvcohort.sources.tables import read_table
 
 ORDERS = (1, 2, 3)
@@ -151,8 +151,8 @@ def learn_languages(docs: DataFrame, lang: str = "lang", text: str = "text",
         for batch in batches:
             for x in batch.column(0).value_counts().to_pylist():
                 languages[x["values"]] = languages.get(x["values"], 0) + x["counts"]
-            for part in _parts(batch.column(1).to_pylist()):
-                for f in text_features(part):
+            for a, b in slices(batch.column(1), CHUNK):
+                for f in text_features(batch.column(1).slice(a, b - a).to_pylist()):
                     seen[f] = True
                     found = np.flatnonzero(seen)
                     frequency[found] += 1
@@ -198,18 +198,17 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
     A null text and one without a letter are ``und`` with score 0, as is everything when there
     is no model.
     """
-    @F.pandas_udf("lang_pred string, score double")
-    def predict(batch: pd.Series) -> pd.DataFrame:
-        texts, names, scores = batch.tolist(), [UNDETERMINED] * len(batch), np.zeros(len(batch))
-        known = [i for i, t in enumerate(texts) if model and isinstance(t, str) and _letter.search(t)]
-        at = 0
-        for part in _parts([texts[i] for i in known]):
-            best, p = model.predict(part)
-            for i, b in zip(known[at: at + len(part)], best):
-                names[i] = model.languages[b]
-            scores[known[at: at + len(part)]] = p
-            at += len(part)
-        return pd.DataFrame({"lang_pred": np.array(names, object), "score": scores})
+    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    def predict(batch: pa.Array) -> pa.Array:
+        names, scores = [UNDETERMINED] * len(batch), np.zeros(len(batch))
+        for a, b in slices(batch, CHUNK):
+            texts = batch.slice(a, b - a).to_pylist()
+            known = [i for i, t in enumerate(texts) if model and t and _letter.search(t)]
+            if known:
+                best, p = model.predict([texts[i] for i in known])
+                for i, language, score in zip(known, best, p):
+                    names[a + i], scores[a + i] = model.languages[language], score
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
     return predict(text.cast("string"))
 
