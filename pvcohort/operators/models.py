@@ -204,6 +204,10 @@ def tukey_hsd(df: DataFrame, y: str, factor: str, alpha: float = 0.05) -> DataFr
 # ---------------------------------------------------------------- OLS
 
 
+class UndefinedModel(ValueError):
+    """The rows do not determine the model: too few of them, or constant or collinear predictors."""
+
+
 @dataclass
 class OlsFit:
     terms: list[str]
@@ -241,7 +245,7 @@ def ols_fit(df: DataFrame, y: str, design: dict[str, F.Column]) -> OlsFit:
     n = int(r["n"])
     k = len(names) + 1
     if n <= k:
-        raise ValueError(f"regression needs more than {k} complete rows, got {n}")
+        raise UndefinedModel(f"regression needs more than {k} complete rows, got {n}")
     m = np.array([r[f"m_{c}"] for c in cols], dtype=float)
     C = np.zeros((len(cols), len(cols)))
     for i, a in enumerate(cols):
@@ -251,10 +255,10 @@ def ols_fit(df: DataFrame, y: str, design: dict[str, F.Column]) -> OlsFit:
     sd = np.sqrt(np.diag(cxx))
     if np.any(sd <= 0):
         bad = [names[i] for i in np.where(sd <= 0)[0]]
-        raise ValueError(f"regression is undefined: constant predictor(s) {bad} (a level may be absent)")
+        raise UndefinedModel(f"regression is undefined: constant predictor(s) {bad} (a level may be absent)")
     corr = cxx / np.outer(sd, sd)
     if np.linalg.eigvalsh(corr).min() < 1e-10:
-        raise ValueError("regression is undefined: the predictors are collinear")
+        raise UndefinedModel("regression is undefined: the predictors are collinear")
     slopes = np.linalg.solve(cxx, cxy)
     intercept = m[0] - slopes @ m[1:]
     beta = np.concatenate([[intercept], slopes])

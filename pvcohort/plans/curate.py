@@ -14,28 +14,30 @@ from pyspark.sql import functions as F
 from pvcohort.operators import cohort as C
 from pvcohort.plans.reports import curated_path
 from pvcohort.sources.sinks import materialize_table
-from pvcohort.sources.tables import read_report_tables
+from pvcohort.sources.tables import ReportTables, read_report_tables
 from pvcohort.spec import DEFAULT_SPEC
 
 
+def write_curated_tables(spark: SparkSession, raw: ReportTables, folder: str) -> dict[str, DataFrame]:
+    """Write the five curated tables of ``raw``, filed under ``folder``; returns the written copies."""
+    def write(df: DataFrame, table: str) -> DataFrame:
+        return materialize_table(df, curated_path(spark, folder, table))
+
+    demographics = write(C.clean_demographics(raw.demo, DEFAULT_SPEC), "demographics")
+    exposures = write(C.single_suspect_exposures(raw.drug, DEFAULT_SPEC), "exposures")
+    reactions = write(C.exposure_reactions(raw.reac, exposures), "reactions")
+    return {
+        "demographics": demographics, "exposures": exposures, "reactions": reactions,
+        "reaction_counts": write(C.reaction_counts(reactions), "reaction_counts"),
+        "cohort": write(C.build_case_cohort_from_terms(demographics, exposures, reactions, DEFAULT_SPEC), "cohort"),
+    }
+
+
 def curate_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write demographics, exposures, reactions, reaction counts and the cohort; return
     one row per table with its row count."""
-    spec = DEFAULT_SPEC
-    raw = read_report_tables(spark, folder)
-    def path(table: str) -> str:
-        return curated_path(spark, folder, table)
-
-    demographics = materialize_table(C.clean_demographics(raw.demo, spec), path("demographics"))
-    exposures = materialize_table(C.single_suspect_exposures(raw.drug, spec), path("exposures"))
-    reactions = materialize_table(C.exposure_reactions(raw.reac, exposures), path("reactions"))
-    counts = materialize_table(C.reaction_counts(reactions), path("reaction_counts"))
-    cohort = materialize_table(C.build_case_cohort_from_terms(demographics, exposures, reactions, spec),
-                               path("cohort"))
-    tables = [("demographics", demographics), ("exposures", exposures), ("reactions", reactions),
-              ("reaction_counts", counts), ("cohort", cohort)]
     out = None
-    for name, df in tables:
+    for name, df in write_curated_tables(spark, read_report_tables(spark, folder), folder).items():
         row = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         out = row if out is None else out.unionByName(row)
     return out

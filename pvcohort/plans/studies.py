@@ -8,9 +8,12 @@ written as one file each.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pvcohort.operators.models import UndefinedModel
 from pvcohort.plans import analyses as A
 from pvcohort.plans import reports as R
 from pvcohort.session import output_dir, source_tag
@@ -114,5 +117,48 @@ def reactions_factorial_study(spark: SparkSession, folder: str) -> DataFrame:
     return anova
 
 
+def all_studies_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All seven questions in one run: one row per test, rounded, with every study's files written.
+
+    A test that the data leave undefined keeps its row, with NULL statistic and p.
+    """
+    age_one_sample_study(spark, folder)
+    age_two_group_study(spark, folder)
+    nausea_one_sample_study(spark, folder)
+    nausea_two_group_study(spark, folder)
+    weight = weight_by_drug_study(spark, folder)
+    reactions = reactions_factorial_study(spark, folder)
+
+    def row(question: int, test: str, df: DataFrame, statistic: str, df1: Column = F.lit(None), df2: Column = F.lit(None),
+            p: str = "p") -> DataFrame:
+        return df.select(F.lit(question).alias("question"), F.lit(test).alias("test"), F.col(statistic).alias("statistic"),
+                         df1.cast("double").alias("df1"), df2.cast("double").alias("df2"), F.col(p).alias("p"))
+
+    def term_rows(question: int, anova: DataFrame, terms: list[str]) -> list[DataFrame]:
+        residual = anova.where("term = 'Residual'").select(F.col("df").alias("df2"))
+        return [row(question, t, anova.where(F.col("term") == t), "f", F.col("df"), residual.scalar()) for t in terms]
+
+    shapiro = A.age_shapiro_wilk_by_drug(spark, folder)
+    tests = [row(1, "t_test", A.ozempic_age_t_test(spark, folder), "t", F.col("df"))]
+    for drug in ("OZEMPIC", "TRULICITY"):  # a drug without reports still has its row
+        of_drug = shapiro.where(F.col("drugname") == drug).agg(F.first("w").alias("w"), F.first("p").alias("p"))
+        tests.append(row(2, f"shapiro_{drug.lower()}", of_drug, "w"))
+    tests += [
+        row(2, "levene", A.age_levene_ozempic_trulicity(spark, folder), "w", F.col("df1"), F.col("df2")),
+        row(2, "welch", A.age_welch_ozempic_trulicity(spark, folder), "t", F.col("df")),
+        row(3, "proportion", A.ozempic_nausea_prop_test(spark, folder), "chi2", F.lit(1)),
+        row(4, "proportion", A.nausea_two_prop_test(spark, folder), "chi2", F.lit(1)),
+    ]
+    try:
+        reaction_regression_study(spark, folder)
+        fit = A.reaction_regression_fit_summary(spark, folder)
+        tests.append(row(5, "regression", fit, "f", F.lit(5), F.col("n") - 6, "f_p"))
+    except UndefinedModel:
+        nothing = spark.range(1).select(F.lit(None).cast("double").alias("f"), F.lit(None).cast("double").alias("f_p"))
+        tests.append(row(5, "regression", nothing, "f", p="f_p"))
+    tests += term_rows(6, weight, ["drugname"]) + term_rows(7, reactions, ["drugname", "sex", "drugname:sex"])
+    return reduce(DataFrame.unionByName, tests).withColumns({c: F.round(c, 3) for c in ("statistic", "df1", "df2")})
+
+
 __all__ = ["age_one_sample_study", "age_two_group_study", "nausea_one_sample_study", "nausea_two_group_study",
-           "reaction_regression_study", "weight_by_drug_study", "reactions_factorial_study"]
+           "reaction_regression_study", "weight_by_drug_study", "reactions_factorial_study", "all_studies_report"]

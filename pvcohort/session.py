@@ -58,6 +58,18 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none when it does not exist."""
+    p, fs = _file_system(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+def create_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; an error when it exists."""
+    p, fs = _file_system(spark, path)
+    fs.create(p, False).close()
+
+
 def path_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
     """Size, number of files and modification time of a table: they change when data lands."""
     p, fs = _file_system(spark, path)

@@ -15,9 +15,11 @@ join is salted so that no file's lines gather in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pvcohort.sources.sinks import materialize_table
+
 # One field and its terminating '$' (a '$' is appended to every line): a quoted field up
 # to the first quote followed by '$', an unquoted field not starting with a quote, or an
 # empty field.  Atomic groups keep the first closing quote, as the quoting rule states.
@@ -122,14 +124,6 @@ def quarantine_malformed_lines(lines: DataFrame) -> DataFrame:
             .select("file_name", F.col("line_no").cast("bigint").alias("line_no"), "reason", "line"))
 
 
-def entity_columns(parsed: DataFrame, entity: str) -> list[str]:
-    """Column names seen in the headers of one entity's files, sorted (one header per file is read)."""
-    rows = (parsed.where(F.col("entity") == entity)
-            .groupBy("file_name").agg(F.first("fields").alias("fields"))
-            .select(F.explode(F.map_keys("fields")).alias("c")).distinct().collect())
-    return sorted(r["c"] for r in rows)
-
-
 def entity_table(parsed: DataFrame, entity: str, columns: list[str]) -> DataFrame:
     """One entity's string table with the given columns, taken from fields by name."""
     return (parsed.where(F.col("entity") == entity)
@@ -137,21 +131,22 @@ def entity_table(parsed: DataFrame, entity: str, columns: list[str]) -> DataFram
                     F.concat(F.substring("file_name", 1, 8), F.lit(".txt")).alias("src_file")))
 
 
-def scan_delimited(spark: SparkSession, paths: list[str]) -> DataFrame:
+def scan_delimited(spark: SparkSession, paths: str | list[str], copy: str) -> DataFrame:
     """Read raw extract text files into the ``(file_name, line_no, line)`` line table.
 
-    Files are read as text splits in parallel.  Each split is numbered from its byte offset
-    in the file: ``line_no`` = 1 + the split's start offset + the line's index within the
-    split.  A split holds no more lines than bytes, so the numbers are unique and increase
-    in file order, and the file's first line (its header, the first line of the split at
-    offset 0) gets 1.  It is not a consecutive count, which the parser does not need.  The
-    per-split start rows come from one small aggregate, one row per split.
+    Only a line feed ends a line.  ``line_no`` is the line's position in its file, from 1.  Files
+    are read as splits in parallel; a line's number is its place in the split plus the lines of
+    the file's earlier splits, which takes one row per split.  The lines are first written to
+    ``copy``: numbering reads them twice, and files may be cut into other splits on a second
+    read when executors have come or gone since.
     """
     raw = (spark.read.text(paths, lineSep="\n")
            .select(F.col("_metadata.file_name").alias("file_name"),
                    F.col("_metadata.file_block_start").alias("_block"), F.col("value").alias("line"),
                    F.monotonically_increasing_id().alias("_pos")))
-    first = raw.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"))
-    return (_attach_per_file(raw, first, "_pos", ("file_name", "_block"))
-            .select("file_name", (F.col("_block") + F.col("_pos") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-                    "line"))
+    raw = materialize_table(raw, copy)
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (raw.groupBy("file_name", "_block").agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+              .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0))).drop("_lines"))
+    return (_attach_per_file(raw, splits, "_pos", ("file_name", "_block"))
+            .select("file_name", (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias("line_no"), "line"))

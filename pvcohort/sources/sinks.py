@@ -1,33 +1,59 @@
 """Writers for curated tables and result files.
 
-Tables are replaced whole: Spark's job commit publishes the files only when every task
-has finished, so an interrupted run leaves no half-written table behind, and a rerun
-overwrites instead of appending, so nothing is counted twice.
+Tables are replaced whole.  Each write goes to a version folder of its own below the table's
+path, and a small marker file publishes that version once every task has finished.  A run that
+stops midway leaves the published version as it was, and DataFrames that read an earlier version
+keep working.  Earlier versions stay until their owner removes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pvcohort.session import create_file, path_exists, subfolders
+
+MARKER = "_published"
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Version folders of the table at ``path``, published or not, oldest first."""
+    return sorted(name for name in subfolders(spark, path) if re.fullmatch(r"v\d{6}-\w+", name))
+
+
+def _new_version(spark: SparkSession, path: str) -> str:
+    latest = max((int(name[1:7]) for name in _versions(spark, path)), default=0)
+    return f"{path}/v{latest + 1:06d}-{uuid.uuid4().hex[:12]}"
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest published version of the table at ``path``; None when there is none."""
+    return next((f"{path}/{v}" for v in reversed(_versions(spark, path)) if path_exists(spark, f"{path}/{v}/{MARKER}")), None)
 
 
 def sink_parquet(df: DataFrame, path: str) -> str:
-    """Write ``df`` as a Parquet table at ``path``, replacing an earlier version."""
-    df.write.mode("overwrite").parquet(path)
-    return path
+    """Write ``df`` as the new version of the Parquet table at ``path``; returns its folder."""
+    version = _new_version(df.sparkSession, path)
+    df.write.parquet(version)
+    create_file(df.sparkSession, f"{version}/{MARKER}")
+    return version
 
 
 def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written table, cutting the lineage."""
-    sink_parquet(df, path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` to ``path`` and return the written version, cutting the lineage."""
+    return df.sparkSession.read.schema(df.schema).parquet(sink_parquet(df, path))
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
-    """Write a result table as headed CSV at ``path``, replacing an earlier version.
+    """Write a result table as headed CSV, as the new version of ``path``; returns its folder.
 
     Result tables hold a few rows per group, so by default they are written as one file;
     pass ``single_file=False`` for anything whose size grows with the data.
     """
     out = df.repartition(1) if single_file else df
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return path
+    version = _new_version(df.sparkSession, path)
+    out.write.option("header", True).csv(version)
+    create_file(df.sparkSession, f"{version}/{MARKER}")
+    return version

@@ -112,7 +112,7 @@ def test_scan_delimited_files_parse_like_the_line_table(spark, sf001, monkeypatc
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     spark.conf.set("spark.sql.files.openCostInBytes", "0")
     try:
-        scanned = X.scan_delimited(spark, [str(tmp_path / n) for n in files]).cache()
+        scanned = X.scan_delimited(spark, [str(tmp_path / n) for n in files], str(tmp_path / "copy")).cache()
         numbered = {}
         for r in scanned.collect():
             numbered.setdefault(r.file_name, []).append((r.line_no, r.line))
@@ -121,8 +121,7 @@ def test_scan_delimited_files_parse_like_the_line_table(spark, sf001, monkeypatc
         spark.conf.unset("spark.sql.files.openCostInBytes")
     for name, lines in files.items():
         got = sorted(numbered[name])
-        assert [line for _, line in got] == lines
-        assert got[0][0] == 1 and len({n for n, _ in got}) == len(lines)
+        assert got == list(enumerate(lines, 1))
 
     def per_file(parsed):
         out = {}

@@ -40,5 +40,5 @@ def test_numbers_and_lines_end_where_they_end(spark, tmp_path):
     got = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_decimal("t").alias("v")).collect()
     assert [r.v for r in got] == [5.0, 5.0, None, None, -5.0, None]
     (tmp_path / "DEMO25Q1.txt").write_bytes(b"a$b\n1$x\ry\n")
-    lines = scan_delimited(spark, [str(tmp_path / "DEMO25Q1.txt")]).orderBy("line_no").collect()
+    lines = scan_delimited(spark, [str(tmp_path / "DEMO25Q1.txt")], str(tmp_path / "copy")).orderBy("line_no").collect()
     assert [r.line for r in lines] == ["a$b", "1$x\ry"]
