@@ -26,8 +26,8 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    others = similar_documents(docs).where("component_id != doc_id").select("doc_id").distinct()
+    """Keep the first document of each group that shares 80 % or more of its 5-word shingles."""
+    others = similar_documents(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id").distinct()
     return docs.join(others, "doc_id", "left_anti")
 
 

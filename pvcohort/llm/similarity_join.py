@@ -13,6 +13,7 @@ too large for one task are compared in pairs of blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,11 +57,15 @@ class RangeIndex:
             self.edges.append(max(self.edges[-1] + 1, -(-self.edges[-1] * 100 // self.percent)))
         return int(np.searchsorted(self.edges, size, "right")) - 1
 
-    def _ranges(self, level: int) -> int:
-        """One more than needed to leave a range in common, as one common range may be empty."""
+    def _ranges(self, level: int) -> tuple[int, int]:
+        """The number of ranges, and how many of them similar sets have in common at least.
+
+        That is more than the ranges that are likely to be empty, so that a common one is filled.
+        """
         largest = self.edges[level + 1] - 1
         differing = (largest + largest * 100 // self.percent) * (100 - self.percent) // (100 + self.percent)
-        return differing + 2 if differing else 0
+        common = 2 + int(2 * differing * math.exp(-self.edges[level] / max(differing, 1)))
+        return (differing + common, common) if differing else (0, 0)
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
         size = len(codes)
@@ -69,14 +74,14 @@ class RangeIndex:
         own, out = self._level(size), []
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scramble(codes))])
         for level in {own, self._level(-(-size * self.percent // 100))}:
-            n = self._ranges(level)
+            n, common = self._ranges(level)
             if n:
                 cuts = np.searchsorted(codes, (np.arange(1, n, dtype=np.uint64) * np.uint64((1 << 64) // n)))
                 cuts = np.concatenate([[0], cuts, [size]])
                 position = np.arange(n, dtype=np.uint64) + np.uint64(level << 32)
                 keys = scramble((sums[cuts[1:]] - sums[cuts[:-1]]) ^ scramble(position + np.uint64(1)))
                 filled = cuts[1:] > cuts[:-1]
-                out.append(keys if n - filled.sum() > 1 else keys[filled])
+                out.append(keys if n - filled.sum() >= common else keys[filled])
         return np.concatenate(out).view(np.int64) if out else np.empty(0, np.int64)
 
 

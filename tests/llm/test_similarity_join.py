@@ -7,14 +7,14 @@ from pvcohort.llm.similarity_join import similar_documents, star_links
 from pvcohort.sources.tables import read_table
 
 
-def shingles(text):
+def shingles(text, width=3):
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or ""))
-    return {tuple(words[i:i + 3]) for i in range(len(words) - 2)} if len(words) > 2 else {tuple(words)} if words else set()
+    return {tuple(words[i:i + width]) for i in range(len(words) - width + 1)} if len(words) >= width else {tuple(words)} if words else set()
 
 
-def expected(rows):
+def expected(rows, width=3, percent=90):
     """Components by comparing every pair of rows that share a shingle."""
-    sets = [shingles(t) for _, t in rows]
+    sets = [shingles(t, width) for _, t in rows]
     root, holders = {i: i for i, _ in rows}, {}
 
     def find(i):
@@ -24,7 +24,7 @@ def expected(rows):
 
     for n, s in enumerate(sets):
         for m in {m for x in s for m in holders.get(x, ())}:
-            if 100 * len(s & sets[m]) >= 90 * len(s | sets[m]):
+            if 100 * len(s & sets[m]) >= percent * len(s | sets[m]):
                 a, b = find(rows[n][0]), find(rows[m][0])
                 root[max(a, b)] = min(a, b)
         for x in s:
@@ -32,10 +32,11 @@ def expected(rows):
     return sorted((i, len(s), find(i)) for (i, _), s in zip(rows, sets))
 
 
-def test_documents_match_brute_force(spark, sf01):
+@pytest.mark.parametrize("width, percent", [(3, 90), (5, 80)])
+def test_documents_match_brute_force(spark, sf01, width, percent):
     docs = read_table(spark, sf01, "documents")
-    got = sorted(map(tuple, similar_documents(docs).collect()))
-    assert got == expected([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()])
+    got = sorted(map(tuple, similar_documents(docs, width=width, percent=percent).collect()))
+    assert got == expected([(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()], width, percent)
     assert len({c for _, _, c in got}) < len(got)
 
 
