@@ -1,7 +1,8 @@
 """Order min-hash fingerprints of documents, sensitive to edit distance.
 
-A text is cut into short pieces, and every run of PIECES of them is numbered by how often it
-has occurred before.  A hash deals the numbered runs into BINS; each bin keeps its two smallest,
+A text is cut into words, and words longer than a piece into overlapping pieces that begin at
+every character, so that an edit only changes the pieces around it, also in text without spaces.
+Every run of PIECES of them is numbered by how often it has occurred before.  A hash deals the numbered runs into BINS; each bin keeps its two smallest,
 puts them back into their text order and hashes the pair.  Moving text around therefore changes
 a fingerprint, not only replacing it.
 
@@ -17,6 +18,8 @@ from pyspark.sql.window import WindowSpec
 from pvcohort.sources.tables import read_table
 
 PIECES = 3
+#: The eight characters from each place in a word on, or a whole shorter word.
+PIECE = r"(?=(\S{8}|(?<!\S)\S{1,7}+))\S"
 BIN_BITS = 6
 #: Bits for a run's place in its text; places of texts with more runs than that start over.
 PLACE_BITS = 24
@@ -63,7 +66,7 @@ def with_fingerprint(rows: DataFrame, text: str, name: str) -> DataFrame:
             F.xxhash64(F.shiftright(mate, PLACE_BITS), F.shiftright(x, PLACE_BITS)))
         return (bin_of(x) * 65536 + F.pmod(both, F.lit(65536))).cast("int")
 
-    return (rows.withColumn(piece, F.regexp_extract_all(text, F.lit(r"\S{1,8}"), F.lit(0)))
+    return (rows.withColumn(piece, F.regexp_extract_all(text, F.lit(PIECE), F.lit(1)))
             .withColumn(piece, F.transform(p, lambda x: F.xxhash64(x)))
             .withColumn(run, F.sort_array(F.transform(runs, placed)))
             .withColumn(again, F.filter(s, lambda x, j: (j > 0) & same(x, F.get(s, j - 1))))

@@ -36,6 +36,16 @@ def test_order_matters_and_odd_texts(spark):
     assert near["empty"] == near["null"] == 0
 
 
+def test_one_character_more_in_text_without_spaces(spark):
+    text = "".join(chr(0x4E00 + i * i * 31 % 5003) for i in range(3000))  # made-up text
+    df = spark.createDataFrame([(text, "\u4e00" + text, text[::-1])], "text string, longer string, other string")
+    for name in df.columns:
+        df = with_fingerprint(df, name, f"{name}_print")
+    near, far = df.select(likeness(F.col("text_print"), F.col("longer_print")),
+                          likeness(F.col("text_print"), F.col("other_print"))).first()
+    assert near > 0.9 and far < 0.3
+
+
 def test_small_tables(spark):
     schema = "doc_id long, text string, _block int"
     assert fingerprint_edits(spark.createDataFrame([], schema)).collect() == []
