@@ -19,8 +19,13 @@ from pvcohort.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set lang to the predicted language; documents in which none can be told go."""
+    """Set lang to the predicted language; documents in which none can be told go.
+
+    Without labels to learn from, all documents with a letter in their text keep the lang they have.
+    """
     model = learn_languages(docs.where(~held_out(F.col("doc_id"))))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.withColumn("lang", predicted_language(F.col("text"), model)["lang_pred"])
     return found.where(F.col("lang") != UNDETERMINED)
 

@@ -27,6 +27,12 @@ def test_near_copies_go_from_four_fifths_of_shared_shingles_on(spark, sf01):
     assert sorted(r.doc_id for r in corpus_pipeline.remove_near_copies(spark, docs, sf01).collect()) == [0, 2, 3]
 
 
+def test_documents_without_labels_stay(spark, sf01):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 34", None), (3, None, None), (4, "mehr", None)],
+                                 "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.identify_languages(spark, docs, sf01).collect()) == [1, 4]
+
+
 def test_stages_on_an_empty_table(spark, sf01):
     docs = read_table(spark, sf01, "documents").where(F.lit(False))
     for _, stage in corpus_pipeline.STAGES:
