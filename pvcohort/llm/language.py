@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvcohort.llm.words import slices
@@ -22,7 +22,7 @@ from pvcohort.sources.tables import read_table
 
 ORDERS = (1, 2, 3)
 FEATURE_BITS = 16
-#: Labelled documents of each language that the weights are fitted on, at most (on average).
+#: Labelled documents of each language that the weights are fitted on, at most.
 SAMPLE_PER_LANGUAGE = 1_500
 EXCERPT_WORDS = 6
 UNDETERMINED = "und"
@@ -140,9 +140,12 @@ def fit(texts: Sequence[str], labels: Sequence[str], frequency: np.ndarray, n_do
 
 
 def learn_languages(docs: DataFrame, lang: str = "lang", text: str = "text",
-                    sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
-    """A model from the rows that have a text and a label; None when there are none."""
-    rows = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")).where(
+                    sample: int = SAMPLE_PER_LANGUAGE, key: str = "doc_id") -> LanguageModel | None:
+    """A model from the rows that have a text and a label; None when there are none.
+
+    ``key`` tells documents with equal texts apart, so that each is drawn by itself.
+    """
+    rows = docs.select(F.col(key).cast("string").alias("key"), F.col(lang).cast("string").alias("lang"), F.col(text).cast("string").alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,7 +166,7 @@ def learn_languages(docs: DataFrame, lang: str = "lang", text: str = "text",
             [pa.array([*used.tolist(), *[-1] * len(languages)], pa.int64()), pa.array(names, pa.string()),
              pa.array([*frequency[used].tolist(), *languages.values()], pa.int64())], ["feature", "lang", "n"])
 
-    counts = (rows.mapInArrow(count, "feature bigint, lang string, n bigint")
+    counts = (rows.select("lang", "text").mapInArrow(count, "feature bigint, lang string, n bigint")
               .groupBy("feature", "lang").agg(F.sum("n").alias("n")).toPandas())
     of_lang = counts[counts["feature"] < 0].set_index("lang")["n"]
     if of_lang.empty:
@@ -172,8 +175,12 @@ def learn_languages(docs: DataFrame, lang: str = "lang", text: str = "text",
     features = counts[counts["feature"] >= 0]
     frequency[features["feature"].to_numpy(np.int64)] = features["n"]
     share = F.create_map(*[F.lit(x) for name, n in of_lang.items() for x in (name, min(1.0, sample / n))])
-    turn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    taken = rows.where(turn < share[F.col("lang")]).toPandas().sort_values(["lang", "text"])
+    turn = F.pmod(F.xxhash64("key", "text"), F.lit(1 << 30)) / (1 << 30)
+    # Repeated rows are drawn together, so they count once.
+    drawn = rows.withColumn("turn", turn).where(F.col("turn") < share[F.col("lang")]).dropDuplicates()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("turn", "key", "text"))
+    taken = (drawn.withColumn("place", place).where(F.col("place") <= sample).select("lang", "text")
+             .toPandas().sort_values(["lang", "text"]))
     if taken.empty:
         return None
     return fit(taken["text"].tolist(), taken["lang"].tolist(), frequency, int(of_lang.sum()))

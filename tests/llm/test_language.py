@@ -1,5 +1,6 @@
 from pyspark.sql import functions as F
 
+from pvcohort.llm import language
 from pvcohort.llm.language import document_languages, held_out, learn_languages, predicted_language
 from pvcohort.sources.tables import read_table
 
@@ -28,3 +29,9 @@ def test_odd_texts(spark):
     assert learn_languages(docs.limit(0)) is None
     assert docs.select(predicted_language(F.col("text"), None).alias("x")).first().x.lang_pred == "und"
     assert docs.where(held_out(F.col("doc_id"))).count() < len(rows) / 2
+
+
+def test_sample_is_bounded_when_texts_are_equal(spark, monkeypatch):
+    docs = spark.range(600).selectExpr("id AS doc_id", "'the same words' AS text", "'en' AS lang")
+    monkeypatch.setattr(language, "fit", lambda texts, *_: len(texts))
+    assert 25 <= learn_languages(docs, sample=50) <= 50
