@@ -13,6 +13,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
@@ -39,6 +40,12 @@ ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "banner", "breadcrumb", "
                "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup",
                "promo", "promotion", "related", "replies", "search", "share", "sharing", "sidebar", "signup", "social",
                "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+#: Last words of names that only say how something is laid out: an ad-box is an ad.
+HOLDERS = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "group",
+           "icons", "inner", "item", "items", "left", "link", "links", "list", "panel", "posts", "right", "row", "section",
+           "slot", "stories", "text", "thread", "top", "unit", "wrap", "wrapper"}
+#: Words that make a name tell what is beside or inside an element, not what it is.
+STATES = {"has", "hide", "no", "show", "with", "without"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 _token = re.compile(
@@ -57,15 +64,54 @@ class Block:
     article: bool = False
 
 
+@lru_cache(1 << 14)
+def _names_aside(name: str) -> bool:
+    """Whether a class, id or role names a menu, an advert and so on: its main word does, which comes last."""
+    parts = [p.lower() for p in _name_part.findall(name)]
+    while parts and parts[-1] in HOLDERS:
+        parts.pop()
+    return bool(parts) and parts[-1] in ASIDE_NAMES and STATES.isdisjoint(parts)
+
+
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
     if name in ASIDE:
         return not (in_article and name == "header")
     return name not in ARTICLE and name != "body" and bool(attributes) and any(
-        part.lower() in ASIDE_NAMES for value in _names.findall(attributes) for part in _name_part.findall(value))
+        _names_aside(x) for value in _names.findall(attributes) for x in value.strip("\"'").split())
+
+
+def _wrappers(page: str) -> set[int]:
+    """Where the elements begin that hold most of the page's text."""
+    opened: dict[str, list[tuple[int, int]]] = {}
+    held, size, at = [], 0, 0
+    for m in _token.finditer(page):
+        size += len(page[at: m.start()].strip())
+        at, name = m.end(), (m[3] or "").lower()
+        if not name or name in VOID or m[4].endswith("/"):
+            continue
+        if not m[2]:
+            opened.setdefault(name, []).append((m.start(), size))
+        elif opened.get(name):
+            start, before = opened[name].pop()
+            held.append((start, size - before))
+    size += len(page[at:].strip())
+    held += [(start, size - before) for left in opened.values() for start, before in left]
+    return {start for start, n in held if 2 * n > size}
 
 
 def page_blocks(page: str) -> list[Block]:
-    """Cut a page into blocks; unclosed and wrongly nested elements do no harm."""
+    """Cut a page into blocks; unclosed and wrongly nested elements do no harm.
+
+    An element that holds most of the page's text is no aside, whatever its class, id or role.
+    """
+    blocks = _cut(page, set())
+    sizes = [sum(len(t.strip()) for t in b.text) for b in blocks]
+    if 2 * sum(n for n, b in zip(sizes, blocks) if b.aside) > sum(sizes):
+        return _cut(page, _wrappers(page))
+    return blocks
+
+
+def _cut(page: str, wrappers: set[int]) -> list[Block]:
     blocks, at = [Block()], 0
     articles, aside, depth = 0, "", 0  # the open aside element and how many of its name are open in it
     for m in _token.finditer(page):
@@ -84,7 +130,7 @@ def page_blocks(page: str) -> list[Block]:
         if aside:
             depth += (name == aside) * (1 if opens else -1)
             aside = aside if depth > 0 else ""
-        elif opens and _is_aside(name, m[4], articles > 0):
+        elif opens and _is_aside(name, "" if m.start() in wrappers else m[4], articles > 0):
             aside, depth = name, 1
             if name not in BLOCKS and name not in ASIDE:
                 blocks.append(Block())

@@ -41,6 +41,16 @@ def test_page_without_a_marked_article(spark, sf01):
                                       "Second paragraph, which goes on.\nAn item of a list in the text\nThe end.")
 
 
+def test_names_that_tell_what_stands_beside_the_text():
+    body = "<p>" + "Many words of the main text. " * 20 + "</p>"
+    for name in ("content has-sidebar", "with-comments", "sidebar-right", "page sidebar"):
+        page = f"<body><div class=menu>One Two</div><div class='{name}'>{body}<div class=sidebar>More to read</div></div>"
+        assert main_text(page, {}) == ("Many words of the main text. " * 20).strip(), name
+    for name in ("related-work", "search-results"):
+        page = f"<article>{body}<section class={name}><p>Others found this.</p></section><div class=related-posts>More</div></article>"
+        assert main_text(page, {}).endswith("\nOthers found this."), name
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "just words"), (4, "<nav>Menu</nav>"), (5, "<p" * 2000), (6, "a < b and \"c\" > d"),
             (7, "<div class='x>" + "<p>word</p>" * 20_000), (8, "<article><p>Hi")]
