@@ -162,7 +162,7 @@ def main_text(page: str | None, costs: Mapping[str, float]) -> str:
 def learn_tag_costs(pages: DataFrame, page: str = "html", sample: int = SAMPLE_PAGES) -> dict[str, float]:
     """Minus the log of the share of each tag that stands inside articles, from pages that mark theirs."""
     labelled = pages.select(F.col(page).cast("string").alias("page")).where(F.col("page").rlike(r"(?i)<(article|main)\b"))
-    n = pages.count()
+    n = labelled.count()
     turn = F.pmod(F.xxhash64("page"), F.lit(1 << 30)) / (1 << 30)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -59,3 +59,9 @@ def test_odd_pages(spark):
     assert [got[i] for i in (1, 2, 3, 4, 6, 8)] == ["", "", "just words", "", 'a < b and "c" > d', "Hi"]
     assert got[7].count("word") == 20_000
     assert learn_tag_costs(pages.limit(0)) == {}
+
+
+def test_tag_costs_do_not_depend_on_pages_without_a_marked_article(spark):
+    marked = spark.range(40).selectExpr("concat('<div>Menu</div><article><p>Text ', id, '</article>') AS html")
+    others = spark.range(4000).selectExpr("concat('<p>Text ', id) AS html")
+    assert learn_tag_costs(marked.unionByName(others), sample=40) == learn_tag_costs(marked, sample=40)
