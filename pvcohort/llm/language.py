@@ -29,7 +29,12 @@ UNDETERMINED = "und"
 CHUNK = 1 << 18
 
 _factors = np.array([2654435761, 2246822519, 3266489917], np.uint32)
-_letter = re.compile(r"[^\W\d_]")
+_word_character = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """True for letters of any script; signs for numbers, such as a half or a circled one, are none."""
+    return any(m.group().isalpha() for m in _word_character.finditer(text))
 
 
 def _characters(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -210,14 +215,15 @@ def predicted_language(text: Column, model: LanguageModel | None) -> Column:
         names, scores = [UNDETERMINED] * len(batch), np.zeros(len(batch))
         for a, b in slices(batch, CHUNK):
             texts = batch.slice(a, b - a).to_pylist()
-            known = [i for i, t in enumerate(texts) if model and t and _letter.search(t)]
+            known = [i for i, t in enumerate(texts) if model and t and has_letter(t)]
             if known:
                 best, p = model.predict([texts[i] for i in known])
                 for i, language, score in zip(known, best, p):
                     names[a + i], scores[a + i] = model.languages[language], score
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores)], ["lang_pred", "score"])
 
-    return predict(text.cast("string"))
+    # Called deterministic, it would run a second time for a filter on its result.
+    return predict.asNondeterministic()(text.cast("string"))
 
 
 def held_out(key: Column) -> Column:

@@ -13,7 +13,6 @@ lost task is simply run again.
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -24,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvcohort.llm.perfect_hash import PerfectHash
-from pvcohort.llm.token_memo import PieceMemo, load_tokenizer, tokenizer_path
-from pvcohort.llm.words import scramble, slices
+from pvcohort.llm.token_memo import PieceTable, load_tokenizer, tokenizer_path
+from pvcohort.llm.words import byte_table, scramble, slices, split_words, text_bytes
 from pvcohort.session import checkpoint_dir
 from pvcohort.sources.tables import read_table
 
@@ -35,29 +34,55 @@ MAGIC = b"TOKENS01"
 #: Input bytes behind one file, and keys behind one bucket of the index.
 FILE_BYTES = 24 << 20
 BUCKET_KEYS = 50_000
+#: Up to so many files are named one by one when single documents are read.
+FEW_FILES = 100
 
 _HEADER = np.dtype([("magic", "S8"), ("width", "<i8"), ("docs", "<i8"), ("ids", "<i8")])
 _DOC = np.dtype([("key", "<i8"), ("keyed", "<i8"), ("ids", "<i8")])
 # The tokenizer drops white space and lower-cases, and always parts a letter or digit from the
 # punctuation after it, except for an apostrophe, which may begin a contraction.
-_part = re.compile(rb"(?<=[a-z0-9])(?=[^a-z0-9'\x80-\xff \t\n\r])")
+_bytes = np.arange(256)
+_alphanumeric = np.isin(_bytes, list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"))
+_CUTS = _alphanumeric, ~_alphanumeric & (_bytes < 0x80) & (_bytes != ord("'"))
+_PIECES = byte_table({0x20}, fold_case=True)
 
 
-def pieces(text: str) -> list[bytes]:
-    """Cut a text where the word tokenizer always starts anew."""
-    data = text.encode()
-    if b"<|" in data:  # perhaps a special string, which is case-sensitive and must stay whole
-        return data.split(b" ")
-    return _part.sub(b" ", data.lower()).split(b" ")
+def encode_texts(texts: pa.Array, table: PieceTable) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after another, each ended by ``END_ID``, and how many each text has.
 
-
-def _block(keys: pa.Array, ids: list[bytes], kind: np.dtype) -> bytes:
-    docs = np.zeros(len(ids), _DOC)
+    Texts are cut where the word tokenizer always starts anew.  Each different piece is looked up once.
+    """
+    data, offsets = text_bytes(texts)
+    marked = data[:-1][data[1:] == ord("|")] == ord("<") if len(data) else data
+    if marked.any():
+        # Perhaps a special string, which is case-sensitive and must stay whole.
+        words = split_words(texts, byte_table({0x20}))
+        pieces = [data[a:b].tobytes() for a, b in zip(words.starts.tolist(), words.ends.tolist())]
+        numbers: dict[bytes, int] = {}
+        of_word = np.fromiter((numbers.setdefault(p, len(numbers)) for p in pieces), np.int64, len(pieces))
+        distinct = list(numbers)
+    else:
+        words = split_words(texts, _PIECES, _CUTS)
+        _, first, of_word = np.unique(words.codes, return_index=True, return_inverse=True)
+        distinct = [data[a:b].tobytes().lower() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
+    begin, end = (x[of_word] for x in table.encode(distinct))
+    sizes = end - begin
+    before = np.concatenate([[0], np.cumsum(sizes)])
+    ids = table.ids[np.repeat(begin - before[:-1], sizes) + np.arange(before[-1])]
+    counts = np.diff(before[words.first]) + 1
+    out = np.full(len(ids) + len(texts), END_ID, np.uint32)
+    inside = np.ones(len(out), bool)
+    inside[np.cumsum(counts) - 1] = False
+    out[inside] = ids
+    return out, counts
+
+
+def _block(keys: pa.Array, ids: np.ndarray, counts: np.ndarray, kind: np.dtype) -> bytes:
+    docs = np.zeros(len(keys), _DOC)
     docs["key"], docs["keyed"] = keys.fill_null(0).to_numpy(zero_copy_only=False), keys.is_valid().to_numpy(zero_copy_only=False)
-    docs["ids"] = [len(x) // kind.itemsize + 1 for x in ids]
-    header = np.array([(MAGIC, kind.itemsize, len(ids), docs["ids"].sum())], _HEADER)
-    end = np.array(END_ID, kind).tobytes()
-    return b"".join([header.tobytes(), docs.tobytes(), end.join(ids), end])
+    docs["ids"] = counts
+    header = np.array([(MAGIC, kind.itemsize, len(keys), len(ids))], _HEADER)
+    return b"".join([header.tobytes(), docs.tobytes(), ids.astype(kind).tobytes()])
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None,
@@ -77,12 +102,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str | None = None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = load_tokenizer(tokenizer_path(tokenizer, WORD_BPE))
-        memo = PieceMemo(model, "<u2" if model.get_vocab_size() <= 1 << 16 else "<u4")
+        table, kind = PieceTable(model), np.dtype("<u2" if model.get_vocab_size() <= 1 << 16 else "<u4")
         for batch in batches:
             for a, b in slices(batch.column(1)):
                 part = batch.slice(a, b - a)
-                ids = memo.encode([pieces(t) if t else [] for t in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays([pa.array([_block(part.column(0), ids, memo.kind)], pa.binary())], ["block"])
+                yield pa.RecordBatch.from_arrays([pa.array([_block(part.column(0), *encode_texts(part.column(1), table), kind)], pa.binary())],
+                                                 ["block"])
 
     # Spark's text writer puts a string's bytes into the file as they are.
     ordered.mapInArrow(encode, "block binary").select(F.col("block").cast("string")).write.text(folder)
@@ -172,6 +197,31 @@ def look_up(index: DataFrame, keys: DataFrame, buckets: int) -> DataFrame:
             .applyInPandas(find, "key bigint, " + ", ".join(f"{v} bigint" for v in values)))
 
 
+def read_documents(spark: SparkSession, folder: str, places: DataFrame) -> DataFrame:
+    """The ids of single documents, cut out of the token files below ``folder`` where ``places`` says.
+
+    ``places`` has key, file, offset and n_tokens, as ``look_up`` finds them in an index of these columns.
+    Returns key and ids (little-endian unsigned 32-bit integers, the end id included).  Only the files
+    that hold documents asked for are read when these are few.
+    """
+    numbers = [r["file"] for r in places.select("file").distinct().limit(FEW_FILES + 1).collect()]
+    files = spark.read.format("binaryFile")
+    if 0 < len(numbers) <= FEW_FILES:
+        files = files.option("pathGlobFilter", "part-{" + ",".join(f"{n:05d}" for n in numbers) + "}*")
+    files = files.load(folder).select(F.regexp_extract("path", r"part-(\d+)", 1).cast("bigint").alias("file"), "content")
+    asked = places.groupBy("file").agg(*[F.collect_list(c).alias(c) for c in ("key", "offset", "n_tokens")])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, keys, offsets, counts in zip(batch["content"], *(batch[c].to_pylist() for c in ("key", "offset", "n_tokens"))):
+                data = memoryview(content.as_buffer())
+                kind = f"<u{np.frombuffer(data, _HEADER, 1)[0]['width']}"
+                ids = [np.frombuffer(data, kind, n, at).astype("<u4").tobytes() for at, n in zip(offsets, counts)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(ids, pa.binary())], ["key", "ids"])
+
+    return files.join(asked, "file").drop("file").mapInArrow(cut, "key bigint, ids binary")
+
+
 def tokenize_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """Write all documents as token files and read each back through the keyed index.
 

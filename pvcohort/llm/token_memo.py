@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -49,3 +50,33 @@ class PieceMemo:
             for piece, e in zip(some, self.tokenizer.encode_batch_fast(plain, add_special_tokens=False)):
                 self.known[piece] = np.array(e.ids, self.kind).tobytes()
         return [b"".join(map(self.known.__getitem__, t)) for t in texts]
+
+
+class PieceTable:
+    """Token ids of pieces in one array, so that the ids of many pieces are gathered at once."""
+
+    def __init__(self, tokenizer, pieces: int = MEMO_PIECES):
+        self.tokenizer, self.pieces = tokenizer, pieces
+        self._empty()
+
+    def _empty(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.ids, self.ends = np.empty(1 << 16, np.uint32), np.zeros(1, np.int64)
+
+    def encode(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` each of the different UTF-8 ``pieces`` begins and ends."""
+        new = [p for p in pieces if p not in self.known]
+        if new and len(self.known) + len(new) > self.pieces:
+            self._empty()
+            new = pieces
+        for a in range(0, len(new), ENCODE_PIECES):
+            some = new[a: a + ENCODE_PIECES]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)]
+            ends = self.ends[-1] + np.cumsum([len(ids) for ids in found])
+            if ends[-1] > len(self.ids):
+                self.ids = np.concatenate([self.ids[:self.ends[-1]], np.empty(int(ends[-1]), np.uint32)])
+            self.ids[self.ends[-1]: ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
+            self.known.update(zip(some, range(len(self.ends) - 1, len(self.ends) - 1 + len(some))))
+            self.ends = np.concatenate([self.ends, ends])
+        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        return self.ends[at], self.ends[at + 1]

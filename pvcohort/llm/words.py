@@ -108,16 +108,24 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int
         a = b
 
 
-def split_words(texts: pa.Array, table: np.ndarray) -> Words:
-    """The words of each text, with their codes and byte ranges."""
+def split_words(texts: pa.Array, table: np.ndarray, cuts: tuple[np.ndarray, np.ndarray] | None = None) -> Words:
+    """The words of each text, with their codes and byte ranges.
+
+    ``cuts`` are two flags for each byte value: a word also ends between a byte with the first
+    flag and one with the second.
+    """
     data, offsets = text_bytes(texts)
     inside = (table != 0)[data]
     filled = offsets[:-1][offsets[:-1] < offsets[1:]]
     before = np.concatenate([np.zeros(1, bool), inside[:-1]]) if len(data) else inside
     before[filled] = False
+    if cuts and len(data):
+        before[1:] &= ~(cuts[0][data[:-1]] & cuts[1][data[1:]])
     starts = np.flatnonzero(inside & ~before)
     after = np.concatenate([inside[1:], np.zeros(1, bool)]) if len(data) else inside
     after[offsets[1:][offsets[:-1] < offsets[1:]] - 1] = False
+    if cuts and len(data):
+        after[:-1] &= ~(cuts[0][data[:-1]] & cuts[1][data[1:]])
     ends = np.flatnonzero(inside & ~after) + 1
     codes, a = np.empty(len(starts), np.uint64), 0
     while a < len(starts):

@@ -20,7 +20,7 @@ def test_held_out_accuracy_and_calibration(spark, data_root):
 
 def test_odd_texts(spark):
     rows = [(i, f"the cat number {i} is here", "en", 0.5) for i in range(40)] + [(i, f"die katze nummer {i} ist da", "de", 0.5) for i in range(40, 80)]
-    rows += [(80, None, "en", 0.1), (81, "", None, 0.1), (82, "123 ... _", "de", 0.1), (83, "the cat", None, 0.1), (None, "die katze " * 300_000, None, 0.1)]
+    rows += [(80, None, "en", 0.1), (81, "", None, 0.1), (82, "123 ½ ² ① ... _", "de", 0.1), (83, "the cat", None, 0.1), (None, "die katze " * 300_000, None, 0.1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double")
     model = learn_languages(docs)
     got = {r.doc_id: r.x for r in docs.select("doc_id", predicted_language(F.col("text"), model).alias("x")).collect()}

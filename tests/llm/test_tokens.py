@@ -4,11 +4,13 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from pvcohort.llm import token_files
 from pvcohort.llm.perfect_hash import PerfectHash
 from pvcohort.llm.token_counts import count_in_chunks, token_counts
-from pvcohort.llm.token_files import tokenize_documents
+from pvcohort.llm.token_files import build_index, look_up, read_documents, read_token_files, tokenize_documents, write_token_files
 from pvcohort.sources.tables import read_table
 
 ODD = ["", " ", "  a  b ", "<|endoftext|>", "a<|endoftext|> b <|startoftext|>c", "it's I'LL don't 'tis", "x" * 5000, "  a　b", "É́ ñ ß İ ǅ",
@@ -63,6 +65,19 @@ def test_token_files_with_repeated_and_null_keys(spark):
     assert tokenize_documents(docs.limit(0)).collect() == []
 
 
+def test_single_documents_are_read_at_their_places(spark, sf01, tmp_path, monkeypatch):
+    whole, docs = tokenizer("word_bpe_49k.json"), read_table(spark, sf01, "documents")
+    monkeypatch.setattr(token_files, "FILE_BYTES", 1 << 18)
+    folder = write_token_files(docs, f"{tmp_path}/ids")
+    entries = read_token_files(spark, folder).select("key", *[F.col(c).cast("bigint") for c in ("file", "offset", "n_tokens")])
+    index = build_index(entries, 3)
+    asked = docs.select(F.col("doc_id").alias("key")).where("key % 97 = 5")
+    texts = {r.doc_id: r.text for r in docs.join(asked, F.col("key") == F.col("doc_id")).collect()}
+    found = read_documents(spark, folder, look_up(index, asked.unionByName(spark.createDataFrame([(-1,)], "key long")), 3)).collect()
+    assert {r.key: np.frombuffer(r.ids, "<u4").tolist() for r in found} == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 1] for i, t in texts.items()}
+    assert len(found) == len(texts) > 5
+
+
 def test_perfect_hash_is_minimal():
     keys = np.unique(np.random.default_rng(1).integers(0, 1 << 63, 20_000, dtype=np.uint64))
     table = PerfectHash.build(keys)
