@@ -69,11 +69,15 @@ def leaf_budgets(tokens: Mapping[Path, int], total: float, weights: Mapping[Path
             size[leaf[:depth]] = size.get(leaf[:depth], 0) + n
             if depth:
                 children.setdefault(leaf[:depth - 1], set()).add(leaf[:depth])
-    budgets: dict[Path, float] = {(): min(total, size.get((), 0) * max_epochs)}
+    share = {b: (weights or {}).get(b, (size[b] / max(size[node], 1)) ** SMOOTHING) for node in children for b in children[node]}
+    # A branch can take what its children of positive weight can take together.
+    capacity = {leaf: n * max_epochs for leaf, n in tokens.items()}
+    for node in sorted(children, key=len, reverse=True):
+        capacity[node] = sum(capacity[b] for b in children[node] if share[b] > 0)
+    budgets: dict[Path, float] = {(): min(total, capacity.get((), 0))}
     for node in sorted(children, key=len):
         below = sorted(children[node], key=repr)
-        share = {b: (weights or {}).get(b, (size[b] / max(size[node], 1)) ** SMOOTHING) for b in below}
-        budgets |= fill(budgets[node], share, {b: size[b] * max_epochs for b in below})
+        budgets |= fill(budgets[node], {b: share[b] for b in below}, capacity)
     return {leaf: budgets.get(leaf, 0.0) for leaf in tokens}
 
 

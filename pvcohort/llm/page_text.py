@@ -29,8 +29,8 @@ LARGEST_COST = 1.5
 ASIDE_COST = 1.0
 
 ARTICLE = {"article", "main"}
-BLOCKS = {"address", "blockquote", "body", "caption", "dd", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3",
-          "h4", "h5", "h6", "hr", "html", "li", "ol", "p", "pre", "section", "table", "tbody", "td", "tfoot", "th",
+BLOCKS = {"address", "blockquote", "body", "caption", "dd", "details", "div", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3",
+          "h4", "h5", "h6", "hr", "html", "li", "ol", "p", "pre", "section", "summary", "table", "tbody", "td", "tfoot", "th",
           "thead", "tr", "ul"} | ARTICLE
 #: Elements that never hold article text; a header inside an article is its heading.
 ASIDE = {"aside", "button", "dialog", "fieldset", "footer", "form", "head", "header", "menu", "nav", "select"}
@@ -49,7 +49,7 @@ STATES = {"has", "hide", "no", "show", "with", "without"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 _token = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<(script|style|noscript|template|textarea|title|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>|<[!?][^>]*+>", re.S | re.I)
 _names = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _name_part = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -11,6 +11,8 @@ def test_shortage_goes_to_siblings_before_the_parents_siblings():
     weights = {("web",): 1, ("books",): 1, ("web", "a"): 1, ("web", "b"): 1}
     assert leaf_budgets(tokens, 100, weights, 1) == {("web", "a"): 40, ("web", "b"): 10, ("books", "c"): 50}
     assert leaf_budgets(tokens, 400, weights, 1) == {("web", "a"): 100, ("web", "b"): 10, ("books", "c"): 290}
+    unwanted = {("A", "a"): 0, ("A", "b"): 1, ("A",): 1, ("B",): 1}
+    assert leaf_budgets({("A", "a"): 100, ("A", "b"): 10, ("B", "c"): 100}, 100, unwanted, 1) == {("A", "a"): 0, ("A", "b"): 10, ("B", "c"): 90}
     assert fill(5, {"x": 0, "y": 1}, {"x": 9, "y": 2}) == {"x": 0, "y": 2}
 
 

@@ -65,3 +65,8 @@ def test_tag_costs_do_not_depend_on_pages_without_a_marked_article(spark):
     marked = spark.range(40).selectExpr("concat('<div>Menu</div><article><p>Text ', id, '</article>') AS html")
     others = spark.range(4000).selectExpr("concat('<p>Text ', id) AS html")
     assert learn_tag_costs(marked.unionByName(others), sample=40) == learn_tag_costs(marked, sample=40)
+
+
+def test_self_closing_and_folded_elements():
+    page = "<article><p>One <svg class='i'/>two.</p><svg viewBox='0'><path/><text>icon</text></svg><details><summary>More</summary>Words here</details><p>End</p></article>"
+    assert main_text(page, {}) == "One two.\nMore\nWords here\nEnd"
