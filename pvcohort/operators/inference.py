@@ -24,6 +24,7 @@ from pvcohort.functions.distributions import (
     t_two_sided_p,
 )
 from pvcohort.operators.order_stats import exact_quantiles_and_groups, per_group_table
+from pvcohort.operators.selection import first_rows
 
 Z975 = 1.959963984540054  # 0.975 quantile of the standard normal
 
@@ -159,16 +160,19 @@ def one_way_f(df: DataFrame, y: str, group: str) -> DataFrame:
                       F.when(df2 > 0, df2).cast("bigint").alias("df2")).withColumn("p", f_sf("f", "df1", "df2"))
 
 
-def levene(df: DataFrame, y: str, groups: Sequence[str]) -> DataFrame:
+def levene(df: DataFrame, y: str, groups: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """Median-centred Levene (Brown-Forsythe) test: the one-way F of |y - group median|.
 
     Exact group medians are joined back (one row per group) and the deviations go through
-    ``one_way_f``.  Returns w, df1, df2, p.
+    ``one_way_f``.  ``counts`` may hold the same values counted by group (see ``count_values``), which
+    saves the medians a pass over the rows.  Returns w, df1, df2, p.
     """
     src = _nonnull(df, y)
     key = "_cell"
-    src = src.withColumn(key, F.to_json(F.struct(*groups)))
-    med, cells = exact_quantiles_and_groups(src, [key], y, {"_median": 0.5})
+    cell = F.to_json(F.struct(*groups))
+    src = src.withColumn(key, cell)
+    med, cells = exact_quantiles_and_groups(src if counts is None else counts.withColumn(key, cell), [key], y, {"_median": 0.5},
+                                            None if counts is None else "cnt")
     dev = src.join(per_group_table(med.select(key, "_median"), cells), key) \
         .withColumn("_z", F.abs(F.col(y) - F.col("_median")))
     r = one_way_f(dev, "_z", key)
@@ -255,8 +259,6 @@ _SW_C5 = (-1.5861, -0.31082, -0.083751, 0.0038915)
 _SW_C6 = (-0.4803, -0.082676, 0.0030302)
 
 
-SAMPLE_PARTS = 64
-
 
 def _poly(coefs, x: Column) -> Column:
     acc = F.lit(coefs[-1])
@@ -273,16 +275,10 @@ def shapiro_wilk(
     Rows tying on ``order_by`` are taken in ascending value order, so the sample does not
     depend on how ties happen to be stored.
 
-    Each group is first cut to ``max_n`` rows in each of SAMPLE_PARTS parts, so that a task only
-    ever sorts a part of a group or what the parts have left; the normal scores and
-    coefficients are then window aggregates over those bounded groups.
+    The sample is selected task by task (see ``first_rows``), so no task sorts a whole group; the
+    normal scores and coefficients are then window aggregates over groups of at most ``max_n`` rows.
     """
-    part = F.pmod(F.xxhash64(order_by, col), F.lit(SAMPLE_PARTS))
-    in_part = Window.partitionBy(*by, "_part").orderBy(order_by, col)
-    src = (_nonnull(df, col).withColumn("_part", part).withColumn("_rn", F.row_number().over(in_part))
-           .where(F.col("_rn") <= max_n).drop("_part", "_rn"))
-    first = Window.partitionBy(*by).orderBy(order_by, col)
-    sample = src.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") <= max_n)
+    sample = first_rows(_nonnull(df, col).select(*by, order_by, col), by, [order_by, col], max_n)
     g = Window.partitionBy(*by)
     ranked = (sample.withColumn("i", F.row_number().over(Window.partitionBy(*by).orderBy(col)))
               .withColumn("n", F.count(F.lit(1)).over(g)))

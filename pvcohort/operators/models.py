@@ -9,8 +9,8 @@
   k x k normal equations are solved on the driver, the only data to reach it.
 * Residual diagnostics are a second pass with the coefficients as literals.
 
-Cell and coefficient tables are bounded by the number of factor levels and parameters;
-``MAX_CELLS`` guards that bound.
+Tables of up to ``LOCAL_CELLS`` factor cells are fitted on the driver; the nested fits of larger ones,
+with 100,000 levels and more, run as tasks over the cell table (``sparse_models``).
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,8 +29,10 @@ from pvcohort.functions import numeric
 from pvcohort.functions.distributions import f_sf, studentized_range_quantile, studentized_range_sf, t_two_sided_p
 from pvcohort.operators.inference import levene, normality_k2, with_k2
 from pvcohort.operators.order_stats import per_group_table
+from pvcohort.operators.sparse_models import additive_fit
+from pvcohort.session import cut_lineage
 
-MAX_CELLS = 10_000
+LOCAL_CELLS = 10_000
 
 ANOVA_SCHEMA = T.StructType([
     T.StructField("term", T.StringType()), T.StructField("df", T.DoubleType()),
@@ -50,16 +52,10 @@ def complete_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def cell_moments(df: DataFrame, y: str, factors: Sequence[str]) -> pd.DataFrame:
-    """Count, mean and within-cell SS of ``y`` per factor cell, as a small pandas frame."""
-    rows = (df.groupBy(*factors)
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"),
-                 (F.var_pop(y) * F.count(F.lit(1))).alias("ss"))
-            .limit(MAX_CELLS + 1).collect())
-    if len(rows) > MAX_CELLS:
-        raise ValueError(f"more than {MAX_CELLS} factor cells; ANOVA expects categorical factors")
-    pdf = pd.DataFrame([r.asDict() for r in rows], columns=[*factors, "n", "mean", "ss"])
-    return pdf.sort_values(list(factors)).reset_index(drop=True)
+def cell_moments(df: DataFrame, y: str, factors: Sequence[str]) -> DataFrame:
+    """Count, mean and within-cell sum of squares of ``y`` per factor cell."""
+    return df.groupBy(*factors).agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean"),
+                                    (F.var_pop(y) * F.count(F.lit(1))).alias("ss"))
 
 
 def _design(cells: pd.DataFrame, terms: Sequence[tuple[str, ...]], levels: dict[str, list]) -> np.ndarray:
@@ -95,6 +91,30 @@ def _rss(cells, terms, levels):
     return float(cells["ss"].sum()) + fit, rank
 
 
+def _two_way_fits(df: DataFrame, y: str, a: str, b: str) -> dict[str, tuple[float, int]]:
+    """Residual sum of squares and rank of the models with no factor, ``a``, ``b``, both (``a+b``) and all cells,
+    and the number of rows (``n``)."""
+    table = cut_lineage(cell_moments(df, y, [a, b]))
+    if table.count() <= LOCAL_CELLS:
+        cells = table.toPandas().sort_values([a, b]).reset_index(drop=True)
+        levels = {f: sorted(cells[f].unique().tolist()) for f in (a, b)}
+        terms = {"none": [], "a": [(a,)], "b": [(b,)], "a+b": [(a,), (b,)], "cells": [(a,), (b,), (a, b)]}
+        return {name: _rss(cells, t, levels) for name, t in terms.items()} | {"n": (float(cells["n"].sum()), 0)}
+    total = table.agg(F.sum("n").alias("n"), F.sum("ss").alias("ss"), F.count(F.lit(1)).alias("cells"),
+                      (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean")).first()
+    shifted = table.withColumn("mean", F.col("mean") - total["mean"])  # keeps the squares small
+
+    def around_means(*by: str) -> tuple[float, int]:
+        groups = shifted.groupBy(*by).agg(F.sum(F.col("n") * F.col("mean") ** 2).alias("squares"),
+                                          F.sum(F.col("n") * F.col("mean")).alias("sum"), F.sum("n").alias("n"))
+        r = groups.agg(F.sum(F.col("squares") - F.col("sum") ** 2 / F.col("n")).alias("ss"), F.count(F.lit(1)).alias("k")).first()
+        return total["ss"] + r["ss"], r["k"]
+
+    both, rank = additive_fit(table, a, b)
+    return {"none": around_means(), "a": around_means(a), "b": around_means(b), "a+b": (total["ss"] + both, rank),
+            "cells": (total["ss"], total["cells"]), "n": (float(total["n"]), 0)}
+
+
 def _anova_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """Rows (term, df, ss) -> the ANOVA table with mean squares, F against the last
     (residual) row and its upper-tail p."""
@@ -115,35 +135,35 @@ def _anova_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 def anova_one_way(df: DataFrame, y: str, factor: str) -> DataFrame:
     """One-way ANOVA table: the factor row and the Residual row."""
     src = complete_rows(df, [y, factor])
-    cells = cell_moments(src, y, [factor])
-    n_total = float(cells["n"].sum())
-    g = len(cells)
-    grand = float((cells["n"] * cells["mean"]).sum() / n_total) if n_total else 0.0
-    between = float((cells["n"] * (cells["mean"] - grand) ** 2).sum())
-    within = float(cells["ss"].sum())
-    return _anova_frame(df.sparkSession, [(factor, g - 1, between), ("Residual", n_total - g, within)])
+    grand = F.lit(src.agg(F.avg(y)).first()[0])
+    r = cell_moments(src, y, [factor]).agg(F.count(F.lit(1)).alias("g"), F.sum("n").alias("n"), F.sum("ss").alias("within"),
+                                           F.sum(F.col("n") * (F.col("mean") - grand) ** 2).alias("between")).first()
+    n, within, between = (float(r[c] or 0) for c in ("n", "within", "between"))
+    return _anova_frame(df.sparkSession, [(factor, r["g"] - 1, between), ("Residual", n - r["g"], within)])
 
 
 def anova_two_way(df: DataFrame, y: str, a: str, b: str, typ: int = 1) -> DataFrame:
     """Two-way ANOVA with interaction: sequential (type 1, ``a`` first) or each main effect
     adjusted for the other (type 2).  Rows a, b, a:b and Residual."""
-    src = complete_rows(df, [y, a, b])
-    cells = cell_moments(src, y, [a, b])
-    levels = {f: sorted(cells[f].unique().tolist()) for f in (a, b)}
-    r0, k0 = _rss(cells, [], levels)
-    ra, ka = _rss(cells, [(a,)], levels)
-    rb, kb = _rss(cells, [(b,)], levels)
-    rab, kab = _rss(cells, [(a,), (b,)], levels)
-    rfull, kfull = _rss(cells, [(a,), (b,), (a, b)], levels)
-    n_total = float(cells["n"].sum())
-    if typ == 1:
-        rows = [(a, ka - k0, r0 - ra), (b, kab - ka, ra - rab)]
-    elif typ == 2:
-        rows = [(a, kab - kb, rb - rab), (b, kab - ka, ra - rab)]
-    else:
+    if typ not in (1, 2):
         raise ValueError("typ must be 1 or 2")
-    rows += [(f"{a}:{b}", kfull - kab, rab - rfull), ("Residual", n_total - kfull, rfull)]
-    return _anova_frame(df.sparkSession, rows)
+    fits = _two_way_fits(complete_rows(df, [y, a, b]), y, a, b)
+    r0, k0 = fits["none"] if typ == 1 else fits["b"]
+    r1, k1 = fits["a"] if typ == 1 else fits["a+b"]
+    (ra, ka), (rab, kab), (rfull, kfull) = fits["a"], fits["a+b"], fits["cells"]
+    return _anova_frame(df.sparkSession, [(a, k1 - k0, r0 - r1), (b, kab - ka, ra - rab), (f"{a}:{b}", kfull - kab, rab - rfull),
+                                          ("Residual", fits["n"][0] - kfull, rfull)])
+
+
+def anova_additive(df: DataFrame, y: str, a: str, b: str) -> DataFrame:
+    """Two factors without interaction, each adjusted for the other, with any number of levels.
+
+    Rows a, b and Residual.  Levels that no chain of shared rows connects count as the data have them: the
+    model's rank is the number of levels less the number of such parts.
+    """
+    fits = _two_way_fits(complete_rows(df, [y, a, b]), y, a, b)
+    (ra, ka), (rb, kb), (rab, kab) = fits["a"], fits["b"], fits["a+b"]
+    return _anova_frame(df.sparkSession, [(a, kab - kb, rb - rab), (b, kab - ka, ra - rab), ("Residual", fits["n"][0] - kab, rab)])
 
 
 def with_cell_fit(df: DataFrame, y: str, factors: Sequence[str]) -> DataFrame:
@@ -158,11 +178,11 @@ def with_cell_fit(df: DataFrame, y: str, factors: Sequence[str]) -> DataFrame:
             .withColumn("residual", F.col(y) - F.col("fitted")))
 
 
-def anova_assumptions(df: DataFrame, y: str, factors: Sequence[str]) -> DataFrame:
+def anova_assumptions(df: DataFrame, y: str, factors: Sequence[str], counts: DataFrame | None = None) -> DataFrame:
     """Two rows: median-centred Levene over the factor cells and D'Agostino-Pearson K2 of
-    the cell-mean residuals."""
+    the cell-mean residuals.  ``counts`` as in ``levene``."""
     src = complete_rows(df, [y, *factors])
-    lev = levene(src, y, factors).select(F.lit("levene").alias("test"), F.col("w").alias("statistic"), "p")
+    lev = levene(src, y, factors, counts).select(F.lit("levene").alias("test"), F.col("w").alias("statistic"), "p")
     res = with_cell_fit(src, y, factors)
     k2 = normality_k2(res, "residual").select(F.lit("normality").alias("test"), F.col("k2").alias("statistic"), "p")
     return lev.unionByName(k2)
@@ -174,23 +194,18 @@ def tukey_hsd(df: DataFrame, y: str, factor: str, alpha: float = 0.05) -> DataFr
     Levels are sorted; meandiff = mean(group2) - mean(group1); p_adj is the studentized
     range tail of |meandiff| / se on (g, N - g); the interval uses its 1 - alpha quantile.
     """
-    src = complete_rows(df, [y, factor])
-    cells = cell_moments(src, y, [factor])
-    g = len(cells)
-    n_total = float(cells["n"].sum())
-    dfe = n_total - g
-    mse = float(cells["ss"].sum()) / dfe if dfe > 0 else float("nan")
-    pairs = []
-    lv = cells.to_dict("records")
-    for i in range(g):
-        for j in range(i + 1, g):
-            a, b = lv[i], lv[j]
-            diff = float(b["mean"] - a["mean"])
-            se = math.sqrt(mse / 2.0 * (1.0 / a["n"] + 1.0 / b["n"])) if dfe > 0 else float("nan")
-            pairs.append((str(a[factor]), str(b[factor]), diff, se))
-    schema = "group1 string, group2 string, meandiff double, se double"
-    spark = df.sparkSession
-    frame = spark.createDataFrame(pairs, schema).withColumn("k", F.lit(float(g))).withColumn("dfe", F.lit(dfe))
+    cells = cut_lineage(cell_moments(complete_rows(df, [y, factor]), y, [factor])
+                        .select(F.col(factor).cast("string").alias("level"), "n", "mean", "ss",
+                                F.row_number().over(Window.orderBy(factor)).alias("i")))
+    r = cells.agg(F.count(F.lit(1)).alias("g"), F.sum("n").alias("n"), F.sum("ss").alias("ss")).first()
+    g, dfe = r["g"], float((r["n"] or 0) - r["g"])
+    mse = F.lit(r["ss"] / dfe if dfe > 0 else None).cast("double")
+    first = cells.where(F.col("i") < g).select(F.col("level").alias("group1"), F.col("n").alias("n1"), F.col("mean").alias("mean1"),
+                                               F.explode(F.sequence(F.col("i") + 1, F.lit(g).cast("int"))).alias("i"))
+    frame = (first.join(cells.select("i", F.col("level").alias("group2"), F.col("n").alias("n2"), F.col("mean").alias("mean2")), "i")
+             .select("group1", "group2", (F.col("mean2") - F.col("mean1")).alias("meandiff"),
+                     F.sqrt(mse / 2.0 * (1.0 / F.col("n1") + 1.0 / F.col("n2"))).alias("se"))
+             .withColumn("k", F.lit(float(g))).withColumn("dfe", F.lit(dfe)))
     q = F.try_divide(F.abs(F.col("meandiff")), F.col("se"))  # NULL when no group varies
     frame = (frame.withColumn("p_adj", F.when(q.isNotNull(), F.least(F.lit(1.0), studentized_range_sf(q, F.col("k"), F.col("dfe")))))
              .withColumn("_qcrit", studentized_range_quantile(F.lit(1.0 - alpha), F.col("k"), F.col("dfe"))))
@@ -343,20 +358,28 @@ def durbin_watson(residuals: DataFrame, order_by: str, partitions: int | None =
 def ols_summary(df: DataFrame, fit: OlsFit, order_by: str = "primaryid") -> DataFrame:
     """Goodness of fit and residual diagnostics: R2, adjusted R2, F and p, log-likelihood,
     AIC, BIC, residual skew and kurtosis, omnibus K2, Jarque-Bera, Durbin-Watson (residuals
-    in ``order_by`` order) and the condition number of the uncentred X'X."""
+    in ``order_by`` order) and the condition number of the uncentred X'X.
+
+    Where the outcome is constant or fitted exactly, what divides by its variance or by the
+    residuals' is NULL.
+    """
     spark = df.sparkSession
     n, k, rss, tss = fit.n, fit.k, fit.rss, fit.tss
     res = ols_residuals(df, fit, keep=[order_by])
     mom = res.agg(F.skewness("residual").alias("skew"), (F.kurtosis("residual") + 3.0).alias("kurt")).first()
-    skew, kurt = float(mom["skew"]), float(mom["kurt"])
-    dw = durbin_watson(res, order_by)
-    r2 = 1.0 - rss / tss if tss > 0 else float("nan")
-    adj = 1.0 - (n - 1) / (n - k) * (1.0 - r2)
-    fstat = ((tss - rss) / (k - 1)) / (rss / (n - k)) if rss > 0 else float("nan")
-    ll = -(n / 2.0) * (math.log(2 * math.pi * rss / n) + 1.0)
     eig = np.linalg.eigvalsh(fit.xtx)
-    row = (n, r2, adj, fstat, ll, 2 * k - 2 * ll, k * math.log(n) - 2 * ll, skew, kurt,
-           n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0), dw, float(math.sqrt(eig.max() / eig.min())))
+    r2 = adj = fstat = ll = jb = skew = kurt = dw = None
+    if tss > 0:
+        r2 = 1.0 - rss / tss
+        adj = 1.0 - (n - 1) / (n - k) * (1.0 - r2)
+    if rss > 0 and mom["skew"] is not None:
+        fstat = ((tss - rss) / (k - 1)) / (rss / (n - k))
+        ll = -(n / 2.0) * (math.log(2 * math.pi * rss / n) + 1.0)
+        skew, kurt = float(mom["skew"]), float(mom["kurt"])
+        jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
+        dw = durbin_watson(res, order_by)
+    row = (n, r2, adj, fstat, ll, None if ll is None else 2 * k - 2 * ll, None if ll is None else k * math.log(n) - 2 * ll,
+           skew, kurt, jb, dw, float(math.sqrt(eig.max() / eig.min())))
     frame = spark.createDataFrame([row], "n bigint, r2 double, adj_r2 double, f double, log_lik double, "
                                          "aic double, bic double, skew double, kurtosis double, jb double, "
                                          "durbin_watson double, cond_no double")

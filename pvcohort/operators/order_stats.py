@@ -48,8 +48,17 @@ def per_group_table(table: DataFrame, entries: int) -> DataFrame:
     return F.broadcast(table) if entries <= MAX_BROADCAST_ENTRIES else table
 
 
+def count_values(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """The distinct non-NULL values of each group with their number of rows, ``cnt``.
+
+    The functions of this module take such a table in place of the rows when ``count`` names its
+    column, also with fewer ``by`` columns, so that a column is aggregated once for all its statistics.
+    """
+    return df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def ranked_values(
-    df: DataFrame, by: Sequence[str], value: str, max_values_per_task: int = MAX_VALUES_PER_TASK
+    df: DataFrame, by: Sequence[str], value: str, max_values_per_task: int = MAX_VALUES_PER_TASK, count: str | None = None
 ) -> DataFrame:
     """One row per distinct non-NULL (group, value): ``cnt`` rows, ``start`` the number of
     smaller values in the group (0-based position of its first copy) and ``n`` the group's
@@ -60,15 +69,15 @@ def ranked_values(
     distinct values are first cut into ranges so that each window partition stays under
     the limit.
     """
-    return ranked_values_and_groups(df, by, value, max_values_per_task)[0]
+    return ranked_values_and_groups(df, by, value, max_values_per_task, count)[0]
 
 
 def ranked_values_and_groups(
-    df: DataFrame, by: Sequence[str], value: str, max_values_per_task: int = MAX_VALUES_PER_TASK
+    df: DataFrame, by: Sequence[str], value: str, max_values_per_task: int = MAX_VALUES_PER_TASK, count: str | None = None
 ) -> tuple[DataFrame, int]:
     """``ranked_values`` and the number of groups, both from the same check aggregate."""
     src, keys = _groups(df.where(F.col(value).isNotNull()), by)
-    vc = src.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    vc = src.groupBy(*keys, value).agg((F.sum(count) if count else F.count(F.lit(1))).alias("cnt"))
     check = vc.groupBy(*keys).agg(F.count(F.lit(1)).alias("d")).agg(
         F.max("d").alias("widest"), F.count(F.lit(1)).alias("groups")).first()
     widest, groups = check["widest"] or 0, check["groups"]
@@ -126,27 +135,27 @@ def quantiles_of_ranked(rv: DataFrame, keys: Sequence[str], value: str, probs: M
 
 
 def exact_quantiles(
-    df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float]
+    df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float], count: str | None = None
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per ``by`` group."""
-    return exact_quantiles_and_groups(df, by, value, probs)[0]
+    return exact_quantiles_and_groups(df, by, value, probs, count)[0]
 
 
 def exact_quantiles_and_groups(
-    df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float]
+    df: DataFrame, by: Sequence[str], value: str, probs: Mapping[str, float], count: str | None = None
 ) -> tuple[DataFrame, int]:
     """``exact_quantiles`` and its number of groups (rows), known before it runs."""
     keys = list(by) if by else [_ALL]
-    rv, groups = ranked_values_and_groups(df, by, value)
+    rv, groups = ranked_values_and_groups(df, by, value, count=count)
     q = quantiles_of_ranked(rv, keys, value, probs)
     return (q if by else q.drop(_ALL)), groups
 
 
-def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median") -> DataFrame:
-    return exact_quantiles(df, by, value, {name: 0.5})
+def exact_median(df: DataFrame, by: Sequence[str], value: str, name: str = "median", count: str | None = None) -> DataFrame:
+    return exact_quantiles(df, by, value, {name: 0.5}, count)
 
 
-def boxplot_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def boxplot_stats(df: DataFrame, by: Sequence[str], value: str, count: str | None = None) -> DataFrame:
     """Quartiles, whiskers (most extreme values within 1.5 IQR of the box) and the values
     outside the whiskers in ascending order, repeats kept.
 
@@ -156,7 +165,7 @@ def boxplot_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     expanded only in the final one-row-per-group result.
     """
     keys = list(by) if by else [_ALL]
-    rv, groups = ranked_values_and_groups(df, by, value)
+    rv, groups = ranked_values_and_groups(df, by, value, count=count)
     q = quantiles_of_ranked(rv, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     x = rv.drop("n").join(per_group_table(q, groups), keys)
     iqr = F.col("q3") - F.col("q1")
@@ -174,11 +183,11 @@ def boxplot_stats(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
                       "n_outliers", outliers.alias("outliers"))
 
 
-def positions(df: DataFrame, value: str, chunk: int = 1 << 16) -> DataFrame:
+def positions(df: DataFrame, value: str, chunk: int = 1 << 16, count: str | None = None) -> DataFrame:
     """Every non-NULL value with its 1-based position ``i`` in ascending order (equal values
     take consecutive positions).  Values repeated more than ``chunk`` times are expanded
     in chunks spread over tasks, so no task builds one huge array."""
-    rv = ranked_values(df, [], value)
+    rv = ranked_values(df, [], value, count=count)
     chunks = rv.select(value, "cnt", "start",
                        F.explode(F.sequence(F.lit(0), F.floor((F.col("cnt") - 1) / chunk).cast("bigint"))).alias("chunk"))
     chunks = chunks.repartition(value, "chunk")
@@ -187,18 +196,20 @@ def positions(df: DataFrame, value: str, chunk: int = 1 << 16) -> DataFrame:
     return chunks.select(F.explode(F.sequence(first, last)).alias("i"), value)
 
 
-def qq_points(df: DataFrame, value: str, name: str = "value") -> DataFrame:
+def qq_points(df: DataFrame, value: str, name: str = "value", counts: DataFrame | None = None) -> DataFrame:
     """Normal Q-Q points: position ``i``, the value, the normal quantile of i/(n + 1) and
     the reference line mean + population SD * quantile.
 
-    The three moments are one aggregated row, read once and used as literals.
+    The three moments are one aggregated row, read once and used as literals.  ``counts`` may hold the
+    same values counted (see ``count_values``).
     """
     src = df.where(F.col(value).isNotNull())
     m = src.agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
                 F.stddev_pop(value).alias("sd")).first()
     n, mean, sd = int(m["n"]), m["mean"], m["sd"]
     theo = normal_quantile(F.col("i") / F.lit(float(n + 1)))
-    pts = positions(src, value).select(F.col("i").cast("bigint").alias("i"),
+    ranked = positions(src, value) if counts is None else positions(counts, value, count="cnt")
+    pts = ranked.select(F.col("i").cast("bigint").alias("i"),
                                        F.col(value).cast("double").alias(name),
                                        theo.alias("theoretical"))
     line = (F.lit(mean) + F.lit(sd) * F.col("theoretical")) if n else F.lit(None).cast("double")

@@ -13,18 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def stage_counts(named_frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Row count after each named stage, one row per stage in the given order."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-        for name, df in named_frames
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def table_profile(spark: SparkSession, named_frames: Sequence[tuple[str, DataFrame]]) -> DataFrame:
     """One row per column of each table: name, 1-based position, type and table row count.
 

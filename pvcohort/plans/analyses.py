@@ -7,13 +7,17 @@ or model parameter) are ever collected.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvcohort.functions.distributions import t_quantile, t_two_sided_p
 from pvcohort.operators import charts, inference, models
+from pvcohort.operators.missing_predictor import regression_with_missing
 from pvcohort.operators.order_stats import boxplot_stats, qq_points
-from pvcohort.plans.build import shared_cohort
+from pvcohort.operators.ranks import rank_tests
+from pvcohort.plans.build import shared_cohort, shared_values
 from pvcohort.spec import DEFAULT_SPEC
 
 REFERENCE_AGE = 60.0
@@ -95,7 +99,8 @@ def age_shapiro_wilk_by_drug(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_levene_ozempic_trulicity(spark: SparkSession, folder: str) -> DataFrame:
-    return inference.levene(_drug(spark, folder, "OZEMPIC", "TRULICITY"), "age_years", ["drugname"])
+    two = F.col("drugname").isin("OZEMPIC", "TRULICITY")
+    return inference.levene(shared_cohort(spark, folder).where(two), "age_years", ["drugname"], shared_values(spark, folder, "age_years").where(two))
 
 
 def age_welch_ozempic_trulicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,11 +114,12 @@ def age_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_qq_points(spark: SparkSession, folder: str) -> DataFrame:
-    return qq_points(_drug(spark, folder, "OZEMPIC"), "age_years", "value")
+    ages = shared_values(spark, folder, "age_years").where("drugname = 'OZEMPIC'")
+    return qq_points(_drug(spark, folder, "OZEMPIC"), "age_years", "value", ages)
 
 
 def age_boxplot_by_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return boxplot_stats(shared_cohort(spark, folder), ["drugname"], "age_years")
+    return boxplot_stats(shared_values(spark, folder, "age_years"), ["drugname"], "age_years", "cnt")
 
 
 # ---------------------------------------------------------------- nausea (questions 3 and 4)
@@ -151,7 +157,7 @@ def weight_tukey_hsd(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weight_anova_assumptions(spark: SparkSession, folder: str) -> DataFrame:
-    return models.anova_assumptions(_weights(spark, folder), "weight_kg", ["drugname"])
+    return models.anova_assumptions(_weights(spark, folder), "weight_kg", ["drugname"], shared_values(spark, folder, "weight_kg"))
 
 
 def weight_residuals_vs_fitted(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,7 +170,7 @@ def weight_residual_qq(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weight_boxplot_by_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return boxplot_stats(_weights(spark, folder), ["drugname"], "weight_kg")
+    return boxplot_stats(shared_values(spark, folder, "weight_kg"), ["drugname"], "weight_kg", "cnt")
 
 
 # ---------------------------------------------------------------- reactions (question 7)
@@ -183,7 +189,8 @@ def reactions_tukey_by_drug(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reactions_anova_assumptions(spark: SparkSession, folder: str) -> DataFrame:
-    return models.anova_assumptions(shared_cohort(spark, folder), "num_reactions", ["drugname", "sex"])
+    return models.anova_assumptions(shared_cohort(spark, folder), "num_reactions", ["drugname", "sex"],
+                                    shared_values(spark, folder, "num_reactions"))
 
 
 def reactions_residuals_vs_fitted(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,9 +204,20 @@ def reactions_residual_qq(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reactions_boxplot_by_drug_sex(spark: SparkSession, folder: str) -> DataFrame:
-    c = shared_cohort(spark, folder).withColumn("grp", F.concat_ws("_", "drugname", "sex"))
-    return boxplot_stats(c.withColumn("num_reactions", F.col("num_reactions").cast("double")), ["grp"],
-                         "num_reactions")
+    c = shared_values(spark, folder, "num_reactions").withColumn("grp", F.concat_ws("_", "drugname", "sex"))
+    return boxplot_stats(c.withColumn("num_reactions", F.col("num_reactions").cast("double")), ["grp"], "num_reactions", "cnt")
+
+
+def rank_tests_by_drug(spark: SparkSession, folder: str) -> DataFrame:
+    """Do age, weight and reaction count differ by drug?  Tests on ranks, which need no normal data."""
+    measures = ["age_years", "weight_kg", "num_reactions"]
+    values = [shared_values(spark, folder, c).select(F.lit(c).alias("measure"), "drugname", F.col(c).cast("double").alias("value"), "cnt")
+              for c in measures]
+    counted = reduce(DataFrame.unionByName, values).groupBy("measure", "drugname", "value").agg(F.sum("cnt").alias("cnt"))
+    tests = rank_tests(counted, "measure", "drugname")
+    every = spark.createDataFrame([(m, "all") for m in measures], "measure string, comparison string")  # also without any value
+    return (tests.join(F.broadcast(every), ["measure", "comparison"], "full")
+            .select("measure", "comparison", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "statistic", "p"))
 
 
 # ---------------------------------------------------------------- regression (question 5)
@@ -231,6 +249,14 @@ def reaction_count_log_regression(spark: SparkSession, folder: str) -> DataFrame
     return models.ols_coefficients(spark, fit)
 
 
+def reaction_regression_all_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """The regression with the cases that have no weight, next to the estimates from complete cases."""
+    design = {name: c for name, c in regression_design().items() if name != "weight_kg"}
+    rows = models.complete_rows(shared_cohort(spark, folder), [c for c in REGRESSION_COLUMNS if c != "weight_kg"])
+    complete = reaction_count_regression(spark, folder).select("term", F.col("estimate").alias("complete_estimate"))
+    return regression_with_missing(rows, "num_reactions", design, "weight_kg").join(complete, "term")
+
+
 def reaction_regression_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
     rows, fit = _regression(spark, folder)
     return models.ols_summary(rows, fit, "primaryid")
@@ -241,6 +267,11 @@ def reaction_regression_residuals(spark: SparkSession, folder: str) -> DataFrame
     return models.ols_residuals(rows, fit, ["primaryid"])
 
 
+def regression_residual_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """The regression's cloud of fitted values and residuals, as counts on a grid of 30 by 30 bins."""
+    return charts.density_grid(reaction_regression_residuals(spark, folder), "fitted", "residual", 30)
+
+
 def coefficient_forest(spark: SparkSession, folder: str) -> DataFrame:
     return charts.coefficient_forest(reaction_count_regression(spark, folder), COEFFICIENT_LABELS)
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from pvcohort.operators import cohort as C
+from pvcohort.operators.order_stats import count_values
 from pvcohort.session import path_state
 from pvcohort.sources.tables import read_report_tables, table_path
 from pvcohort.spec import DEFAULT_SPEC, CohortSpec
@@ -70,6 +71,20 @@ def shared_cohort(spark: SparkSession, folder: str, spec: CohortSpec = DEFAULT_S
     return spark.table(name)
 
 
+def shared_values(spark: SparkSession, folder: str, column: str, spec: CohortSpec = DEFAULT_SPEC) -> DataFrame:
+    """The distinct values of a cohort column by drug and sex with their number of rows, ``cnt``.
+
+    Counted once per session and shared like the cohort itself: medians, quantiles, box plots, Q-Q points
+    and rank tests of a study all start from this table.
+    """
+    cohort, name = shared_cohort(spark, folder, spec), f"{_view_name(folder, spec)}_{column}"
+    if not spark.catalog.tableExists(name):
+        count_values(cohort, ["drugname", "sex"], column).createOrReplaceTempView(name)
+        spark.catalog.cacheTable(name)
+        _shared[_place(spark, folder)][1].add(name)
+    return spark.table(name)
+
+
 #: For each session and folder: the raw tables' state and the cohort views built from it.
 _shared: dict[tuple[str, str], tuple[list, set[str]]] = {}
 

@@ -8,14 +8,17 @@ Reference SQL constants state the same results in DuckDB SQL over the raw tables
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pvcohort.functions.text import normalize_code
+from pvcohort.operators import attrition
 from pvcohort.operators import cohort as C
 from pvcohort.operators import summaries as S
 from pvcohort.operators.order_stats import exact_median
-from pvcohort.plans.build import case_cohort, cohort_steps, shared_cohort
+from pvcohort.plans.build import case_cohort, cohort_steps, shared_cohort, shared_values
 from pvcohort.session import output_dir, source_tag
 from pvcohort.sources.sinks import materialize_table
 from pvcohort.sources.tables import read_report_tables, read_table
@@ -141,22 +144,21 @@ def weight_missingness_by_drug(spark: SparkSession, folder: str) -> DataFrame:
     return S.missingness(shared_cohort(spark, folder), "drugname", "weight_kg")
 
 
-def describe_by(df: DataFrame, by: list[str], col: str) -> DataFrame:
-    """Count, mean, sample SD, exact median, min and max of ``col`` per group."""
-    src = df.where(F.col(col).isNotNull())
-    base = src.groupBy(*by).agg(
+def describe_by(df: DataFrame, by: list[str], col: str, values: DataFrame) -> DataFrame:
+    """Count, mean, sample SD, exact median, min and max of ``col`` per group; ``values`` has its values counted."""
+    base = df.where(F.col(col).isNotNull()).groupBy(*by).agg(
         F.count(F.lit(1)).alias("count"), F.avg(col).alias("mean"), F.stddev_samp(col).alias("std"),
         F.min(col).cast("double").alias("min"), F.max(col).cast("double").alias("max"))
-    med = exact_median(src, by, col).select(*by, "median")
+    med = exact_median(values, by, col, count="cnt").select(*by, "median")
     return base.join(med, by).select(*by, "count", "mean", "std", "median", "min", "max")
 
 
 def weight_describe_by_drug(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_by(shared_cohort(spark, folder), ["drugname"], "weight_kg")
+    return describe_by(shared_cohort(spark, folder), ["drugname"], "weight_kg", shared_values(spark, folder, "weight_kg"))
 
 
 def reactions_describe_by_drug_sex(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_by(shared_cohort(spark, folder), ["drugname", "sex"], "num_reactions")
+    return describe_by(shared_cohort(spark, folder), ["drugname", "sex"], "num_reactions", shared_values(spark, folder, "num_reactions"))
 
 
 def approx_age_quartiles_by_drug(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,15 +205,13 @@ def latest_version_per_case(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows after each cleaning stage, from raw lines to the cohort."""
-    s = cohort_steps(spark, folder)
-    ps_all = s.drug.where(normalize_code("role_cod") == DEFAULT_SPEC.suspect_role)
-    single = ps_all.groupBy("primaryid").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") == 1)
-    reac_clean = C.normalized_reactions(s.reac).distinct()
-    return S.stage_counts([
-        ("demo_all", s.demo), ("demo_final", s.demographics), ("drug_all", s.drug), ("drug_ps", ps_all),
-        ("single_ps_cases", single), ("drug_final", s.exposures), ("reac_all", s.reac),
-        ("reac_clean", reac_clean), ("reac_final", s.reactions), ("cohort", s.cohort)])
+    """Rows after each cleaning stage, from raw lines to the cohort, in one pass over each raw table."""
+    return attrition.stage_counts(attrition.report_stages(read_report_tables(spark, folder)))
+
+
+def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each report that suspects a target drug is in the cohort or isn't."""
+    return attrition.report_outcomes(attrition.report_stages(read_report_tables(spark, folder)))
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -322,6 +322,35 @@ def unit_code_audit(spark: SparkSession, folder: str) -> DataFrame:
                          F.coalesce(known, F.lit(False)).alias("convertible"), "n")
 
 
+# ---------------------------------------------------------------- labels
+
+
+def _labels(df: DataFrame, section: str, item: Column, shown: dict[str, tuple[str, str]]) -> DataFrame:
+    """One row per row of ``df`` and entry of ``shown``: statistic -> (column, printf pattern)."""
+    cells = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("statistic"), F.when(F.col(c).isNotNull(), F.format_string(pattern, F.col(c))).alias("label"))
+        for name, (c, pattern) in shown.items()]))
+    return df.select(F.lit(section).alias("section"), item.alias("item"), cells.alias("cell")).select("section", "item", "cell.*")
+
+
+def report_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels of the bar charts and the rounded descriptive tables: one row per section, item and statistic.
+
+    Whole numbers are printed plainly, percents with one decimal and other figures with three.  A NULL
+    figure keeps its row with a NULL label.
+    """
+    described = {"count": ("count", "%d")} | {c: (c, "%.3f") for c in ("mean", "std", "median", "min", "max")}
+    events = S.top_k(cohort_steps(spark, folder).reactions, "pt", 10, "n")
+    parts = [
+        _labels(cases_per_drug(spark, folder), "cases", F.col("drugname"), {"n": ("n", "%d")}),
+        _labels(events, "events", F.col("pt"), {"n": ("n", "%d")}),
+        _labels(nausea_percent_by_drug_levels(spark, folder), "nausea", F.col("drugname"), {"percent": ("percent", "%.1f%%")}),
+        _labels(weight_describe_by_drug(spark, folder), "weight", F.col("drugname"), described),
+        _labels(reactions_describe_by_drug_sex(spark, folder), "reactions", F.concat_ws("_", "drugname", "sex"), described),
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 # DuckDB SQL over the raw tables and the tables of the cohort steps (demographics, exposures,
