@@ -8,6 +8,7 @@ tables and result files.  Nothing is written to a machine-local temporary folder
 from __future__ import annotations
 
 import hashlib
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +76,16 @@ def path_state(spark: SparkSession, path: str) -> tuple[int, int, int]:
     p, fs = _file_system(spark, path)
     content = fs.getContentSummary(p)
     return content.getLength(), content.getFileCount(), fs.getFileStatus(p).getModificationTime()
+
+
+def file_ages(spark: SparkSession, path: str, prefix: str) -> dict[str, float]:
+    """Seconds since each file in ``path`` whose name begins with ``prefix`` was last written."""
+    p, fs = _file_system(spark, path)
+    found = [s for s in (fs.listStatus(p) if fs.exists(p) else []) if s.getPath().getName().startswith(prefix)]
+    return {s.getPath().getName(): time.time() - s.getModificationTime() / 1000 for s in found}
+
+
+def remove_own(spark: SparkSession, path: str, recursive: bool = False) -> None:
+    """Remove a file or folder that the caller made in this run; a folder with content only if ``recursive``."""
+    p, fs = _file_system(spark, path)
+    fs.delete(p, recursive)

@@ -3,19 +3,31 @@
 Tables are replaced whole.  Each write goes to a version folder of its own below the table's
 path, and a small marker file publishes that version once every task has finished.  A run that
 stops midway leaves the published version as it was, and DataFrames that read an earlier version
-keep working.  Earlier versions stay until their owner removes them.
+keep working.
+
+``expire_versions`` removes superseded versions, but none that is still being read: readers announce
+themselves through ``reading``, which keeps a small file in the version's folder.  It only removes versions
+that this process has written.  Those of earlier runs stay until their owner removes them.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvcohort.session import create_file, path_exists, subfolders
+from pvcohort.session import create_file, file_ages, path_exists, remove_own, subfolders
 
 MARKER = "_published"
+READER = "_reader-"
+#: A reader that hasn't ended after so many seconds counts as lost.
+LONGEST_READ = 7 * 24 * 3600.0
+
+#: Version folders that this process has written and not removed.
+_written: set[str] = set()
 
 
 def _versions(spark: SparkSession, path: str) -> list[str]:
@@ -36,6 +48,7 @@ def current_version(spark: SparkSession, path: str) -> str | None:
 def sink_parquet(df: DataFrame, path: str) -> str:
     """Write ``df`` as the new version of the Parquet table at ``path``; returns its folder."""
     version = _new_version(df.sparkSession, path)
+    _written.add(version)
     df.write.parquet(version)
     create_file(df.sparkSession, f"{version}/{MARKER}")
     return version
@@ -54,6 +67,52 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
     """
     out = df.repartition(1) if single_file else df
     version = _new_version(df.sparkSession, path)
+    _written.add(version)
     out.write.option("header", True).csv(version)
     create_file(df.sparkSession, f"{version}/{MARKER}")
     return version
+
+
+@contextmanager
+def reading(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The newest version of the Parquet table at ``path``, safe from removal until the block ends.
+
+    The version may be withdrawn between finding it and announcing the reader.  Its marker is gone then, and
+    the next newest version is taken.
+    """
+    while True:
+        version = current_version(spark, path)
+        if version is None:
+            raise FileNotFoundError(f"no published version of {path}")
+        announced = f"{version}/{READER}{uuid.uuid4().hex}"
+        create_file(spark, announced)
+        if path_exists(spark, f"{version}/{MARKER}"):
+            break
+        remove_own(spark, announced)
+    try:
+        yield spark.read.parquet(version)
+    finally:
+        remove_own(spark, announced)
+
+
+def expire_versions(spark: SparkSession, path: str, longest_read: float = LONGEST_READ) -> list[str]:
+    """Remove the superseded versions of the table at ``path`` that nobody reads; returns their folders.
+
+    A version is withdrawn first, so that no new reader takes it, and comes back if one was quicker.
+    Unfinished versions and those that another process has written are left alone.
+    """
+    def is_read(version: str) -> bool:
+        return any(age <= longest_read for age in file_ages(spark, version, READER).values())
+
+    newest, removed = current_version(spark, path), []
+    for version in (f"{path}/{name}" for name in _versions(spark, path)):
+        if newest is None or version >= newest or version not in _written or not path_exists(spark, f"{version}/{MARKER}") or is_read(version):
+            continue
+        remove_own(spark, f"{version}/{MARKER}")
+        if is_read(version):
+            create_file(spark, f"{version}/{MARKER}")
+            continue
+        remove_own(spark, version, recursive=True)
+        _written.discard(version)
+        removed.append(version)
+    return removed

@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from pvcohort.session import create_file
+from pvcohort.sources import sinks
 from pvcohort.sources.sinks import current_version, materialize_table, sink_csv
 
 
@@ -24,3 +26,27 @@ def test_result_files_have_headers(spark, tmp_path):
     sink_csv(spark.range(2), str(tmp_path / "result"))
     folder = current_version(spark, str(tmp_path / "result"))
     assert sorted(r.id for r in spark.read.csv(folder, header=True).collect()) == ["0", "1"]
+
+
+def test_superseded_versions_go_when_nobody_reads_them(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    first = sinks.sink_parquet(spark.range(10), path)
+    (tmp_path / "table" / "notes.txt").write_text("made up: the owner's own file")
+    with sinks.reading(spark, path) as table:
+        second, third = sinks.sink_parquet(spark.range(20), path), sinks.sink_parquet(spark.range(30), path)
+        assert sinks.expire_versions(spark, path) == [second] and table.count() == 10
+    assert sinks.expire_versions(spark, path) == [first] and sinks.expire_versions(spark, path) == []
+    assert sinks.current_version(spark, path) == third and spark.read.parquet(third).count() == 30
+    assert sorted(p.name for p in (tmp_path / "table").iterdir() if not p.name.startswith(".")) == ["notes.txt", third.rsplit("/", 1)[1]]
+
+
+def test_versions_of_other_runs_and_lost_readers(spark, tmp_path):
+    path = f"{tmp_path}/table"
+    first, second = sinks.sink_parquet(spark.range(1), path), sinks.sink_parquet(spark.range(2), path)
+    sinks.sink_parquet(spark.range(3), path)
+    sinks._written.discard(first)  # as if an earlier process had written it
+    create_file(spark, f"{second}/{sinks.READER}gone")
+    assert sinks.expire_versions(spark, path) == []
+    assert sinks.expire_versions(spark, path, longest_read=-1) == [second]
+    with pytest.raises(FileNotFoundError), sinks.reading(spark, f"{tmp_path}/nothing"):
+        pass
