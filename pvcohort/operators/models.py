@@ -99,7 +99,9 @@ def _two_way_fits(df: DataFrame, y: str, a: str, b: str) -> dict[str, tuple[floa
         cells = table.toPandas().sort_values([a, b]).reset_index(drop=True)
         levels = {f: sorted(cells[f].unique().tolist()) for f in (a, b)}
         terms = {"none": [], "a": [(a,)], "b": [(b,)], "a+b": [(a,), (b,)], "cells": [(a,), (b,), (a, b)]}
-        return {name: _rss(cells, t, levels) for name, t in terms.items()} | {"n": (float(cells["n"].sum()), 0)}
+        noise = 1e-24 * float((cells["n"] * cells["mean"] ** 2).sum())  # what rounding leaves of an exact fit
+        fits = {name: _rss(cells, t, levels) for name, t in terms.items()}
+        return {name: (rss if rss > noise else 0.0, rank) for name, (rss, rank) in fits.items()} | {"n": (float(cells["n"].sum()), 0)}
     total = table.agg(F.sum("n").alias("n"), F.sum("ss").alias("ss"), F.count(F.lit(1)).alias("cells"),
                       (F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("mean")).first()
     shifted = table.withColumn("mean", F.col("mean") - total["mean"])  # keeps the squares small

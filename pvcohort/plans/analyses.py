@@ -231,7 +231,8 @@ def regression_design(levels=DEFAULT_SPEC.targets, baseline: str = BASELINE_DRUG
     return design
 
 
-def _regression(spark, folder, log_outcome: bool = False):
+def fit_reaction_regression(spark: SparkSession, folder: str, log_outcome: bool = False) -> tuple[DataFrame, models.OlsFit]:
+    """The complete cohort rows and the regression of their reaction count (or its logarithm)."""
     rows = models.complete_rows(shared_cohort(spark, folder), REGRESSION_COLUMNS)
     if log_outcome:
         rows = rows.withColumn("num_reactions", F.log(F.col("num_reactions").cast("double")))
@@ -239,13 +240,13 @@ def _regression(spark, folder, log_outcome: bool = False):
 
 
 def reaction_count_regression(spark: SparkSession, folder: str) -> DataFrame:
-    _, fit = _regression(spark, folder)
+    _, fit = fit_reaction_regression(spark, folder)
     return models.ols_coefficients(spark, fit)
 
 
 def reaction_count_log_regression(spark: SparkSession, folder: str) -> DataFrame:
     """The same model with ln(num_reactions) as outcome (counts are at least 1)."""
-    _, fit = _regression(spark, folder, log_outcome=True)
+    _, fit = fit_reaction_regression(spark, folder, log_outcome=True)
     return models.ols_coefficients(spark, fit)
 
 
@@ -258,12 +259,12 @@ def reaction_regression_all_cases(spark: SparkSession, folder: str) -> DataFrame
 
 
 def reaction_regression_fit_summary(spark: SparkSession, folder: str) -> DataFrame:
-    rows, fit = _regression(spark, folder)
+    rows, fit = fit_reaction_regression(spark, folder)
     return models.ols_summary(rows, fit, "primaryid")
 
 
 def reaction_regression_residuals(spark: SparkSession, folder: str) -> DataFrame:
-    rows, fit = _regression(spark, folder)
+    rows, fit = fit_reaction_regression(spark, folder)
     return models.ols_residuals(rows, fit, ["primaryid"])
 
 
