@@ -150,10 +150,12 @@ def similar_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
               .where("id != first").select("id", "first"))
     maybe = key_sieve(copies.select("id"))(F.col("id"))
     classes = filled.where(~maybe).unionByName(filled.where(maybe).join(copies.select("id").distinct(), "id", "left_anti"))
-    listed = classes.select(F.explode("keys").alias("list"), "id", "n_shingles").repartition("list")
-    leaders = listed.groupBy("list").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    stars = stored(listed.join(leaders.select("list", "leader").hint("shuffle_hash"), "list")
-                   .groupBy("leader", "id").agg(F.max("n_shingles").alias("n_shingles")), "stars")
+    # The leaders and the join read the same two columns, so that both use one exchange of the lists.
+    listed = classes.select(F.explode("keys").alias("list"), "id").repartition("list")
+    leaders = (listed.groupBy(F.col("list").alias("led")).agg(F.min("id").alias("leader"), F.max("id").alias("last"))
+               .where("leader < last").select("led", "leader"))
+    members = listed.join(leaders.hint("shuffle_hash"), F.col("list") == F.col("led")).select("leader", "id").distinct()
+    stars = stored(members.join(filled.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id"), "stars")
     links = _star_links(stars, rows, width, percent)
     roots = connected_components(links.unionByName(copies.select(F.col("first").alias("a"), F.col("id").alias("b"))))
     return (sets.join(roots.select(F.col("node").alias("id"), "root"), "id", "left")
