@@ -5,8 +5,8 @@
   JVM on aggregated rows (one per test).
 * The normal quantile is Wichura's algorithm AS 241 (1988) written as a Column expression,
   so it can run on every data row (Q-Q points, Shapiro-Wilk scores) inside codegen.
-* Student's t quantile and the studentized range need root finding and quadrature; they
-  are Arrow-batched pandas UDFs over the aggregated rows.
+* Student's t quantile is found from its tail probability with Newton's method, in the JVM too.
+* The studentized range needs quadrature; it is an Arrow-batched pandas UDF over the aggregated rows.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from pvcohort.functions import numeric
 _BETA = "org.apache.commons.math3.special.Beta"
 _GAMMA = "org.apache.commons.math3.special.Gamma"
 _ERF = "org.apache.commons.math3.special.Erf"
+#: Far more than any quantile needs: the slowest case, df = 1, doubles t in each step at first.
+NEWTON_STEPS = 50
 
 
 def _c(x) -> Column:
@@ -124,10 +126,22 @@ def normal_quantile(p) -> Column:
             .otherwise(tail))
 
 
-@F.pandas_udf(T.DoubleType())
-def t_quantile(p: pd.Series, df: pd.Series) -> pd.Series:
-    """Student's t quantile, for aggregated rows."""
-    return pd.Series(numeric.t_quantile(p.to_numpy(float), df.to_numpy(float)))
+def t_quantile(p, df) -> Column:
+    """Student's t quantile, for aggregated rows; NULL unless 0 < p < 1 and df > 0.
+
+    Beyond zero the tail probability is convex and falls, and the normal quantile lies short of the
+    root.  Newton's method therefore approaches from one side and never overshoots.
+    """
+    p, df = _c(p).cast("double"), _c(df).cast("double")
+    tail = F.lit(2.0) * F.least(p, F.lit(1.0) - p)
+    log_beta = _jvm(_BETA, "logBeta", df / 2.0, F.lit(0.5))
+
+    def newton(t: Column, _: Column) -> Column:
+        both_sides = F.lit(2.0) * F.exp(-(df + 1.0) / 2.0 * F.log1p(t * t / df) - log_beta) / F.sqrt(df)
+        return t + (t_two_sided_p(t, df) - tail) / both_sides
+
+    root = F.aggregate(F.sequence(F.lit(1), F.lit(NEWTON_STEPS)), -normal_quantile(tail / 2.0), newton)
+    return F.when((p > 0) & (p < 1) & (df > 0) & ~F.isnan(df), F.signum(p - 0.5) * root)
 
 
 @F.pandas_udf(T.DoubleType())

@@ -25,8 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pvcohort.functions import numeric
-from pvcohort.functions.distributions import f_sf, studentized_range_quantile, studentized_range_sf, t_two_sided_p
+from pvcohort.functions.distributions import f_sf, studentized_range_quantile, studentized_range_sf, t_quantile, t_two_sided_p
 from pvcohort.operators.inference import levene, normality_k2, with_k2
 from pvcohort.operators.order_stats import per_group_table
 from pvcohort.operators.sparse_models import additive_fit
@@ -291,14 +290,12 @@ def ols_fit(df: DataFrame, y: str, design: dict[str, F.Column]) -> OlsFit:
 def ols_coefficients(spark: SparkSession, fit: OlsFit, level: float = 0.95) -> DataFrame:
     """term, estimate, std_error, t, p (two-sided, n - k df), ci_low, ci_high."""
     dof = fit.n - fit.k
-    q = float(numeric.t_quantile(0.5 + level / 2.0, dof))
     se = np.sqrt(np.diag(fit.cov))
-    rows = [(t, float(b), float(s), float(b / s) if s > 0 else None, float(b - q * s), float(b + q * s))
-            for t, b, s in zip(fit.terms, fit.beta, se)]
-    frame = spark.createDataFrame(rows, "term string, estimate double, std_error double, t double, "
-                                        "ci_low double, ci_high double")
-    return frame.select("term", "estimate", "std_error", "t",
-                        t_two_sided_p("t", F.lit(float(dof))).alias("p"), "ci_low", "ci_high")
+    rows = [(t, float(b), float(s), float(b / s) if s > 0 else None) for t, b, s in zip(fit.terms, fit.beta, se)]
+    half = t_quantile(F.lit(0.5 + level / 2.0), F.lit(float(dof))) * F.col("std_error")
+    return (spark.createDataFrame(rows, "term string, estimate double, std_error double, t double")
+            .select("term", "estimate", "std_error", "t", t_two_sided_p("t", F.lit(float(dof))).alias("p"),
+                    (F.col("estimate") - half).alias("ci_low"), (F.col("estimate") + half).alias("ci_high")))
 
 
 def ols_fitted(fit: OlsFit) -> F.Column:

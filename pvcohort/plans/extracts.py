@@ -18,10 +18,12 @@ ENTITIES = {"DEMO": DEMO_COLUMNS, "DRUG": DRUG_COLUMNS, "REAC": REAC_COLUMNS}
 def _parse(spark: SparkSession, lines: DataFrame, folder: str) -> tuple[DataFrame, ReportTables]:
     """The parsed rows of ``lines`` and the string table of each entity, both written.
 
-    The split lines are written once; from that copy come the entity tables (columns matched
-    by header name), the quarantine of malformed lines and the parsed rows.
+    The split lines are written once, in a folder for each entity and verdict; from that copy come
+    the entity tables (columns matched by header name), the quarantine of malformed lines and the
+    parsed rows, each reading its own folders only.  Raw text is kept for malformed lines alone.
     """
-    split = materialize_table(X.split_lines(lines), curated_path(spark, folder, "extract/split_lines"))
+    split = materialize_table(X.split_lines(lines).withColumn("line", F.when(~F.col("ok"), F.col("line"))),
+                              curated_path(spark, folder, "extract/split_lines"), partition_by=("entity", "ok"))
     parsed = (split.where("ok")
               .select("entity", "file_name", F.col("line_no").cast("bigint").alias("line_no"),
                       F.map_from_arrays("header", "values").alias("fields")))

@@ -8,13 +8,17 @@ keep working.
 ``expire_versions`` removes superseded versions, but none that is still being read: readers announce
 themselves through ``reading``, which keeps a small file in the version's folder.  It only removes versions
 that this process has written.  Those of earlier runs stay until their owner removes them.
+
+``materialize_clustered`` deals the rows of a table into buckets by a key.  Tables with the same key and
+number of buckets join on that key without a shuffle.  A small file in the version's folder names both, so
+that ``read_version`` gives the same benefit to later sessions.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +27,7 @@ from pvcohort.session import create_file, file_ages, path_exists, remove_own, su
 
 MARKER = "_published"
 READER = "_reader-"
+CLUSTERED = "_clustered-"
 #: A reader that hasn't ended after so many seconds counts as lost.
 LONGEST_READ = 7 * 24 * 3600.0
 
@@ -45,18 +50,51 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return next((f"{path}/{v}" for v in reversed(_versions(spark, path)) if path_exists(spark, f"{path}/{v}/{MARKER}")), None)
 
 
-def sink_parquet(df: DataFrame, path: str) -> str:
+def sink_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> str:
     """Write ``df`` as the new version of the Parquet table at ``path``; returns its folder."""
     version = _new_version(df.sparkSession, path)
     _written.add(version)
-    df.write.parquet(version)
+    df.write.partitionBy(*partition_by).parquet(version)
     create_file(df.sparkSession, f"{version}/{MARKER}")
     return version
 
 
-def materialize_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and return the written version, cutting the lineage."""
-    return df.sparkSession.read.schema(df.schema).parquet(sink_parquet(df, path))
+def materialize_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` and return the written version, cutting the lineage.
+
+    Readers that filter on the ``partition_by`` columns, which should have few values, open only what they need.
+    """
+    version = sink_parquet(df, path, partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)
+
+
+def _catalog_name(version: str) -> str:
+    """Each version has a name of its own in the session's catalog, which is where Spark keeps bucketing."""
+    return "pvcohort_" + version.rsplit("/", 1)[1].replace("-", "_")
+
+
+def materialize_clustered(df: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+    """Like ``materialize_table``, with the rows dealt into ``buckets`` by ``key`` and sorted by it."""
+    spark = df.sparkSession
+    version = _new_version(spark, path)
+    _written.add(version)
+    (df.repartition(buckets, key).write.format("parquet").option("path", version)
+     .bucketBy(buckets, key).sortBy(key).saveAsTable(_catalog_name(version)))
+    create_file(spark, f"{version}/{CLUSTERED}{buckets}-{key}")
+    create_file(spark, f"{version}/{MARKER}")
+    return spark.table(_catalog_name(version))
+
+
+def read_version(spark: SparkSession, version: str) -> DataFrame:
+    """The Parquet table in a version's folder, with its buckets if it has any."""
+    table, layout = spark.read.parquet(version), next(iter(file_ages(spark, version, CLUSTERED)), None)
+    if layout is None:
+        return table
+    buckets, key = layout.removeprefix(CLUSTERED).split("-", 1)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_catalog_name(version)} ({columns}) USING parquet "
+              f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {int(buckets)} BUCKETS LOCATION '{version}'")
+    return spark.table(_catalog_name(version))
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = True) -> str:
@@ -90,7 +128,7 @@ def reading(spark: SparkSession, path: str) -> Iterator[DataFrame]:
             break
         remove_own(spark, announced)
     try:
-        yield spark.read.parquet(version)
+        yield read_version(spark, version)
     finally:
         remove_own(spark, announced)
 
@@ -112,6 +150,7 @@ def expire_versions(spark: SparkSession, path: str, longest_read: float = LONGES
         if is_read(version):
             create_file(spark, f"{version}/{MARKER}")
             continue
+        spark.sql(f"DROP TABLE IF EXISTS {_catalog_name(version)}")  # the catalog's entry alone: the files are external
         remove_own(spark, version, recursive=True)
         _written.discard(version)
         removed.append(version)

@@ -50,3 +50,24 @@ def test_versions_of_other_runs_and_lost_readers(spark, tmp_path):
     assert sinks.expire_versions(spark, path, longest_read=-1) == [second]
     with pytest.raises(FileNotFoundError), sinks.reading(spark, f"{tmp_path}/nothing"):
         pass
+
+
+def test_clustered_tables_join_without_a_shuffle(spark, tmp_path):
+    left = spark.range(1000).select(F.col("id").cast("string").alias("report"), (F.col("id") % 7).alias("a"))
+    right = spark.range(0, 2000, 2).select(F.col("id").cast("string").alias("report"), F.array("id").alias("b"))
+    written = [sinks.materialize_clustered(df, f"{tmp_path}/{n}", "report", 4) for n, df in (("left", left), ("right", right))]
+    versions = [current_version(spark, f"{tmp_path}/{n}") for n in ("left", "right")]
+    for version in versions:
+        spark.sql(f"DROP TABLE {sinks._catalog_name(version)}")  # as in a later session
+    for a, b in (written, [sinks.read_version(spark, v) for v in versions]):
+        joined = a.hint("merge").join(b, "report")
+        assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 500 and joined.columns == ["report", "a", "b"]
+    assert "Exchange" in left.hint("merge").join(right, "report")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_partitioned_tables_keep_columns_and_types(spark, tmp_path):
+    df = spark.createDataFrame([("01", True, 1), ("x", False, 2), (None, None, 3)], "kind string, ok boolean, n int")
+    table = materialize_table(df, f"{tmp_path}/table", partition_by=("kind", "ok"))
+    assert table.dtypes == df.dtypes and sorted(map(str, table.collect())) == sorted(map(str, df.collect()))
+    assert [r.n for r in table.where("kind = '01'").collect()] == [1]

@@ -1,10 +1,13 @@
 """Known answers on a small unbalanced design (values computed from textbook formulas)."""
 
 import math
+from statistics import NormalDist
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from pvcohort.functions.distributions import t_quantile, t_two_sided_p
 from pvcohort.operators import charts, inference, models, order_stats
 
 ROWS = [("A", "F", 1.0), ("A", "F", 2.0), ("A", "F", 4.0), ("A", "M", 3.0), ("A", "M", 5.0),
@@ -62,8 +65,7 @@ def test_two_group_tukey_matches_pooled_t(spark):
     r = models.tukey_hsd(df, "y", "g").first()
     sp = ((len(a) - 1) * a.var(ddof=1) + (len(b) - 1) * b.var(ddof=1)) / (len(a) + len(b) - 2)
     t = (b.mean() - a.mean()) / math.sqrt(sp * (1 / len(a) + 1 / len(b)))
-    from pvcohort.functions import numeric
-    p_t = float(numeric.t_two_sided_p(t, len(a) + len(b) - 2))
+    p_t = spark.range(1).select(t_two_sided_p(F.lit(float(t)), F.lit(len(a) + len(b) - 2))).first()[0]
     assert abs(r.p_adj - p_t) < 1e-6
 
 
@@ -142,3 +144,19 @@ def test_qq_positions_with_heavy_ties(spark):
     pts = sorted(order_stats.positions(df, "y", chunk=64).collect())
     assert [r.i for r in pts] == list(range(1, len(vals) + 1))
     assert [r.y for r in pts] == sorted(vals)
+
+
+def test_t_quantiles(spark):
+    """Closed forms for one and two degrees of freedom, the normal limit, symmetry and the tail as the inverse."""
+    def at(p, df):
+        return spark.range(1).select(t_quantile(F.lit(p), F.lit(df).cast("double"))).first()[0]
+
+    for p in (0.6, 0.975, 0.9999):
+        assert math.isclose(at(p, 1), math.tan(math.pi * (p - 0.5)), rel_tol=1e-9)
+        assert math.isclose(at(p, 2), (2 * p - 1) / math.sqrt(2 * p * (1 - p)), rel_tol=1e-9)
+        assert math.isclose(at(p, 1e7), NormalDist().inv_cdf(p), rel_tol=1e-5)
+        assert math.isclose(at(1 - p, 7), -at(p, 7), rel_tol=1e-9)
+        tail = spark.range(1).select(t_two_sided_p(t_quantile(F.lit(p), F.lit(12.5)), F.lit(12.5))).first()[0]
+        assert math.isclose(tail, 2 * (1 - p), rel_tol=1e-9)
+    assert at(0.5, 3) == 0
+    assert [at(1.0, 3), at(0.9, 0), at(0.9, None), at(0.9, math.nan)] == [None] * 4
