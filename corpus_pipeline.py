@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pvcohort.llm.decontaminate import benchmark_hits
 from pvcohort.llm.language import UNDETERMINED, held_out, learn_languages, predicted_language
 from pvcohort.llm.mixing import mixed_documents
+from pvcohort.llm.sieve import key_sieve
 from pvcohort.llm.similarity_join import similar_documents
 from pvcohort.llm.storage import stored
 from pvcohort.llm.token_files import tokenize_documents
@@ -32,8 +33,10 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group that shares 80 % or more of its 5-word shingles."""
-    others = similar_documents(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti")
+    others = stored(similar_documents(docs, width=5, percent=80).where("component_id != doc_id").select("doc_id").distinct(),
+                    "near_copies")
+    maybe = key_sieve(others)(F.col("doc_id"))  # only texts that may go are shuffled
+    return docs.where(~maybe).unionByName(docs.where(maybe).join(others, "doc_id", "left_anti"))
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
