@@ -4,11 +4,13 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 from compare import assert_same_rows, rows_of
+from pyspark.sql import functions as F
 
 from pvcohort.operators import summaries as S
 from pvcohort.plans import streams
 from pvcohort.plans.build import case_cohort, cohort_steps, shared_cohort
 from pvcohort.sources import extract as X
+from pvcohort.streaming import cohort_stream
 
 
 def _chunked_copy(src_folder, dst_folder, tables, chunks, upto):
@@ -140,3 +142,19 @@ def test_results_start_and_end_empty_like_the_batch_jobs(spark, landing):
         assert streams.stream_target_top_reaction_terms(spark, landing).count() == rows
         # The jobs that share one cohort see every change of the tables too.
         assert shared_cohort(spark, landing).count() == case_cohort(spark, landing).count() == rows
+
+
+def _tasks_with_rows(df):
+    return df.select(F.spark_partition_id()).distinct().count()
+
+
+def test_large_batches_are_derived_in_bounded_shares(spark, sf001, landing, monkeypatch):
+    monkeypatch.setattr(cohort_stream, "TASK_BYTES", 1 << 11)
+    monkeypatch.setattr(cohort_stream, "FEW_KEYS_BYTES", 0)
+    _chunked_copy(sf001, landing, ["report_demo", "report_drug", "report_reac"], 2, 2)
+    got = streams.stream_case_cohort(spark, landing, files_per_trigger=1)
+    assert_same_rows(rows_of(got), rows_of(case_cohort(spark, sf001)))
+    state = cohort_stream.CohortState(spark, streams._locations(spark, landing, "reports")[0])
+    shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for batch in (0, 1):
+        assert _tasks_with_rows(state.reactions(batch, state.touched_keys(batch))) > shuffled
