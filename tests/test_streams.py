@@ -158,3 +158,4 @@ def test_large_batches_are_derived_in_bounded_shares(spark, sf001, landing, monk
     shuffled = int(spark.conf.get("spark.sql.shuffle.partitions"))
     for batch in (0, 1):
         assert _tasks_with_rows(state.reactions(batch, state.touched_keys(batch))) > shuffled
+    assert _tasks_with_rows(got) > shuffled
