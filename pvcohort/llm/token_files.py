@@ -52,20 +52,18 @@ def encode_texts(texts: pa.Array, table: PieceTable) -> tuple[np.ndarray, np.nda
 
     Texts are cut where the word tokenizer always starts anew.  Each different piece is looked up once.
     """
-    data, offsets = text_bytes(texts)
-    marked = data[:-1][data[1:] == ord("|")] == ord("<") if len(data) else data
-    if marked.any():
-        # Perhaps a special string, which is case-sensitive and must stay whole.
-        words = split_words(texts, byte_table({0x20}))
-        pieces = [data[a:b].tobytes() for a, b in zip(words.starts.tolist(), words.ends.tolist())]
-        numbers: dict[bytes, int] = {}
-        of_word = np.fromiter((numbers.setdefault(p, len(numbers)) for p in pieces), np.int64, len(pieces))
-        distinct = list(numbers)
-    else:
-        words = split_words(texts, _PIECES, _CUTS)
-        _, first, of_word = np.unique(words.codes, return_index=True, return_inverse=True)
-        distinct = [data[a:b].tobytes().lower() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-    begin, end = (x[of_word] for x in table.encode(distinct))
+    data, _ = text_bytes(texts)
+    # Perhaps a special string, which is case-sensitive and must stay whole.
+    marked = bool(len(data)) and bool((data[:-1][data[1:] == ord("|")] == ord("<")).any())
+    words = split_words(texts, byte_table({0x20})) if marked else split_words(texts, _PIECES, _CUTS)
+    codes, first, of_word = np.unique(words.codes, return_index=True, return_inverse=True)
+
+    def pieces(numbers: np.ndarray) -> list[bytes]:
+        spans = zip(words.starts[first[numbers]].tolist(), words.ends[first[numbers]].tolist())
+        found = [data[a:b].tobytes() for a, b in spans]
+        return found if marked else [p.lower() for p in found]
+
+    begin, end = (x[of_word] for x in table.encode(codes, pieces))
     sizes = end - begin
     before = np.concatenate([[0], np.cumsum(sizes)])
     ids = table.ids[np.repeat(begin - before[:-1], sizes) + np.arange(before[-1])]

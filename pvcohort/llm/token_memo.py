@@ -7,13 +7,14 @@ cut; the callers choose such cuts.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 
 #: Pieces a worker remembers; a full memo is emptied, so its memory is bounded.
 MEMO_PIECES = 250_000
+TABLE_PIECES = 1_000_000
 ENCODE_PIECES = 4_096
 
 
@@ -53,30 +54,49 @@ class PieceMemo:
 
 
 class PieceTable:
-    """Token ids of pieces in one array, so that the ids of many pieces are gathered at once."""
+    """Token ids of pieces in one array, so that the ids of many pieces are gathered at once.
 
-    def __init__(self, tokenizer, pieces: int = MEMO_PIECES):
+    A piece is known by the 64-bit code of its bytes, so remembering it takes some 40 bytes.
+    """
+
+    def __init__(self, tokenizer, pieces: int = TABLE_PIECES):
         self.tokenizer, self.pieces = tokenizer, pieces
         self._empty()
 
     def _empty(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.ids, self.ends = np.empty(1 << 16, np.uint32), np.zeros(1, np.int64)
-
-    def encode(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Where in ``ids`` each of the different UTF-8 ``pieces`` begins and ends."""
-        new = [p for p in pieces if p not in self.known]
-        if new and len(self.known) + len(new) > self.pieces:
+        self.codes, self.begins, self.ends = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.ids, self.used = np.empty(1 << 16, np.uint32), 0
+
+    def _append(self, pieces: Sequence[bytes]) -> np.ndarray:
+        """Encode ``pieces`` and return where in ``ids`` each ends; the first begins at the old end."""
+        ends = []
+        for a in range(0, len(pieces), ENCODE_PIECES):
+            found = self.tokenizer.encode_batch_fast([p.decode() for p in pieces[a: a + ENCODE_PIECES]], add_special_tokens=False)
+            found = [e.ids for e in found]
+            ends.append(self.used + np.cumsum([len(ids) for ids in found]))
+            end = int(ends[-1][-1])
+            if end > len(self.ids):
+                self.ids = np.concatenate([self.ids[:self.used], np.empty(max(end, 2 * len(self.ids)) - self.used, np.uint32)])
+            self.ids[self.used: end] = np.fromiter(chain.from_iterable(found), np.uint32, end - self.used)
+            self.used = end
+        return np.concatenate(ends)
+
+    def encode(self, codes: np.ndarray, pieces: Callable[[np.ndarray], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where in ``ids`` each piece begins and ends.
+
+        ``codes`` are different and ascend; ``pieces`` gives the UTF-8 bytes of those at the given positions.
+        """
+        at = np.searchsorted(self.codes, codes)
+        known = at < len(self.codes)
+        known[known] = self.codes[at[known]] == codes[known]
+        new = np.flatnonzero(~known)
+        if len(new) and len(self.codes) + len(new) > self.pieces:
             self._empty()
-            new = pieces
-        for a in range(0, len(new), ENCODE_PIECES):
-            some = new[a: a + ENCODE_PIECES]
-            found = [e.ids for e in self.tokenizer.encode_batch_fast([p.decode() for p in some], add_special_tokens=False)]
-            ends = self.ends[-1] + np.cumsum([len(ids) for ids in found])
-            if ends[-1] > len(self.ids):
-                self.ids = np.concatenate([self.ids[:self.ends[-1]], np.empty(int(ends[-1]), np.uint32)])
-            self.ids[self.ends[-1]: ends[-1]] = np.fromiter(chain.from_iterable(found), np.uint32)
-            self.known.update(zip(some, range(len(self.ends) - 1, len(self.ends) - 1 + len(some))))
-            self.ends = np.concatenate([self.ends, ends])
-        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        return self.ends[at], self.ends[at + 1]
+            at, new = np.zeros(len(codes), np.int64), np.arange(len(codes))
+        if len(new):
+            start, ends = self.used, self._append(pieces(new))
+            self.begins = np.insert(self.begins, at[new], np.concatenate([[start], ends[:-1]]))
+            self.ends = np.insert(self.ends, at[new], ends)
+            self.codes = np.insert(self.codes, at[new], codes[new])
+            at = np.searchsorted(self.codes, codes)
+        return self.begins[at], self.ends[at]

@@ -1,8 +1,10 @@
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -10,7 +12,8 @@ from tokenizers import Tokenizer
 from pvcohort.llm import token_files
 from pvcohort.llm.perfect_hash import PerfectHash
 from pvcohort.llm.token_counts import count_in_chunks, token_counts
-from pvcohort.llm.token_files import build_index, look_up, read_documents, read_token_files, tokenize_documents, write_token_files
+from pvcohort.llm.token_files import build_index, encode_texts, look_up, read_documents, read_token_files, tokenize_documents, write_token_files
+from pvcohort.llm.token_memo import PieceTable
 from pvcohort.sources.tables import read_table
 
 ODD = ["", " ", "  a  b ", "<|endoftext|>", "a<|endoftext|> b <|startoftext|>c", "it's I'LL don't 'tis", "x" * 5000, "  a　b", "É́ ñ ß İ ǅ",
@@ -58,6 +61,22 @@ def test_token_files_round_trip(spark, sf01):
     assert sorted(map(tuple, tokenize_documents(docs).collect())) == want
 
 
+@pytest.mark.parametrize("words, limit, encoded", [(200_000, 1_000_000, 400_000), (4, 6, 12)])
+def test_known_pieces_are_not_encoded_again(words, limit, encoded):
+    asked = []
+
+    def encode_batch_fast(texts, add_special_tokens):
+        asked.extend(texts)
+        return [SimpleNamespace(ids=[int(t)]) for t in texts]
+
+    table = PieceTable(SimpleNamespace(encode_batch_fast=encode_batch_fast), limit)
+    for first in (10, 10 + words, 10):
+        numbers = range(first, first + words)
+        ids, counts = encode_texts(pa.array([" ".join(map(str, numbers)), None, str(first)]), table)
+        assert ids.tolist() == [*numbers, 1, 1, first, 1] and counts.tolist() == [words + 1, 1, 2]
+    assert len(asked) == encoded
+
+
 def test_token_files_with_repeated_and_null_keys(spark):
     docs = spark.createDataFrame([(2, "b"), (None, "c"), (1, "a"), (2, "b c"), (2, "b")], "doc_id long, text string")
     got = sorted(map(tuple, tokenize_documents(docs).select("doc_id", "start", "n_tokens").collect()))
