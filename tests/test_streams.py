@@ -149,7 +149,7 @@ def _tasks_with_rows(df):
 
 
 def test_large_batches_are_derived_in_bounded_shares(spark, sf001, landing, monkeypatch):
-    monkeypatch.setattr(cohort_stream, "TASK_BYTES", 1 << 11)
+    monkeypatch.setattr(cohort_stream, "TASK_BYTES", 3 << 10)
     monkeypatch.setattr(cohort_stream, "FEW_KEYS_BYTES", 0)
     _chunked_copy(sf001, landing, ["report_demo", "report_drug", "report_reac"], 2, 2)
     got = streams.stream_case_cohort(spark, landing, files_per_trigger=1)
